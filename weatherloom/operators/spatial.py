@@ -74,12 +74,14 @@ class SearchPlan:
     station_count: int
 
 
-def _prepared_stations(stations: DataFrame, sc: StationColumns) -> DataFrame:
+def _prepared_stations(stations: DataFrame, sc: StationColumns,
+                       match_on: tuple[str, ...] = ()) -> DataFrame:
     """Stations with usable coordinates, their sphere position and precomputed trigonometry."""
     lat, lon = F.col(sc.latitude), F.col(sc.longitude)
     nlat, nlon = sphere_position(lat, lon)
     return (stations.where(lat.isNotNull() & lon.isNotNull())
-            .select(F.col(sc.key).alias("_s_key"), F.col(sc.name).alias("_s_name"),
+            .select(*[F.col(c).alias(f"_m_{c}") for c in match_on],
+                    F.col(sc.key).alias("_s_key"), F.col(sc.name).alias("_s_name"),
                     nlat.alias("_s_nlat"), nlon.alias("_s_nlon"),
                     F.sin(F.radians(lat)).alias("_s_sin"), F.cos(F.radians(lat)).alias("_s_cos"),
                     F.radians(lon).alias("_s_lon")))
@@ -87,11 +89,19 @@ def _prepared_stations(stations: DataFrame, sc: StationColumns) -> DataFrame:
 
 def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: int = 1,
                 radius: float | None = None,
-                max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS) -> SearchPlan:
-    """Count the usable stations and size the grid from their density (one small aggregate)."""
-    prepared = _prepared_stations(stations, sc)
+                max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS,
+                match_on: tuple[str, ...] = ()) -> SearchPlan:
+    """Count the usable stations and size the grid from their density (one small aggregate).
+
+    With ``match_on`` the station rows are split into groups (e.g. one per day) and the density
+    is that of one group.
+    """
+    prepared = _prepared_stations(stations, sc, match_on)
+    groups = (F.count_distinct(*[F.col(f"_m_{c}") for c in match_on]) if match_on
+              else F.lit(1))
     row = prepared.agg(
         F.count(F.lit(1)).alias("n"),
+        groups.alias("g"),
         F.percentile_approx("_s_nlat", [0.02, 0.98], 1000).alias("lat"),
         F.percentile_approx("_s_nlon", [0.02, 0.98], 1000).alias("lon"),
     ).first()
@@ -102,7 +112,8 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
         lat_span = max(row["lat"][1] - row["lat"][0], 1.0)
         lon_span = max(row["lon"][1] - row["lon"][0], 1.0)
         per_cell = max(STATIONS_PER_CELL, 2 * k)
-        width = math.sqrt(lat_span * lon_span * per_cell / n)
+        per_group = max(n / max(int(row["g"]), 1), 1.0)
+        width = math.sqrt(lat_span * lon_span * per_cell / per_group)
     if radius is not None:
         # Wide enough that the block covers the radius up to 60 degrees of latitude.
         width = max(width, 2.0 * (radius + 1.0) / MILES_PER_DEGREE)
@@ -110,10 +121,14 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
     return SearchPlan(broadcast=n <= max_broadcast, grid=Grid.for_width(width), station_count=n)
 
 
-def _prepared_points(points: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
+def _prepared_points(points: DataFrame, key: str, lat: str, lon: str,
+                     match_on: tuple[str, ...] = ()) -> DataFrame:
     la, lo = F.col(lat), F.col(lon)
     nlat, nlon = sphere_position(la, lo)
-    return (points.where(la.isNotNull() & lo.isNotNull())
+    keyed = F.lit(True)
+    for c in match_on:
+        keyed = keyed & F.col(c).isNotNull()
+    return (points.where(la.isNotNull() & lo.isNotNull() & keyed)
             .withColumn("_p_nlat", nlat).withColumn("_p_nlon", nlon)
             .withColumn("_p_sin", F.sin(F.radians(la)))
             .withColumn("_p_cos", F.cos(F.radians(la)))
@@ -139,15 +154,36 @@ def _station_struct() -> Column:
     return F.struct("_s_sin", "_s_cos", "_s_lon", "_s_name", "_s_key").alias("s")
 
 
-def _broadcast_arrays(st: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """Per-cell candidate arrays (each station in the nine cells around it) and the full array."""
-    cells = (st.select(F.explode(grid.block(F.col("_s_nlat"), F.col("_s_nlon"))).alias("_cell"),
+def _broadcast_arrays(st: DataFrame, grid: Grid,
+                      match_on: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Per-cell candidate arrays (each station in the nine cells around it) and the full array,
+    both per ``match_on`` group."""
+    groups = [f"_m_{c}" for c in match_on]
+    cells = (st.select(*groups,
+                       F.explode(grid.block(F.col("_s_nlat"), F.col("_s_nlon"))).alias("_cell"),
                        _station_struct())
-             .groupBy("_cell").agg(F.collect_list("s").alias("_cands")))
-    everything = st.agg(F.collect_list(_station_struct()).alias("_all"))
+             .groupBy("_cell", *groups).agg(F.collect_list("s").alias("_cands")))
+    everything = st.groupBy(*groups).agg(F.collect_list(_station_struct()).alias("_all"))
     return cells, everything
 
 
+def _attach_arrays(p: DataFrame, cells: DataFrame, everything: DataFrame,
+                   match_on: tuple[str, ...]) -> DataFrame:
+    """Broadcast-join each point to its cell's candidates and its group's full array."""
+    cond = p["_p_cell"] == cells["_cell"]
+    for c in match_on:
+        cond = cond & (p[c] == cells[f"_m_{c}"])
+    p = p.join(F.broadcast(cells), cond, "left").drop("_cell", *[f"_m_{c}" for c in match_on])
+    if not match_on:
+        return p.crossJoin(F.broadcast(everything))
+    cond = None
+    for c in match_on:
+        term = p[c] == everything[f"_m_{c}"]
+        cond = term if cond is None else cond & term
+    return (p.join(F.broadcast(everything), cond, "left")
+            .drop(*[f"_m_{c}" for c in match_on]))
+
+
 def _output(df: DataFrame, base: list[str], best: Column, keep_rank: bool,
             sc: StationColumns) -> DataFrame:
     """Explode the chosen candidate array into rows of ``base`` columns plus the station."""
@@ -174,37 +210,44 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 1, *,
                      station_columns: StationColumns = StationColumns(),
                      tolerance: Tolerance | None = None, plan: SearchPlan | None = None,
                      max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS,
-                     keep_rank: bool | None = None) -> DataFrame:
+                     keep_rank: bool | None = None,
+                     match_on: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` nearest stations of every point with coordinates.
 
+    ``match_on`` names columns present in both tables that must be equal for a station to be a
+    candidate (for example the day a station reported), turning the search into a nearest
+    neighbour per group without ever forming the product.
+
     Returns the point's columns plus (``rank`` when k > 1), station key, station name and whole-mile
     ``distance``; one row per point and rank (fewer when fewer stations exist).  ``key`` must be
     unique per point.  Points or stations with a null coordinate never match.
     """
     sc = station_columns
     keep_rank = (k > 1) if keep_rank is None else keep_rank
-    plan = plan or plan_search(stations, sc, k=k, max_broadcast=max_broadcast)
-    st = _prepared_stations(stations, sc)
-    pts = _prepared_points(points, key, latitude, longitude)
+    match_on = tuple(match_on)
+    plan = plan or plan_search(stations, sc, k=k, max_broadcast=max_broadcast, match_on=match_on)
+    st = _prepared_stations(stations, sc, match_on)
+    pts = _prepared_points(points, key, latitude, longitude, match_on)
     if plan.broadcast:
-        return _nearest_broadcast(pts, st, plan.grid, k, tolerance, keep_rank, sc, list(points.columns))
-    return _nearest_shuffled(pts, st, plan.grid, k, key, tolerance, keep_rank, sc)
+        return _nearest_broadcast(pts, st, plan.grid, k, tolerance, keep_rank, sc,
+                                  list(points.columns), match_on)
+    return _nearest_shuffled(pts, st, plan.grid, k, key, tolerance, keep_rank, sc, match_on)
 
 
-def _nearest_broadcast(pts, st, grid, k, tolerance, keep_rank, sc, base) -> DataFrame:
-    cells, everything = _broadcast_arrays(st, grid)
+def _nearest_broadcast(pts, st, grid, k, tolerance, keep_rank, sc, base, match_on) -> DataFrame:
+    cells, everything = _broadcast_arrays(st, grid, match_on)
     p = (pts.withColumn("_p_cell", grid.cell(F.col("_p_nlat"), F.col("_p_nlon")))
          .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"))))
-    p = (p.join(F.broadcast(cells), p["_p_cell"] == cells["_cell"], "left")
-         .crossJoin(F.broadcast(everything)))
+    p = _attach_arrays(p, cells, everything, match_on)
+    all_cands = F.coalesce(F.col("_all"), F.array())
     local_all = _scored(F.coalesce(F.col("_cands"), F.array()))
     if k == 1:
         m = F.array_min(local_all)
         local = F.when(m.isNull(), F.array()).otherwise(F.array(m))
-        fallback = F.filter(F.array(F.array_min(_scored(F.col("_all")))), lambda x: x.isNotNull())
+        fallback = F.filter(F.array(F.array_min(_scored(all_cands))), lambda x: x.isNotNull())
     else:
         local = F.slice(F.array_sort(local_all), 1, k)
-        fallback = F.slice(F.array_sort(_scored(F.col("_all"))), 1, k)
+        fallback = F.slice(F.array_sort(_scored(all_cands)), 1, k)
     p = p.withColumn("_local", local)
     kth = F.element_at(F.col("_local"), F.least(F.size("_local"), F.lit(k)))["distance"]
     ok = _resolved(kth, F.size("_local"), k, F.col("_p_rho"), tolerance)
@@ -212,33 +255,43 @@ def _nearest_broadcast(pts, st, grid, k, tolerance, keep_rank, sc, base) -> Data
     return _output(p, base, best, keep_rank, sc)
 
 
-def _exploded_stations(st: DataFrame, grid: Grid) -> DataFrame:
-    return st.select(F.explode(grid.block(F.col("_s_nlat"), F.col("_s_nlon"))).alias("_cell"),
+def _exploded_stations(st: DataFrame, grid: Grid, match_on: tuple[str, ...] = ()) -> DataFrame:
+    return st.select(*[f"_m_{c}" for c in match_on],
+                     F.explode(grid.block(F.col("_s_nlat"), F.col("_s_nlon"))).alias("_cell"),
                      "_s_key", "_s_name", "_s_sin", "_s_cos", "_s_lon")
 
 
-def _level_inputs(pts: DataFrame, st: DataFrame, grid: Grid, first: bool) -> tuple[DataFrame, DataFrame]:
+def _level_inputs(pts: DataFrame, st: DataFrame, grid: Grid, first: bool,
+                  match_on: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     p = (pts.withColumn("_p_cell", grid.cell(F.col("_p_nlat"), F.col("_p_nlon")))
          .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"))))
-    s = _exploded_stations(st, grid)
+    s = _exploded_stations(st, grid, match_on)
     if not first:
         # Later levels only serve the few unresolved points: keep the stations of their cells.
-        # The cell set is bounded by the grid size, so broadcasting it is safe.
-        needed = p.select(F.col("_p_cell").alias("_cell")).distinct()
-        if grid.cell_count <= 1_000_000:
+        needed = p.select(F.col("_p_cell").alias("_cell"),
+                          *[F.col(c).alias(f"_m_{c}") for c in match_on]).distinct()
+        if not match_on and grid.cell_count <= 1_000_000:
+            # The cell set is bounded by the grid size, so broadcasting it is safe.
             needed = F.broadcast(needed)
-        s = s.join(needed, "_cell", "left_semi")
+        s = s.join(needed, ["_cell", *[f"_m_{c}" for c in match_on]], "left_semi")
     return p, s
 
 
-def _nearest_shuffled(pts, st, grid, k, key, tolerance, keep_rank, sc) -> DataFrame:
+def _pair_condition(match_on: tuple[str, ...]) -> Column:
+    cond = F.col("_p_cell") == F.col("_cell")
+    for c in match_on:
+        cond = cond & (F.col(c) == F.col(f"_m_{c}"))
+    return cond
+
+
+def _nearest_shuffled(pts, st, grid, k, key, tolerance, keep_rank, sc, match_on=()) -> DataFrame:
     """Grid joins level by level; each level's output is checkpointed to cut the lineage."""
     results = []
     pending = pts
     first = True
     while True:
-        p, s = _level_inputs(pending, st, grid, first)
-        pairs = p.join(s, p["_p_cell"] == s["_cell"]).withColumn(
+        p, s = _level_inputs(pending, st, grid, first, match_on)
+        pairs = p.join(s, _pair_condition(match_on)).withColumn(
             "_d", miles_from_trig(F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
                                   F.col("_s_sin"), F.col("_s_cos"), F.col("_s_lon")))
         w = Window.partitionBy(key).orderBy("_d", "_s_name", "_s_key")
@@ -270,22 +323,29 @@ def _nearest_shuffled(pts, st, grid, k, key, tolerance, keep_rank, sc) -> DataFr
     return out.select(*cols)
 
 
-def stations_within(points: DataFrame, stations: DataFrame, radius: float, *,
+def stations_within(points: DataFrame, stations: DataFrame, radius: float | None = None, *,
+                    radius_column: str | None = None,
                     key: str = "town_id", latitude: str = "latitude", longitude: str = "longitude",
                     station_columns: StationColumns = StationColumns(),
                     plan: SearchPlan | None = None,
                     max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS) -> DataFrame:
     """Distance-range join: every (point, station) pair at most ``radius`` whole miles apart.
 
-    A point whose block covers ``radius + 1`` miles (``rho``) finds all its partners in the
-    block; other points are compared with all stations (broadcast plan) or retried on coarser
-    grids (shuffle plan).  Returns the point's columns plus station key, name and distance.
+    The radius is a constant or, with ``radius_column``, a column of the points.  A point whose
+    block covers ``radius + 1`` miles (``rho``) finds all its partners in the block; other
+    points are compared with all stations (broadcast plan) or retried on coarser grids (shuffle
+    plan).  Returns the point's columns plus station key, name and distance.
     """
     sc = station_columns
     plan = plan or plan_search(stations, sc, radius=radius, max_broadcast=max_broadcast)
     st = _prepared_stations(stations, sc)
     pts = _prepared_points(points, key, latitude, longitude)
-    need = float(radius) + 1.0 + GRID_SLACK_MILES
+    if radius_column is not None:
+        pts = pts.where(F.col(radius_column).isNotNull())
+        r = F.col(radius_column)
+    else:
+        r = F.lit(float(radius))
+    need = r + F.lit(1.0 + GRID_SLACK_MILES)
     grid = plan.grid
     if plan.broadcast:
         cells, everything = _broadcast_arrays(st, grid)
@@ -293,8 +353,8 @@ def stations_within(points: DataFrame, stations: DataFrame, radius: float, *,
              .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"))))
         p = (p.join(F.broadcast(cells), p["_p_cell"] == cells["_cell"], "left")
              .crossJoin(F.broadcast(everything)))
-        within = lambda arr: F.filter(_scored(arr), lambda x: x["distance"] <= F.lit(radius))
-        best = F.when(F.col("_p_rho") >= F.lit(need), within(F.coalesce(F.col("_cands"), F.array()))
+        within = lambda arr: F.filter(_scored(arr), lambda x: x["distance"] <= r)
+        best = F.when(F.col("_p_rho") >= need, within(F.coalesce(F.col("_cands"), F.array()))
                       ).otherwise(within(F.col("_all")))
         return _output(p, list(points.columns), best, False, sc)
     results = []
@@ -302,12 +362,12 @@ def stations_within(points: DataFrame, stations: DataFrame, radius: float, *,
     first = True
     while True:
         p, s = _level_inputs(pending, st, grid, first)
-        ok = F.lit(True) if grid.covers_sphere else F.col("_p_rho") >= F.lit(need)
+        ok = F.lit(True) if grid.covers_sphere else F.col("_p_rho") >= need
         p = p.withColumn("_ok", ok).checkpoint(eager=True)
         pairs = (p.where("_ok").join(s, F.col("_p_cell") == F.col("_cell"))
                  .withColumn("_d", miles_from_trig(F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
                                                    F.col("_s_sin"), F.col("_s_cos"), F.col("_s_lon")))
-                 .where(F.col("_d") <= F.lit(radius)))
+                 .where(F.col("_d") <= r))
         results.append(pairs)
         if grid.covers_sphere:
             break
