@@ -111,7 +111,8 @@ def missing_shares(obs: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{c}', `{c}`" for c in READING_COLUMNS)
     long = wide.selectExpr("location", "total_rows",
                            f"stack({len(READING_COLUMNS)}, {pairs}) as (column_name, missing_rows)")
-    return long.withColumn("missing_share", F.col("missing_rows") / F.col("total_rows"))
+    return long.select("location", "column_name", "total_rows", "missing_rows",
+                       (F.col("missing_rows") / F.col("total_rows")).alias("missing_share"))
 
 
 def station_days(obs: DataFrame, stations: DataFrame, broadcast_stations: bool) -> DataFrame:
