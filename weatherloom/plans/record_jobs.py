@@ -15,6 +15,8 @@ from weatherloom.operators.matching import (
 )
 from weatherloom.operators.observations import observations_between
 from weatherloom.functions.parsing import parse_number
+from weatherloom.plans.incremental import DEFAULT_SLICES, records_in_slices
+from weatherloom.sources.workspace import run_folder
 from weatherloom.operators.spatial import nearest_stations, plan_search, stations_within
 from weatherloom.plans.records import (
     MAX_BROADCAST_CODES,
@@ -187,3 +189,10 @@ def idw_town_temperature(spark: SparkSession, tables_dir: str, day: _dt.date = E
     return near.groupBy("town_id").agg(
         F.count(F.lit(1)).cast("int").alias("stations_used"),
         (F.sum(w * F.col("value")) / F.sum(w)).alias("max_temp"))
+
+
+def weather_records_restart(spark: SparkSession, tables_dir: str,
+                            slices: int = DEFAULT_SLICES) -> DataFrame:
+    """The all-towns job committed slice by slice into a new run folder; see ``incremental``."""
+    output = run_folder(spark, "records-in-slices")
+    return records_in_slices(spark, *_inputs(spark, tables_dir), output, slices=slices)

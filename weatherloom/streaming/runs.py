@@ -8,34 +8,24 @@ resumes it; these functions start a new run each time.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.operators.matching import match_towns, with_coordinates, with_random_day
 from weatherloom.operators.spatial import plan_search
 from weatherloom.sources.tables import (
+    ddl,
     read_codes,
     read_observations,
     read_stations,
     read_towns,
     table_path,
 )
+from weatherloom.sources.workspace import run_folder
+from weatherloom.plans.records import RECORD_SCHEMA
 from weatherloom.streaming import jobs
 from weatherloom.streaming.tables import VersionedTable
 
-RECORD_SCHEMA = ("town_id bigint, code string, latitude double, longitude double, day date, "
-                 "condition string, avg_temp double, temp_imputed boolean, pressure double, "
-                 "humidity double, station_name string, distance int")
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run, under the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for streaming state")
-    return f"{base.rstrip('/')}/weatherloom-runs/{name}-{uuid.uuid4().hex}"
 
 
 def table_source(tables_dir: str, table: str) -> str:
@@ -78,7 +68,6 @@ def stream_distinct_observations(spark: SparkSession, tables_dir: str) -> DataFr
     run = run_folder(spark, "distinct-observations")
     jobs.run_until_caught_up(jobs.distinct_observations_stream(
         spark, table_source(tables_dir, "observations"), f"{run}/sink", f"{run}/checkpoint"))
-    from weatherloom.sources.tables import ddl
     return _read_sink(spark, f"{run}/sink", ddl("observations"))
 
 
