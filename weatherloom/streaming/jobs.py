@@ -215,8 +215,8 @@ RAIN_ALERT_SCHEMA = "location string, day date, rainfall double"
 
 
 def station_rain_alerts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               threshold: float = RAIN_ALERT_MM,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None,
+                               threshold: float = RAIN_ALERT_MM) -> StreamingQuery:
     """One alert row per station-day with rainfall above ``threshold``, holding the largest
     rainfall seen for that key."""
     obs = read_stream(spark, source, "observations", max_files_per_trigger)
