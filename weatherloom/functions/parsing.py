@@ -19,6 +19,8 @@ DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
                   "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
 
+# White space removed around readings: the characters of the regular-expression class \s.
+WHITE_SPACE = " \t\n\r\f\u000b"
 # Exact precision used where readings are combined arithmetically (means, sums of decimals).
 READING_DECIMAL = "decimal(30,12)"
 
@@ -28,8 +30,11 @@ def _col(c) -> Column:
 
 
 def strip_space(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    ``btrim`` with a character set is a plain scan, several times cheaper than a regex replace.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def number_text(c) -> Column:

@@ -32,7 +32,7 @@ def miles(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 def trimmed(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def number_text(x: str) -> str:
