@@ -45,7 +45,7 @@ def random_day(
     """Map a 32-bit draw ``H`` (u = H / 2^32) to ``start + (floor(u * spread) mod days)``.
 
     Integer arithmetic (``(H * spread) >> 32``) keeps the floor exact.  With the defaults the
-    distribution is uneven, as in the original job: 1 January to 26 September are more likely
+    distribution is deliberately uneven: 1 January to 26 September are more likely
     than the rest of the year and 31 December 2016 never occurs.  ``spread=days`` gives a
     uniform day.
     """

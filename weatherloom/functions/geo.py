@@ -1,6 +1,6 @@
 """Great-circle geometry as native Spark expressions.
 
-Distances follow the original job: the spherical law of cosines on a sphere of radius 3959
+Distances use the spherical law of cosines on a sphere of radius 3959
 miles, truncated to whole miles.  The cosine is clamped to [-1, 1] first, so identical points give
 0 instead of NaN (which would raise under ANSI casts).
 

@@ -19,12 +19,12 @@ def with_coordinates(towns: DataFrame, latitude: str = "latitude",
 
 
 def place_key(name: str = "name", state: str = "state_code") -> F.Column:
-    """The original place key: name immediately followed by the state code, null if either is."""
+    """The place key: name immediately followed by the state code, null if either is."""
     return F.concat(F.col(name), F.col(state))
 
 
 def with_random_day(df: DataFrame, seed: int = RECORD_SEED, key: str = "town_id") -> DataFrame:
-    """Add ``u_date`` and the town's ``day`` of 2016 (uneven, as in the original job)."""
+    """Add ``u_date`` and the town's ``day`` of 2016 (the uneven record-day draw)."""
     bits = hash_bits(seed, "date", key)
     return (df.withColumn("u_date", bits / F.lit(4294967296.0))
             .withColumn("day", random_day(bits)))

@@ -46,7 +46,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def generate_weather_records(spark: SparkSession, tables_dir: str, n: int = RECORD_SAMPLE_SIZE,
                              seed: int = RECORD_SEED, max_rows: int | None = None) -> DataFrame:
-    """Records for ``n`` reproducibly sampled towns (the original job's run)."""
+    """Records for ``n`` reproducibly sampled towns (the delivered sample run)."""
     return generate_weather(*_inputs(spark, tables_dir), n=n, seed=seed, max_rows=max_rows)
 
 
