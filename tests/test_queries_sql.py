@@ -23,6 +23,7 @@ PAIRS = [
     (mj.towns_far_from_station, ms.TOWNS_FAR_FROM_STATION_SQL),
     (mj.state_station_coverage, ms.STATE_STATION_COVERAGE_SQL),
     (mj.nearest_station_sample_distances, ms.NEAREST_STATION_SAMPLE_DISTANCES_SQL),
+    (mj.station_proximity_components, ms.STATION_PROXIMITY_COMPONENTS_SQL),
     (mj.town_draws, ms.TOWN_DRAWS_SQL),
     (mj.town_sample, ms.TOWN_SAMPLE_SQL),
     (mj.town_random_days, ms.TOWN_RANDOM_DAYS_SQL),

@@ -107,3 +107,14 @@ FROM towns
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL
   AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 """
+
+STATION_PROXIMITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE s AS ({q.valid_stations()}),
+links AS (SELECT a.station_id AS a, b.station_id AS b FROM s a JOIN s b
+          ON a.station_id <> b.station_id
+          AND {q.miles('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 25),
+reach(src, dst) AS (SELECT station_id, station_id FROM s
+                    UNION SELECT r.src, l.b FROM reach r JOIN links l ON l.a = r.dst)
+SELECT src AS station_id, min(dst) AS component_id, count(DISTINCT dst) AS component_size
+FROM reach GROUP BY src
+"""

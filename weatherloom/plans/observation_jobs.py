@@ -202,10 +202,6 @@ def approx_condition_shares(spark: SparkSession, tables_dir: str,
     sample = obs if fraction >= 1.0 else obs.sample(fraction=fraction, seed=seed)
     labelled = parse_measures(sample).select(condition_of_parsed().alias("condition"))
     counts = labelled.groupBy("condition").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.select("condition",
-                         (F.col("_n") / F.sum("_n").over(_whole())).alias("share"))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
+    total_sampled = counts.agg(F.sum("_n").alias("_total"))
+    return counts.crossJoin(F.broadcast(total_sampled)).select(
+        "condition", (F.col("_n") / F.col("_total")).alias("share"))

@@ -142,9 +142,12 @@ def nearest_station_with_data(spark: SparkSession, tables_dir: str,
                             seed).select("town_id", "latitude", "longitude", "day")
     reported = (observations_between(obs, first, last)
                 .select(F.col("Location").alias("station_name"), "day").distinct())
-    station_days = stations.join(reported, "station_name")
+    # Station-days feed three branches of the search (sizing, cell arrays, fallback) and the
+    # matches feed two; both are checkpointed once so the history is scanned once.
+    station_days = stations.join(reported, "station_name").checkpoint(eager=True)
     chosen = nearest_stations(dated, station_days, match_on=("day",),
-                              plan=plan_search(station_days, match_on=("day",)))
+                              plan=plan_search(station_days, match_on=("day",))
+                              ).checkpoint(eager=True)
     ranked = _rank_of_choice(chosen, stations)
     return ranked.select("town_id", "day", "station_id", "rank", "distance")
 

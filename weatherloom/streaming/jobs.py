@@ -14,23 +14,22 @@ Sinks:
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherloom.functions.parsing import parse_day, parse_decimal, parse_number, parse_yes_no
+from weatherloom.functions.geo import round_half_away
+from weatherloom.functions.parsing import parse_day, parse_decimal
 from weatherloom.operators.loading import classify_observations, loaded_rows, quarantined_rows
 from weatherloom.operators.observations import (
+    attach_codes,
     condition_of_parsed,
-    observations_between,
     parse_measures,
     with_parsed,
     with_record_fields,
 )
-from weatherloom.operators.updates import newer_winners, winning_updates, merge_winners, keyed_history
-from weatherloom.plans.records import fits, MAX_BROADCAST_CODES
+from weatherloom.operators.updates import keyed_history, merge_winners, newer_winners, winning_updates
+from weatherloom.plans.records import MAX_BROADCAST_CODES, fits
 from weatherloom.sources.tables import OBSERVATION_COLUMNS, READING_COLUMNS, ddl, typed
 from weatherloom.streaming.tables import VersionedTable, fold_batches, replace_keys
 
@@ -54,12 +53,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(df: DataFrame, checkpoint: str, name: str, **kw):
-    writer = (df.writeStream.queryName(None if name is None else name)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    return writer
-
-
 def row_hash(columns=OBSERVATION_COLUMNS) -> F.Column:
     """SHA-256 of a row's values (JSON of the struct, so null and '' differ)."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
@@ -99,8 +92,6 @@ def weather_records_stream(spark: SparkSession, matched: DataFrame, codes: DataF
     longitude, station_name, distance, day), materialised once; each micro-batch joins its
     observations to it on (station name, day).
     """
-    from weatherloom.functions.geo import round_half_away
-    from weatherloom.operators.observations import attach_codes
     obs = read_stream(spark, source, "observations", max_files_per_trigger)
     fields = with_record_fields(with_parsed(obs)).where(F.col("day").isNotNull()).select(
         F.col("Location").alias("_loc"), F.col("day").alias("_day"), "condition", "avg_temp",
