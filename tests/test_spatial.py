@@ -160,3 +160,13 @@ def test_broadcast_plan_has_no_product_or_python(spark, geo):
     assert "BatchEvalPython" not in plan_text
     # The only shuffle groups the (small) station table into cell arrays; towns are never moved.
     assert "hashpartitioning(town_id" not in plan_text
+
+
+def test_dense_grid_sizing_keeps_results(spark, geo):
+    towns, stations = geo
+    plan = plan_search(stations, max_broadcast=10)  # forces the shuffled plan and dense sizing
+    assert not plan.broadcast
+    got = nearest_stations(towns, stations, plan=plan)
+    want = _brute_ranked(towns, stations).where(F.col("rank") == 1)
+    assert _rows(got, ["town_id", "station_id", "distance"]) == \
+        _rows(want, ["town_id", "station_id", "distance"])

@@ -106,14 +106,18 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
         F.percentile_approx("_s_nlon", [0.02, 0.98], 1000).alias("lon"),
     ).first()
     n = int(row["n"])
+    per_cell = max(STATIONS_PER_CELL, 2 * k)
     if n == 0:
         width = 90.0
     else:
         lat_span = max(row["lat"][1] - row["lat"][0], 1.0)
         lon_span = max(row["lon"][1] - row["lon"][0], 1.0)
-        per_cell = max(STATIONS_PER_CELL, 2 * k)
         per_group = max(n / max(int(row["g"]), 1), 1.0)
         width = math.sqrt(lat_span * lon_span * per_cell / per_group)
+        if n > max_broadcast:
+            # Stations cluster: size the cells for the dense areas, so no block holds a large
+            # share of the stations; places in sparse areas resolve on the coarser levels.
+            width = _dense_width(prepared, Grid.for_width(width), per_cell, match_on)
     if radius is not None:
         # Wide enough that the block covers the radius up to 60 degrees of latitude.
         width = max(width, 2.0 * (radius + 1.0) / MILES_PER_DEGREE)
@@ -121,6 +125,17 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
     return SearchPlan(broadcast=n <= max_broadcast, grid=Grid.for_width(width), station_count=n)
 
 
+def _dense_width(prepared: DataFrame, grid: Grid, per_cell: int,
+                 match_on: tuple[str, ...]) -> float:
+    """Cell width at which the 99th percentile of occupied cells holds about ``per_cell``
+    stations (occupancy measured on ``grid``, scaled by area)."""
+    keys = [grid.cell(F.col("_s_nlat"), F.col("_s_nlon")).alias("_cell"),
+            *[F.col(f"_m_{c}") for c in match_on]]
+    counts = prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    p99 = counts.agg(F.percentile_approx("_n", 0.99, 1000)).first()[0] or per_cell
+    return grid.width * math.sqrt(per_cell / max(float(p99), float(per_cell)))
+
+
 def _prepared_points(points: DataFrame, key: str, lat: str, lon: str,
                      match_on: tuple[str, ...] = ()) -> DataFrame:
     la, lo = F.col(lat), F.col(lon)
@@ -294,10 +309,24 @@ def _nearest_shuffled(pts, st, grid, k, key, tolerance, keep_rank, sc, match_on=
         pairs = p.join(s, _pair_condition(match_on)).withColumn(
             "_d", miles_from_trig(F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
                                   F.col("_s_sin"), F.col("_s_cos"), F.col("_s_lon")))
-        w = Window.partitionBy(key).orderBy("_d", "_s_name", "_s_key")
-        top = (pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
-        wk = Window.partitionBy(key)
-        top = (top.withColumn("_n", F.max("_r").over(wk)).withColumn("_kd", F.max("_d").over(wk)))
+        if k == 1:
+            # One best candidate per point: an aggregate that combines map-side right after the
+            # join, so the candidate pairs are never sorted or shuffled.
+            # The point's own columns ride along with first(): the key is unique per point.
+            carried = [c for c in p.columns if c not in (key, "_p_cell")]
+            best = (pairs.groupBy(key).agg(
+                F.min(F.struct("_d", "_s_name", "_s_key")).alias("_b"),
+                *[F.first(c).alias(c) for c in carried]))
+            top = best.select(*best.columns, F.col("_b._d").alias("_d"),
+                              F.col("_b._s_name").alias("_s_name"),
+                              F.col("_b._s_key").alias("_s_key"), F.lit(1).alias("_r"),
+                              F.lit(1).alias("_n"), F.col("_b._d").alias("_kd")).drop("_b")
+        else:
+            w = Window.partitionBy(key).orderBy("_d", "_s_name", "_s_key")
+            top = (pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
+            wk = Window.partitionBy(key)
+            top = (top.withColumn("_n", F.max("_r").over(wk))
+                   .withColumn("_kd", F.max("_d").over(wk)))
         ok = F.lit(True) if grid.covers_sphere else _resolved(
             F.col("_kd"), F.col("_n"), k, F.col("_p_rho"), tolerance)
         top = top.withColumn("_ok", ok).checkpoint(eager=True)
