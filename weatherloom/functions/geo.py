@@ -143,7 +143,10 @@ class Grid:
 
     def block(self, nlat: Column, nlon: Column) -> Column:
         """Array of the distinct keys of the 3 x 3 block around the point's cell."""
-        r, c = self.row(nlat), self.column(nlon)
+        return self.block_of(self.row(nlat), self.column(nlon))
+
+    def block_of(self, r: Column, c: Column) -> Column:
+        """``block`` from a cell's row and column, computed once by the caller."""
         keys = []
         for dr in (-1, 0, 1):
             rr = r + F.lit(dr)
@@ -152,17 +155,20 @@ class Grid:
                 keys.append(F.when((rr >= 0) & (rr < self.lat_cells), self.key(rr, cc)))
         return F.array_distinct(F.filter(F.array(*keys), lambda k: k.isNotNull()))
 
-    def covered_miles(self, nlat: Column, nlon: Column) -> Column:
+    def covered_miles(self, nlat: Column, nlon: Column, r: Column | None = None,
+                      c: Column | None = None) -> Column:
         """Lower bound, in miles, on the distance from the point to any point outside its block.
 
         A point outside the block either differs in latitude by at least the distance to the
         block's southern or northern edge, or its shortest path crosses one of the two boundary
-        meridians, whose great circles lie ``asin(|sin(dlon)| cos(lat))`` away.
+        meridians, whose great circles lie ``asin(|sin(dlon)| cos(lat))`` away.  ``r`` and ``c``
+        are the point's cell row and column when already computed.
         """
         if self.covers_sphere:
             return F.lit(float("inf"))
         inf = F.lit(float("inf"))
-        r, c = self.row(nlat), self.column(nlon)
+        r = self.row(nlat) if r is None else r
+        c = self.column(nlon) if c is None else c
         w = F.lit(self.width)
         lat_lo = F.lit(-90.0) + (r - 1) * w
         lat_hi = F.lit(-90.0) + (r + 2) * w

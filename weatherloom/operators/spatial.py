@@ -150,7 +150,23 @@ def _prepared_points(points: DataFrame, key: str, lat: str, lon: str,
             .withColumn("_p_lon", F.radians(lo)))
 
 
-_HELPER_COLUMNS = ("_p_nlat", "_p_nlon", "_p_sin", "_p_cos", "_p_lon", "_p_cell", "_p_rho")
+_HELPER_COLUMNS = ("_p_nlat", "_p_nlon", "_p_sin", "_p_cos", "_p_lon", "_p_cell", "_p_rho",
+                   "_p_row", "_p_col")
+
+
+def _with_cell(pts: DataFrame, grid: Grid) -> DataFrame:
+    """Add the point's cell key and the covered distance of its block (row and column are
+    computed once and reused by both)."""
+    return (pts.withColumn("_p_row", grid.row(F.col("_p_nlat")))
+            .withColumn("_p_col", grid.column(F.col("_p_nlon")))
+            .withColumn("_p_cell", Grid.key(F.col("_p_row"), F.col("_p_col")))
+            .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"),
+                                                     F.col("_p_row"), F.col("_p_col")))
+            .drop("_p_row", "_p_col"))
+
+
+def _station_block(grid: Grid) -> Column:
+    return grid.block_of(grid.row(F.col("_s_nlat")), grid.column(F.col("_s_nlon")))
 
 
 def _pair_miles(s) -> Column:
@@ -175,7 +191,7 @@ def _broadcast_arrays(st: DataFrame, grid: Grid,
     both per ``match_on`` group."""
     groups = [f"_m_{c}" for c in match_on]
     cells = (st.select(*groups,
-                       F.explode(grid.block(F.col("_s_nlat"), F.col("_s_nlon"))).alias("_cell"),
+                       F.explode(_station_block(grid)).alias("_cell"),
                        _station_struct())
              .groupBy("_cell", *groups).agg(F.collect_list("s").alias("_cands")))
     everything = st.groupBy(*groups).agg(F.collect_list(_station_struct()).alias("_all"))
@@ -251,8 +267,7 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 1, *,
 
 def _nearest_broadcast(pts, st, grid, k, tolerance, keep_rank, sc, base, match_on) -> DataFrame:
     cells, everything = _broadcast_arrays(st, grid, match_on)
-    p = (pts.withColumn("_p_cell", grid.cell(F.col("_p_nlat"), F.col("_p_nlon")))
-         .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"))))
+    p = _with_cell(pts, grid)
     p = _attach_arrays(p, cells, everything, match_on)
     all_cands = F.coalesce(F.col("_all"), F.array())
     local_all = _scored(F.coalesce(F.col("_cands"), F.array()))
@@ -272,14 +287,13 @@ def _nearest_broadcast(pts, st, grid, k, tolerance, keep_rank, sc, base, match_o
 
 def _exploded_stations(st: DataFrame, grid: Grid, match_on: tuple[str, ...] = ()) -> DataFrame:
     return st.select(*[f"_m_{c}" for c in match_on],
-                     F.explode(grid.block(F.col("_s_nlat"), F.col("_s_nlon"))).alias("_cell"),
+                     F.explode(_station_block(grid)).alias("_cell"),
                      "_s_key", "_s_name", "_s_sin", "_s_cos", "_s_lon")
 
 
 def _level_inputs(pts: DataFrame, st: DataFrame, grid: Grid, first: bool,
                   match_on: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    p = (pts.withColumn("_p_cell", grid.cell(F.col("_p_nlat"), F.col("_p_nlon")))
-         .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"))))
+    p = _with_cell(pts, grid)
     s = _exploded_stations(st, grid, match_on)
     if not first:
         # Later levels only serve the few unresolved points: keep the stations of their cells.
@@ -378,8 +392,7 @@ def stations_within(points: DataFrame, stations: DataFrame, radius: float | None
     grid = plan.grid
     if plan.broadcast:
         cells, everything = _broadcast_arrays(st, grid)
-        p = (pts.withColumn("_p_cell", grid.cell(F.col("_p_nlat"), F.col("_p_nlon")))
-             .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"))))
+        p = _with_cell(pts, grid)
         p = (p.join(F.broadcast(cells), p["_p_cell"] == cells["_cell"], "left")
              .crossJoin(F.broadcast(everything)))
         within = lambda arr: F.filter(_scored(arr), lambda x: x["distance"] <= r)
