@@ -28,8 +28,10 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
                          ("latitude", "double"), ("longitude", "double")),
     "airport_codes": (("location_name", "string"), ("iata_icao_code", "string")),
     "observations": tuple((c, "string") for c in OBSERVATION_COLUMNS),
+    # delivered_at is a UTC wall-clock time; as TIMESTAMP_NTZ it never shifts with the
+    # session time zone.
     "observation_updates": (("update_id", "bigint"), ("batch_id", "bigint"),
-                            ("delivered_at", "timestamp"), ("change", "string"))
+                            ("delivered_at", "timestamp_ntz"), ("change", "string"))
     + tuple((c, "string") for c in OBSERVATION_COLUMNS),
 }
 

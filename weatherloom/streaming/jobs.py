@@ -178,8 +178,8 @@ DELIVERY_LAG_SCHEMA = ("delivery_day date, updates bigint, deletes bigint, max_l
 
 
 def utc_date(ts: F.Column) -> F.Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    """Calendar date of a UTC wall-clock time (TIMESTAMP_NTZ), whatever the session zone."""
+    return F.to_date(ts)
 
 
 def update_delivery_lag_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -249,7 +249,7 @@ def monthly_station_climate_stream(spark: SparkSession, source: str, table: str,
 
 WINNERS_SCHEMA = ("location string, day date, change string, "
                   + ", ".join(f"`{c}` string" for c in READING_COLUMNS)
-                  + ", delivered_at timestamp, update_id bigint")
+                  + ", delivered_at timestamp_ntz, update_id bigint")
 
 
 def merge_updates_stream(spark: SparkSession, source: str, winners_table: str, checkpoint: str,
