@@ -41,6 +41,10 @@ from weatherloom.functions.geo import (
 DEFAULT_MAX_BROADCAST_STATIONS = 50_000
 # Stations per cell the grid aims for.
 STATIONS_PER_CELL = 4
+# Finest cell width, in degrees (about 0.07 miles).
+MIN_CELL_DEGREES = 0.001
+# Most grids in one broadcast search, finest first, each four times coarser than the last.
+MAX_LEVELS = 6
 
 
 @dataclass(frozen=True)
@@ -67,12 +71,20 @@ class Tolerance:
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """How a search runs: broadcast arrays or shuffled grid joins, and the starting grid."""
+    """How a search runs: broadcast arrays or shuffled grid joins, and its grids.
+
+    ``grids`` runs from fine to coarse.  The finest is sized so that even the densest cells
+    hold a few stations; a place is answered by the first grid whose block proves the answer.
+    """
 
     broadcast: bool
-    grid: Grid
+    grids: tuple[Grid, ...]
     station_count: int
 
+    @property
+    def grid(self) -> Grid:
+        return self.grids[0]
+
 
 def _prepared_stations(stations: DataFrame, sc: StationColumns,
                        match_on: tuple[str, ...] = ()) -> DataFrame:
@@ -87,16 +99,36 @@ def _prepared_stations(stations: DataFrame, sc: StationColumns,
                     F.radians(lon).alias("_s_lon")))
 
 
+def _thin_colocated(st: DataFrame, k: int, match_on: tuple[str, ...]) -> DataFrame:
+    """Keep, per exact position (and ``match_on`` group), the ``k`` stations smallest by
+    (name, key).
+
+    Stations at the same spot are at the same distance from every place, so the others can
+    never be among the ``k`` nearest.  A spot holding a huge share of the stations therefore
+    costs no more than any other.
+    """
+    spot = [*[f"_m_{c}" for c in match_on], "_s_sin", "_s_cos", "_s_lon"]
+    if k == 1:
+        best = st.groupBy(*spot).agg(
+            F.min(F.struct("_s_name", "_s_key", "_s_nlat", "_s_nlon")).alias("_b"))
+        return best.select(*spot, *[F.col(f"_b.{c}").alias(c)
+                                    for c in ("_s_name", "_s_key", "_s_nlat", "_s_nlon")])
+    w = Window.partitionBy(*spot).orderBy("_s_name", "_s_key")
+    return st.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+
+
 def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: int = 1,
                 radius: float | None = None,
                 max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS,
                 match_on: tuple[str, ...] = ()) -> SearchPlan:
-    """Count the usable stations and size the grid from their density (one small aggregate).
+    """Count the usable stations and size the grids from their density (small aggregates).
 
     With ``match_on`` the station rows are split into groups (e.g. one per day) and the density
     is that of one group.
     """
     prepared = _prepared_stations(stations, sc, match_on)
+    if radius is None:
+        prepared = _thin_colocated(prepared, k, match_on)
     groups = (F.count_distinct(*[F.col(f"_m_{c}") for c in match_on]) if match_on
               else F.lit(1))
     row = prepared.agg(
@@ -114,26 +146,36 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
         lon_span = max(row["lon"][1] - row["lon"][0], 1.0)
         per_group = max(n / max(int(row["g"]), 1), 1.0)
         width = math.sqrt(lat_span * lon_span * per_cell / per_group)
-        if n > max_broadcast:
-            # Stations cluster: size the cells for the dense areas, so no block holds a large
-            # share of the stations; places in sparse areas resolve on the coarser levels.
-            width = _dense_width(prepared, Grid.for_width(width), per_cell, match_on)
+    broadcast = n <= max_broadcast
     if radius is not None:
         # Wide enough that the block covers the radius up to 60 degrees of latitude.
         width = max(width, 2.0 * (radius + 1.0) / MILES_PER_DEGREE)
+        return SearchPlan(broadcast, (Grid.for_width(min(width, 90.0)),), n)
     width = min(max(width, 0.05), 90.0)
-    return SearchPlan(broadcast=n <= max_broadcast, grid=Grid.for_width(width), station_count=n)
+    # Stations cluster: the finest grid is sized for the densest cells, so no block holds a
+    # large share of the stations; places in sparse areas resolve on the coarser grids.
+    finest = Grid.for_width(_dense_width(prepared, width, per_cell, match_on) if n else width)
+    grids = [finest]
+    while (grids[-1].width < 4 * width and len(grids) < MAX_LEVELS
+           and not grids[-1].covers_sphere):
+        grids.append(grids[-1].coarser(4))
+    return SearchPlan(broadcast, tuple(grids), n)
 
 
-def _dense_width(prepared: DataFrame, grid: Grid, per_cell: int,
+def _dense_width(prepared: DataFrame, width: float, per_cell: int,
                  match_on: tuple[str, ...]) -> float:
-    """Cell width at which the 99th percentile of occupied cells holds about ``per_cell``
-    stations (occupancy measured on ``grid``, scaled by area)."""
-    keys = [grid.cell(F.col("_s_nlat"), F.col("_s_nlon")).alias("_cell"),
-            *[F.col(f"_m_{c}") for c in match_on]]
-    counts = prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    p99 = counts.agg(F.percentile_approx("_n", 0.99, 1000)).first()[0] or per_cell
-    return grid.width * math.sqrt(per_cell / max(float(p99), float(per_cell)))
+    """Shrink ``width`` until the fullest cell holds at most twice ``per_cell`` stations
+    (a few aggregates over the station table)."""
+    for _ in range(4):
+        grid = Grid.for_width(width)
+        keys = [grid.cell(F.col("_s_nlat"), F.col("_s_nlon")).alias("_cell"),
+                *[F.col(f"_m_{c}") for c in match_on]]
+        fullest = (prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                   .agg(F.max("_n")).first()[0] or 0)
+        if fullest <= 2 * per_cell or width <= MIN_CELL_DEGREES:
+            break
+        width = max(width * math.sqrt(per_cell / fullest), MIN_CELL_DEGREES)
+    return width
 
 
 def _prepared_points(points: DataFrame, key: str, lat: str, lon: str,
@@ -154,14 +196,15 @@ _HELPER_COLUMNS = ("_p_nlat", "_p_nlon", "_p_sin", "_p_cos", "_p_lon", "_p_cell"
                    "_p_row", "_p_col")
 
 
-def _with_cell(pts: DataFrame, grid: Grid) -> DataFrame:
+def _with_cell(pts: DataFrame, grid: Grid, suffix: str = "") -> DataFrame:
     """Add the point's cell key and the covered distance of its block (row and column are
     computed once and reused by both)."""
     return (pts.withColumn("_p_row", grid.row(F.col("_p_nlat")))
             .withColumn("_p_col", grid.column(F.col("_p_nlon")))
-            .withColumn("_p_cell", Grid.key(F.col("_p_row"), F.col("_p_col")))
-            .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"),
-                                                     F.col("_p_row"), F.col("_p_col")))
+            .withColumn("_p_cell" + suffix, Grid.key(F.col("_p_row"), F.col("_p_col")))
+            .withColumn("_p_rho" + suffix,
+                        grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"),
+                                           F.col("_p_row"), F.col("_p_col")))
             .drop("_p_row", "_p_col"))
 
 
@@ -198,23 +241,6 @@ def _broadcast_arrays(st: DataFrame, grid: Grid,
     return cells, everything
 
 
-def _attach_arrays(p: DataFrame, cells: DataFrame, everything: DataFrame,
-                   match_on: tuple[str, ...]) -> DataFrame:
-    """Broadcast-join each point to its cell's candidates and its group's full array."""
-    cond = p["_p_cell"] == cells["_cell"]
-    for c in match_on:
-        cond = cond & (p[c] == cells[f"_m_{c}"])
-    p = p.join(F.broadcast(cells), cond, "left").drop("_cell", *[f"_m_{c}" for c in match_on])
-    if not match_on:
-        return p.crossJoin(F.broadcast(everything))
-    cond = None
-    for c in match_on:
-        term = p[c] == everything[f"_m_{c}"]
-        cond = term if cond is None else cond & term
-    return (p.join(F.broadcast(everything), cond, "left")
-            .drop(*[f"_m_{c}" for c in match_on]))
-
-
 def _output(df: DataFrame, base: list[str], best: Column, keep_rank: bool,
             sc: StationColumns) -> DataFrame:
     """Explode the chosen candidate array into rows of ``base`` columns plus the station."""
@@ -257,32 +283,67 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 1, *,
     keep_rank = (k > 1) if keep_rank is None else keep_rank
     match_on = tuple(match_on)
     plan = plan or plan_search(stations, sc, k=k, max_broadcast=max_broadcast, match_on=match_on)
-    st = _prepared_stations(stations, sc, match_on)
+    st = _thin_colocated(_prepared_stations(stations, sc, match_on), k, match_on)
     pts = _prepared_points(points, key, latitude, longitude, match_on)
     if plan.broadcast:
-        return _nearest_broadcast(pts, st, plan.grid, k, tolerance, keep_rank, sc,
+        return _nearest_broadcast(pts, st, plan.grids, k, tolerance, keep_rank, sc,
                                   list(points.columns), match_on)
     return _nearest_shuffled(pts, st, plan.grid, k, key, tolerance, keep_rank, sc, match_on)
 
 
-def _nearest_broadcast(pts, st, grid, k, tolerance, keep_rank, sc, base, match_on) -> DataFrame:
-    cells, everything = _broadcast_arrays(st, grid, match_on)
-    p = _with_cell(pts, grid)
-    p = _attach_arrays(p, cells, everything, match_on)
-    all_cands = F.coalesce(F.col("_all"), F.array())
-    local_all = _scored(F.coalesce(F.col("_cands"), F.array()))
+def _best_k(arr: Column, k: int) -> Column:
+    """The k best (distance, name, key) of scored candidates, as an array."""
     if k == 1:
-        m = F.array_min(local_all)
-        local = F.when(m.isNull(), F.array()).otherwise(F.array(m))
-        fallback = F.filter(F.array(F.array_min(_scored(all_cands))), lambda x: x.isNotNull())
-    else:
-        local = F.slice(F.array_sort(local_all), 1, k)
-        fallback = F.slice(F.array_sort(_scored(all_cands)), 1, k)
-    p = p.withColumn("_local", local)
-    kth = F.element_at(F.col("_local"), F.least(F.size("_local"), F.lit(k)))["distance"]
-    ok = _resolved(kth, F.size("_local"), k, F.col("_p_rho"), tolerance)
-    best = F.when(ok, F.col("_local")).otherwise(fallback)
-    return _output(p, base, best, keep_rank, sc)
+        m = F.array_min(arr)
+        return F.when(m.isNull(), F.array()).otherwise(F.array(m))
+    return F.slice(F.array_sort(arr), 1, k)
+
+
+def _nearest_broadcast(pts, st, grids, k, tolerance, keep_rank, sc, base, match_on) -> DataFrame:
+    """Each grid of the ladder is a broadcast table of per-cell candidate arrays; a point takes
+    the answer of the first grid that proves it, else compares all stations.  The points are
+    never shuffled.  A point already answered joins the later grids with a null key, so it is
+    never handed their (larger) candidate arrays."""
+    p = pts
+    answered = None
+    for i, grid in enumerate(grids):
+        cells, _ = _broadcast_arrays(st, grid, match_on)
+        cells = (cells.withColumnRenamed("_cell", f"_cell{i}")
+                 .withColumnRenamed("_cands", f"_cands{i}"))
+        for c in match_on:
+            cells = cells.withColumnRenamed(f"_m_{c}", f"_m{i}_{c}")
+        p = _with_cell(p, grid, suffix=str(i))
+        key = F.col(f"_p_cell{i}") if answered is None else F.when(~answered, F.col(f"_p_cell{i}"))
+        p = p.withColumn(f"_k{i}", key)
+        cond = p[f"_k{i}"] == cells[f"_cell{i}"]
+        for c in match_on:
+            cond = cond & (p[c] == cells[f"_m{i}_{c}"])
+        p = p.join(F.broadcast(cells), cond, "left").drop(
+            f"_cell{i}", f"_k{i}", *[f"_m{i}_{c}" for c in match_on])
+        p = p.withColumn(f"_local{i}",
+                         _best_k(_scored(F.coalesce(F.col(f"_cands{i}"), F.array())), k)
+                         ).drop(f"_cands{i}")
+        local = F.col(f"_local{i}")
+        kth = F.element_at(local, F.least(F.size(local), F.lit(k)))["distance"]
+        ok = F.coalesce(_resolved(kth, F.size(local), k, F.col(f"_p_rho{i}"), tolerance),
+                        F.lit(False))
+        p = p.withColumn(f"_ok{i}", ok)
+        answered = F.col(f"_ok{i}") if answered is None else answered | F.col(f"_ok{i}")
+    _, everything = _broadcast_arrays(st, grids[0], match_on)
+    everything = everything.withColumn("_g", F.lit(1))
+    p = p.withColumn("_kg", F.when(~answered, F.lit(1)))
+    cond = p["_kg"] == everything["_g"]
+    for c in match_on:
+        cond = cond & (p[c] == everything[f"_m_{c}"])
+    p = p.join(F.broadcast(everything), cond, "left").drop(
+        "_g", "_kg", *[f"_m_{c}" for c in match_on])
+    fallback = F.filter(_best_k(_scored(F.coalesce(F.col("_all"), F.array())), k),
+                        lambda x: x.isNotNull())
+    choice = None
+    for i in range(len(grids)):
+        ok, local = F.col(f"_ok{i}"), F.col(f"_local{i}")
+        choice = F.when(ok, local) if choice is None else choice.when(ok, local)
+    return _output(p, base, choice.otherwise(fallback), keep_rank, sc)
 
 
 def _exploded_stations(st: DataFrame, grid: Grid, match_on: tuple[str, ...] = ()) -> DataFrame:
