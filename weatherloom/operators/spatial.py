@@ -41,6 +41,9 @@ from weatherloom.functions.geo import (
 DEFAULT_MAX_BROADCAST_STATIONS = 50_000
 # Stations per cell the grid aims for.
 STATIONS_PER_CELL = 4
+# A cell holding more distinct station positions than this is refined: each place then
+# compares with at most nine such cells.
+CELL_LIMIT = 64
 # Finest cell width, in degrees (about 0.07 miles).
 MIN_CELL_DEGREES = 0.001
 # Most grids in one broadcast search, finest first, each four times coarser than the last.
@@ -127,8 +130,6 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
     is that of one group.
     """
     prepared = _prepared_stations(stations, sc, match_on)
-    if radius is None:
-        prepared = _thin_colocated(prepared, k, match_on)
     groups = (F.count_distinct(*[F.col(f"_m_{c}") for c in match_on]) if match_on
               else F.lit(1))
     row = prepared.agg(
@@ -154,9 +155,9 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
     width = min(max(width, 0.05), 90.0)
     # Stations cluster: the finest grid is sized for the densest cells, so no block holds a
     # large share of the stations; places in sparse areas resolve on the coarser grids.
-    finest = Grid.for_width(_dense_width(prepared, width, per_cell, match_on) if n else width)
-    grids = [finest]
-    while (grids[-1].width < 4 * width and len(grids) < MAX_LEVELS
+    finest = _dense_width(prepared, width, per_cell, match_on) if n else width
+    grids = [Grid.for_width(finest)]
+    while (grids[-1].width < 4 * width and finest < width and len(grids) < MAX_LEVELS
            and not grids[-1].covers_sphere):
         grids.append(grids[-1].coarser(4))
     return SearchPlan(broadcast, tuple(grids), n)
@@ -164,17 +165,18 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
 
 def _dense_width(prepared: DataFrame, width: float, per_cell: int,
                  match_on: tuple[str, ...]) -> float:
-    """Shrink ``width`` until the fullest cell holds at most twice ``per_cell`` stations
-    (a few aggregates over the station table)."""
+    """Shrink ``width`` until the fullest cell holds at most ``CELL_LIMIT`` distinct station
+    positions (one aggregate over the station table per step; usually one step)."""
+    spot = F.struct("_s_sin", "_s_cos", "_s_lon")
     for _ in range(4):
         grid = Grid.for_width(width)
         keys = [grid.cell(F.col("_s_nlat"), F.col("_s_nlon")).alias("_cell"),
                 *[F.col(f"_m_{c}") for c in match_on]]
-        fullest = (prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        fullest = (prepared.groupBy(*keys).agg(F.count_distinct(spot).alias("_n"))
                    .agg(F.max("_n")).first()[0] or 0)
-        if fullest <= 2 * per_cell or width <= MIN_CELL_DEGREES:
+        if fullest <= max(CELL_LIMIT, 2 * per_cell) or width <= MIN_CELL_DEGREES:
             break
-        width = max(width * math.sqrt(per_cell / fullest), MIN_CELL_DEGREES)
+        width = max(width * math.sqrt(CELL_LIMIT / 2 / fullest), MIN_CELL_DEGREES)
     return width
 
 
