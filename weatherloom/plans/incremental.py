@@ -13,6 +13,8 @@ appending new files without rewriting the existing ones.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,8 +126,10 @@ def append_new_town_records(spark: SparkSession, towns: DataFrame, stations: Dat
     earlier = spark.read.schema(RECORD_SCHEMA).parquet(output).select("town_id").distinct()
     new_towns = towns.join(earlier, "town_id", "left_anti")
     added = generate_weather(new_towns, stations, observations, codes, n=None, seed=seed)
-    staged = f"{output}/_appending"
-    added.write.mode("overwrite").parquet(staged)
+    # The new rows are written once to a fresh staging folder, so the returned table is fixed
+    # and the append copies exactly those rows; nothing already in the output is touched.
+    staged = f"{output}/_appending-{uuid.uuid4().hex}"
+    added.write.mode("errorifexists").parquet(staged)
     appended = spark.read.schema(RECORD_SCHEMA).parquet(staged)
     appended.write.mode("append").parquet(output)
     return appended
