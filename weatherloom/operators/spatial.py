@@ -2,18 +2,21 @@
 
 The nearest-station search is exact without comparing every place with every station:
 
-1. Stations are bucketed into a lat/lon grid whose cell width is chosen from the station
-   density (a few stations per cell).
-2. Each place is compared only with the stations of the 3 x 3 block of cells around it.
-3. The grid gives a proven lower bound ``rho`` on the distance from the place to anything
-   outside its block (``Grid.covered_miles``).  Distances are whole miles and ties go to the
-   smaller station name, so the block's answer is final when its k-th distance ``d`` satisfies
-   ``d + 1 <= rho``: every outside station is then at least one whole mile farther.
-4. The rest (places in empty regions, near the poles, or farther than the block reaches) are
-   searched again.  When the station table is small enough to broadcast -- its row count is
-   checked against ``max_broadcast`` -- they are compared with all stations in the same pass, so
-   the plan has no shuffle at all.  Otherwise the search repeats on grids four times coarser,
-   only for the unresolved places, until the block covers the sphere.
+1. Stations at the very same spot are thinned to the ``k`` best by name: they are equally far
+   from every place, so the others can never be chosen.
+2. Stations are bucketed into a lat/lon grid.  Its cells are sized from the station density and,
+   where stations crowd together, made finer until no cell holds more than ``CELL_LIMIT``
+   positions; grids four times coarser follow for sparse areas.
+3. Each place is compared only with the stations of the 3 x 3 block of cells around it.  The grid
+   gives a proven lower bound ``rho`` on the distance from the place to anything outside its
+   block (``Grid.covered_miles``).  Distances are whole miles and ties go to the smaller station
+   name, so the block's answer is final when its k-th distance ``d`` satisfies ``d + 1 <= rho``:
+   every outside station is then at least one whole mile farther.
+4. A place whose block proves nothing tries the next, coarser grid.  When the station table's
+   row count is within ``max_broadcast``, every grid is a broadcast table of candidate arrays,
+   the places are never shuffled, and a place left over after the last grid compares with all
+   stations.  Otherwise the grids are joined by shuffle, level by level, until the block covers
+   the whole sphere.
 
 Candidates are ordered by (distance, station_name, station_id), which always picks one of the
 answers a whole-mile ranking allows and makes the result deterministic.
