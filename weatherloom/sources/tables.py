@@ -59,8 +59,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     hashed on one well-spread column: unlike a round-robin split this needs no sort to stay
     deterministic on retry, and the other columns can still be pruned.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read the scan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores, key)
     return df
 
