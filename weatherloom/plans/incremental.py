@@ -32,7 +32,7 @@ from weatherloom.plans.records import (
     generate_weather,
 )
 
-DEFAULT_SLICES = 16
+DEFAULT_SLICES = 8
 
 
 class Progress:
