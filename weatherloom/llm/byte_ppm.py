@@ -153,7 +153,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     spark = docs.sparkSession
     if part is None:
         part = F.xxhash64(F.input_file_name(), F.input_file_block_start())
-    rows = docs.select(part.cast("long").alias("part"), F.col(id_col).alias("id"),
+    # Whole numbers stay exact in pandas only without nulls, so a missing id is 0 and marked.
+    id_ = F.col(id_col).cast("long")
+    rows = docs.select(part.cast("long").alias("part"), F.coalesce(id_, F.lit(0)).alias("id"),
+                       id_.isNotNull().alias("named"),
                        F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     folder = run_folder(spark, "byte-ppm")
@@ -191,13 +194,11 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                 .join(table.select(key, value.alias("value")), key)
                 .select("part", "word" if key == "word" else F.lit(None).cast("binary")
                         .alias("word"), "code" if key == "code" else F.lit(None).cast("long")
-                        .alias("code"), "value", F.lit(None).cast(docs.schema[id_col].dataType)
-                        .alias("id"), F.lit(None).cast("string").alias("text"),
-                        F.lit(None).cast("boolean").alias("held_out")))
+                        .alias("code"), "value"))
 
     stream = (back(words, "word", F.log10(F.col("n") + 0.5))
               .unionByName(back(priced, "code", F.col("value")))
-              .unionByName(rows, allowMissingColumns=True))
+              .unionByName(rows, allowMissingColumns=True).fillna(0, ["id", "code"]))
     scale = np.log10(tokens + 0.5 * (distinct + 1))
     end = np.log10(ends + 0.5) - scale
 
@@ -206,7 +207,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         for part_, b in _parts(batches):
             if part_ != now:
                 now, value, codes, logs = part_, {}, [], []
-            is_word, is_code = b["word"].notna(), b["code"].notna()
+            is_word, is_code = b["order"] == 0, b["order"] == 1
             value.update(zip(b["word"][is_word], b["value"][is_word]))
             if is_code.any():
                 codes.append(b["code"][is_code].to_numpy(np.int64))
@@ -219,20 +220,22 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                 order = np.argsort(keys)
                 codes, logs = keys[order], prices[order]
             out = []
-            for id_, text, held in zip(texts["id"], texts["text"], texts["held_out"]):
+            for id_, named, text, held in zip(texts["id"], texts["named"], texts["text"],
+                                              texts["held_out"]):
                 raw = (text if isinstance(text, str) else "").encode("utf-8", "replace")
                 found = raw.lower().split()
                 w = np.fromiter(map(value.__getitem__, found), float, len(found))
                 seen, n = np.unique(byte_strings(raw), return_counts=True)
-                out.append((id_, bool(held), len(found) + 1, int((w > -0.2).sum()) + (ends > 0),
+                out.append((id_, named, bool(held), len(found) + 1, int((w > -0.2).sum()) + (ends > 0),
                             tokens, float(w.sum() - len(found) * scale + end),
                             float(n @ logs[np.searchsorted(codes, seen)])))
-            yield pd.DataFrame(out, columns=[id_col, "held_out", "n_tokens", "n_known",
-                                             "train_tokens", "base_score", "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (stream.withColumn("order", F.when(F.col("word").isNotNull(), 0)
-                              .when(F.col("code").isNotNull(), 1).otherwise(2))
-            .repartition("part").sortWithinPartitions("part", "order").drop("order")
-            .mapInPandas(score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, "
-                         "n_known long, train_tokens long, base_score double, score double"))
+            yield pd.DataFrame(out, columns=columns)
+
+    columns = ["id", "named", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
+               "score"]
+    kind = F.when(F.col("named").isNotNull(), 2).when(F.col("word").isNotNull(), 0).otherwise(1)
+    return (stream.withColumn("order", kind)
+            .repartition("part").sortWithinPartitions("part", "order")
+            .mapInPandas(score, "id long, named boolean, held_out boolean, n_tokens long, "
+                         "n_known long, train_tokens long, base_score double, score double")
+            .select(F.when(F.col("named"), F.col("id")).alias(id_col), *columns[2:]))

@@ -17,6 +17,7 @@ from weatherloom.llm import (
     byte_ppm,
     line_rules,
     page_text,
+    passages,
     personal_data,
     quality_model,
     simhash,
@@ -59,6 +60,14 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_ppm.score_documents(_read(spark, tables_dir, "documents"), _fold(1))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    found = passages.without_repeats(_read(spark, tables_dir, "documents").select(
+        "doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_read(spark, tables_dir, "documents"))
