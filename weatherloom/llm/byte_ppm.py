@@ -155,7 +155,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         part = F.xxhash64(F.input_file_name(), F.input_file_block_start())
     # Whole numbers stay exact in pandas only without nulls, so a missing id is 0 and marked.
     id_ = F.col(id_col).cast("long")
-    rows = docs.select(part.cast("long").alias("part"), F.coalesce(id_, F.lit(0)).alias("id"),
+    rows = docs.select(F.coalesce(part.cast("long"), F.lit(0)).alias("part"), F.coalesce(id_, F.lit(0)).alias("id"),
                        id_.isNotNull().alias("named"),
                        F.col(text_col).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))

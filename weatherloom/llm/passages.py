@@ -7,7 +7,8 @@ smaller id.  Strings are compared as they are in the input, never across documen
    Neighbouring strings mostly share their key, so a text is a list of runs, and equal strings have
    equal keys wherever they occur.  Only keys that occur in several documents matter further on.
 2. Segments.  The runs with such keys are cut out, and equal ones are merged.
-3. Common prefixes.  All segments of a key meet in one place.  Their suffixes are sorted and turned
+3. Common prefixes.  All segments of a key meet in one place.  Where they differ, so that documents
+   share parts of a segment only, their suffixes are sorted and turned
    into a Burrows-Wheeler transform.  Breadth-first backward extension then splits the suffixes into
    intervals of equal prefixes, of one byte, two bytes and so on, and stops at LENGTH: what is still
    together then is a repeated string, and the smallest document id in an interval owns it.
@@ -19,11 +20,13 @@ sorted in front of its documents, so nothing that grows with the corpus is broad
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +65,7 @@ def string_owners(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     symbol[ends] = np.arange(count)  # every end is a symbol of its own
     rank, step = symbol, 1
     while True:  # sort suffixes by 2, 4, 8 ... symbols
-        order = np.argsort(rank * (n + 257) + np.roll(rank, -step), kind="stable")
+        order = np.argsort(rank * (n + 257) + np.roll(rank, -step))
         both = rank[order], np.roll(rank, -step)[order]
         new = np.zeros(n, np.int64)
         new[1:] = np.cumsum((both[0][1:] != both[0][:-1]) | (both[1][1:] != both[1][:-1]))
@@ -95,6 +98,18 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.uint64)
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """The same rows with packed texts, which travel twice; a null text is an empty one."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        small = zstandard.ZstdCompressor(level=3)
+        for b in batches:
+            yield b.assign(text=[small.compress((t or "").encode("utf-8", "replace"))
+                                 for t in b["text"]])
+
+    return docs.mapInPandas(pack, "part long, id long, named boolean, text binary")
+
+
 def _by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bool, pd.DataFrame]]:
     """Rows by part, with a mark on the first ones of each part."""
     now = None
@@ -144,17 +159,23 @@ def _shared_keys(docs: DataFrame) -> DataFrame:
 
 
 def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Distinct segments of each part whose key is shared, with their smallest and largest id."""
+    """Segments whose key is shared, in packed lists of (key, segment, smallest and largest id)."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def rows_of(part: int, found: dict[tuple[int, bytes], list[int]]) -> pd.DataFrame:
-        return pd.DataFrame([(k, part, s, low, high) for (k, s), (low, high) in found.items()],
-                            columns=["key", "part", "segment", "low", "high"])
+    def packed(part: int, found: dict[tuple[int, bytes], list[int]]) -> pd.DataFrame:
+        lists: dict[int, list[tuple]] = {}
+        for (key, segment), (low, high) in found.items():
+            lists.setdefault(key % buckets, []).append((key, segment, low, high))
+        small = zstandard.ZstdCompressor(level=3)
+        return pd.DataFrame([(b, part, small.compress(pickle.dumps(tuple(zip(*sorted(rows))))))
+                             for b, rows in lists.items()], columns=["bucket", "part", "rows"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, lists, known, found = None, [], None, {}
+        large = zstandard.ZstdDecompressor()
         for part, new, rows in _by_part(batches):
             if new:
-                yield rows_of(now, found)
+                yield packed(now, found)
                 now, lists, known, found = part, [], None, {}
             has_keys = rows["keys"].notna()
             lists += [_unpack(k) for k in rows["keys"][has_keys]]
@@ -162,7 +183,7 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
             if len(texts) and known is None:
                 known = np.sort(np.concatenate([*lists, [np.uint64(1 << 63)]]))
             for id_, text in zip(texts["id"], texts["text"]):
-                raw = (text if isinstance(text, str) else "").encode("utf-8", "replace")
+                raw = large.decompress(text)
                 key, first, last = key_runs(raw)
                 for i in np.flatnonzero(known[np.searchsorted(known, key)] == key):
                     entry = int(key[i]), raw[first[i]:last[i] + LENGTH]
@@ -172,47 +193,62 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
                     else:
                         ends[:] = min(ends[0], id_), max(ends[1], id_)
             if len(found) > 200_000:
-                yield rows_of(part, found)
+                yield packed(part, found)
                 found = {}
-        yield rows_of(now, found)
+        yield packed(now, found)
 
-    return (keys.unionByName(docs, allowMissingColumns=True).fillna(0, "id").repartition("part")
+    return (keys.unionByName(docs.where("named").drop("named"), allowMissingColumns=True)
+            .fillna(0, "id").repartition("part")
             .sortWithinPartitions("part", F.col("keys").isNull())
-            .mapInPandas(cut, "key long, part long, segment binary, low long, high long"))
+            .mapInPandas(cut, "bucket int, part long, rows binary"))
 
 
 def _owners(segments: DataFrame) -> DataFrame:
     """For each part and segment the owners of its strings, where some document loses any."""
 
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        lowest = rows.groupby("segment", sort=False)["low"].min()
-        owners = dict(zip(lowest.index, string_owners(list(lowest.index), lowest.to_numpy())))
+    def settle(group: pd.DataFrame) -> pd.DataFrame:
+        large = zstandard.ZstdDecompressor()
+        tables = []
+        for part, rows in zip(group["part"], group["rows"]):
+            key, segment, low, high = pickle.loads(large.decompress(rows))
+            tables.append(pd.DataFrame({"key": key, "segment": segment, "low": low, "high": high,
+                                        "part": part}))
+        rows = pd.concat(tables, ignore_index=True)
+        rows["place"], names = pd.factorize(rows["segment"])
+        lowest = np.full(len(names), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, rows["place"], rows["low"])
+        one = rows.drop_duplicates("place").sort_values("key", kind="stable")
+        alone = ~one["key"].duplicated(keep=False).to_numpy()  # no other segment has its strings
+        owners: dict[int, np.ndarray] = {}
+        mixed = one[~alone]
+        size = mixed["segment"].str.len().cumsum().to_numpy()
+        fresh = np.flatnonzero(~mixed["key"].duplicated().to_numpy())  # where keys begin
+        start = 0
+        while start < len(mixed):
+            done = size[start - 1] if start else 0
+            later = fresh[(size[fresh - 1] - done > BATCH) & (fresh > start)]
+            end = later[0] if len(later) else len(mixed)
+            places = mixed["place"].to_numpy()[start:end]
+            owners.update(zip(places.tolist(), string_owners(
+                list(names[places]), lowest[places])))
+            start = end
         out = []
-        for part, segment, high in zip(rows["part"], rows["segment"], rows["high"]):
-            owner = owners[segment]
-            if owner.min() < high:
+        for place, part, high in zip(rows["place"], rows["part"], rows["high"]):
+            owner = owners.get(place)
+            if owner is None:
+                if lowest[place] < high:
+                    pair = len(names[place]) - LENGTH + 1, int(lowest[place])
+                    out.append((part, place, np.array(pair, "<i8").tobytes()))
+            elif owner.min() < high:
                 cut = np.r_[0, np.flatnonzero(np.diff(owner)) + 1]
                 runs = np.stack([np.diff(np.r_[cut, len(owner)]), owner[cut]]).astype("<i8")
-                out.append((part, xxhash.xxh3_64_intdigest(segment) - (1 << 63), runs.tobytes()))
-        return pd.DataFrame(out, columns=["part", "segment", "owners"])
+                out.append((part, place, runs.tobytes()))
+        found = pd.DataFrame(out, columns=["part", "segment", "owners"])
+        return found.assign(segment=[xxhash.xxh3_64_intdigest(names[p]) - (1 << 63)
+                                     for p in found["segment"]])
 
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
-        for b in batches:
-            waiting.append(b)
-            size += int(b["segment"].str.len().sum())
-            if size > BATCH:
-                rows = pd.concat(waiting, ignore_index=True)
-                last = rows["key"] == rows["key"].iloc[-1]  # its rows may go on in the next batch
-                if not last.all():
-                    yield settle(rows[~last])
-                waiting = [rows[last]]
-                size = int(waiting[0]["segment"].str.len().sum())
-        if waiting:
-            yield settle(pd.concat(waiting, ignore_index=True))
-
-    return (segments.repartition("key").sortWithinPartitions("key")
-            .mapInPandas(groups, "part long, segment long, owners binary"))
+    return (segments.groupBy("bucket")
+            .applyInPandas(settle, "part long, segment long, owners binary"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -229,13 +265,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         part = F.xxhash64(F.input_file_name(), F.input_file_block_start())
     # Whole numbers stay exact in pandas only without nulls, so a missing id is 0 and marked.
     id_ = F.col(id_col).cast("long")
-    rows = docs.select(part.cast("long").alias("part"), F.coalesce(id_, F.lit(0)).alias("id"),
+    rows = docs.select(F.coalesce(part.cast("long"), F.lit(0)).alias("part"), F.coalesce(id_, F.lit(0)).alias("id"),
                        id_.isNotNull().alias("named"), F.col(text_col).cast("string").alias("text"))
-    named = rows.where("named").drop("named")
-    owners = _owners(_segments(named, _shared_keys(named)))
+    packed = _compressed(rows)
+    owners = _owners(_segments(packed, _shared_keys(rows.where("named"))))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, bytes] = {}
+        large = zstandard.ZstdDecompressor()
         for _, new, b in _by_part(batches):
             if new:
                 known = {}
@@ -244,7 +281,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             out = []
             texts = b[~known_rows]
             for id_, named, text in zip(texts["id"], texts["named"], texts["text"]):
-                raw = (text if isinstance(text, str) else "").encode("utf-8", "replace")
+                raw = large.decompress(text)
                 gone = np.zeros(len(raw) + 1, np.int32)
                 if known and named:
                     _, first, last = key_runs(raw)
@@ -264,7 +301,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame(out, columns=columns)
 
     columns = ["id", "named", "n_bytes", "n_removed", "n_spans", "kept"]
-    return (owners.unionByName(rows, allowMissingColumns=True).fillna(0, ["id", "segment"])
+    return (owners.unionByName(packed, allowMissingColumns=True).fillna(0, ["id", "segment"])
             .repartition("part").sortWithinPartitions("part", F.col("owners").isNull())
             .mapInPandas(cut, "id long, named boolean, n_bytes long, n_removed long, n_spans long, "
                          "kept binary")
