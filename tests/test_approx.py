@@ -49,17 +49,6 @@ def test_condition_shares_close_to_exact(spark, sf01):
             assert abs(got[label] - share) <= 0.005
 
 
-def test_small_sample_fraction_still_close(spark, sf01, monkeypatch):
-    monkeypatch.setattr(oj, "SHARE_SAMPLE_ROWS", 20_000)
-    got = {r["condition"]: r["share"] for r in oj.approx_condition_shares(spark, sf01).collect()}
-    exact = dict(duck_connection(sf01).execute(f"""
-        SELECT {q.raw_condition()}, count(*) / (SELECT count(*) FROM observations)
-        FROM observations GROUP BY 1""").fetchall())
-    for label, share in exact.items():
-        if share >= 0.01:
-            assert abs(got[label] - share) <= 0.02
-
-
 def test_approx_nearest_within_tolerance(spark, odd):
     got = spark.createDataFrame(mj.approx_nearest_station(spark, odd).collect(),
                                 "town_id bigint, station_id bigint, distance int")

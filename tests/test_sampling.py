@@ -2,8 +2,7 @@
 
 import pytest
 
-from weatherloom.operators import sampling
-from weatherloom.operators.sampling import sample_exact
+from weatherloom.operators.sampling import sample_exact, with_draw
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +28,7 @@ def test_smaller_sample_is_prefix_and_partition_independent(keyed):
     assert small <= large
 
 
-def test_threshold_path_equals_top_n(keyed, monkeypatch):
-    want = {r[0] for r in sample_exact(keyed, 1234, "town_id").select("town_id").collect()}
-    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 10)
-    got = {r[0] for r in sample_exact(keyed, 1234, "town_id").select("town_id").collect()}
-    assert got == want
+def test_sample_holds_the_smallest_draws(keyed):
+    drawn = with_draw(keyed, "town_id", 42).orderBy("_bits", "town_id").limit(1234)
+    want = {r[0] for r in drawn.select("town_id").collect()}
+    assert {r[0] for r in sample_exact(keyed, 1234, "town_id").select("town_id").collect()} == want

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from weatherloom.plans.records import write_records
@@ -41,14 +43,21 @@ def test_record_file_is_one_unquoted_part_and_replaces_output(spark, scratch):
         "ABC|-30.5,145.25|2016-07-14T00:00:00.000+10:00|Partial Cloudy|12.5|1018|61"]
 
 
-def test_delimited_round_trip_binds_columns_by_name(spark, scratch):
+def test_delimited_fields_stay_as_they_are(spark, scratch):
     path = os.path.join(scratch, "codes")
-    df = spark.createDataFrame([("Alpha Hill", "ABC"), ("Beta, Creek", "WXYZ")],
-                               "location_name string, iata_icao_code string")
-    # Columns written in the other order: the reader must bind them by header name.
-    write_delimited(df.select("iata_icao_code", "location_name"), path, sep="|", header=True)
+    df = spark.createDataFrame([(" Alpha, Hill ", "ABC", 1), ("", None, 2)], "a string, b string, c int")
+    write_delimited(df.coalesce(1), path)
+    assert sorted(r[0] for r in spark.read.text(path).collect()) == [" Alpha, Hill |ABC|1", "||2"]
+    with pytest.raises(Exception, match="holds a separator"):
+        write_delimited(spark.createDataFrame([("x|y",)], "a string"), path + "-bad")
+
+
+def test_delimited_text_binds_columns_by_name(spark, scratch):
+    path = os.path.join(scratch, "named")
+    spark.createDataFrame([("iata_icao_code|location_name\nABC|Beta, Creek",)], "line string") \
+        .write.text(path)
     back = read_delimited(spark, path, "airport_codes", sep="|")
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    assert [tuple(r) for r in back.collect()] == [("Beta, Creek", "ABC")]
 
 
 def test_delivery_date_ignores_session_zone(spark):

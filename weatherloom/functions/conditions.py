@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def mean_temperature(min_text, max_text, default: int = DEFAULT_MEAN_TEMPERATURE
     missing the result is ``default``.
     """
     lo, hi = parse_decimal(min_text), parse_decimal(max_text)
-    mean = F.round((lo + hi) * F.lit(0.5), 1).cast("double")
+    mean = F.round((lo + hi) * F.lit(Decimal("0.5")), 1).cast("double")
     return F.when(lo.isNull() | hi.isNull(), F.lit(float(default))).otherwise(mean)
 
 

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from weatherloom.functions.parsing import strip_space
 
 
-def station_codes(stations: DataFrame, codes: DataFrame, broadcast_codes: bool = True) -> DataFrame:
+def station_codes(stations: DataFrame, codes: DataFrame) -> DataFrame:
     """Stations joined to their code rows by exact name; two code rows give two rows."""
     c = codes.select(F.col("location_name").alias("station_name"),
                      F.col("iata_icao_code").alias("code"))
-    if broadcast_codes:
-        c = F.broadcast(c)
     return stations.select("station_id", "station_name").join(c, "station_name").select(
         "station_id", "station_name", "code")
 

@@ -115,19 +115,17 @@ def missing_shares(obs: DataFrame) -> DataFrame:
                        (F.col("missing_rows") / F.col("total_rows")).alias("missing_share"))
 
 
-def station_days(obs: DataFrame, stations: DataFrame, broadcast_stations: bool) -> DataFrame:
+def station_days(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct (station_id, day) with an observation whose Location is the station's exact name."""
     days = (obs.select(F.col("Location").alias("_loc"), parse_day("Date").alias("day"))
             .where(F.col("day").isNotNull()).distinct())
     st = stations.select("station_id", F.col("station_name").alias("_loc"))
-    if broadcast_stations:
-        st = F.broadcast(st)
     return days.join(st, "_loc").select("station_id", "day")
 
 
-def day_gaps(obs: DataFrame, stations: DataFrame, broadcast_stations: bool = True) -> DataFrame:
+def day_gaps(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: reporting period, reported and missing days, longest run of missing days."""
-    sd = station_days(obs, stations, broadcast_stations)
+    sd = station_days(obs, stations)
     w = Window.partitionBy("station_id").orderBy("day")
     gaps = sd.withColumn("_gap", F.date_diff("day", F.lag("day").over(w)) - 1)
     return (gaps.groupBy("station_id")
@@ -269,3 +267,24 @@ def range_outliers(obs: DataFrame, ranges=READING_RANGES) -> DataFrame:
     flagged = F.filter(F.array(*found), lambda x: x.isNotNull())
     return (parsed.select("location", "date_text", F.explode(flagged).alias("_o"))
             .select("location", "date_text", "_o.column_name", "_o.value"))
+
+
+def climate_normals(loaded: DataFrame, ranges=READING_RANGES) -> DataFrame:
+    """Long-term means per station and calendar month, over distinct loaded rows.
+
+    ``loaded`` has station_id, station_name, day, avg_temp and the parsed readings.  Readings
+    outside their plausible range count as missing; a mean over nothing is null.
+    """
+    names = [name for _, name, _, _ in ranges]
+    sane = loaded.withColumns({name: F.when(F.col(name).between(low, high), F.col(name))
+                               for _, name, low, high in ranges})
+    sane = sane.withColumn("avg_temp", F.when(
+        F.col("min_temp").isNotNull() & F.col("max_temp").isNotNull(), F.col("avg_temp")))
+    names.insert(2, "avg_temp")
+    daily = sane.groupBy("station_id", "station_name", "day").agg(
+        *[F.sum(n).alias(f"s_{n}") for n in names], *[F.count(n).alias(f"n_{n}") for n in names])
+    return (daily.groupBy("station_id", "station_name", F.month("day").alias("month"))
+            .agg(F.count_distinct(F.year("day")).cast("int").alias("years"),
+                 F.count(F.lit(1)).cast("int").alias("days"),
+                 *[F.try_divide(F.sum(f"s_{n}"), F.sum(f"n_{n}")).alias(f"mean_{n}")
+                   for n in names]))

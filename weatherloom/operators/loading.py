@@ -12,13 +12,10 @@ LOADED_COLUMNS = ("station_id", "location", "day", "year") + tuple(
     n for n, _ in PARSED_READINGS) + ("rain_today",)
 
 
-def classify_observations(obs: DataFrame, stations: DataFrame,
-                          broadcast_stations: bool = True) -> DataFrame:
+def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Parsed observations with ``station_id`` (exact name match) and ``reason`` for rejection:
     'bad_date' (no valid day), 'unknown_station', or null when the row loads."""
     st = stations.select(F.col("station_name").alias("_name"), "station_id")
-    if broadcast_stations:
-        st = F.broadcast(st)
     parsed = with_parsed(obs)
     joined = parsed.join(st, F.col("Location") == F.col("_name"), "left").drop("_name")
     reason = (F.when(F.col("day").isNull(), F.lit("bad_date"))

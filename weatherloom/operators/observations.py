@@ -115,15 +115,12 @@ def distinct_rows(obs: DataFrame, count_column: str | None = None) -> DataFrame:
     return obs.groupBy(*obs.columns).agg(F.count(F.lit(1)).alias(count_column))
 
 
-def attach_codes(df: DataFrame, codes: DataFrame, station_name: str = "station_name",
-                 broadcast: bool = True) -> DataFrame:
+def attach_codes(df: DataFrame, codes: DataFrame, station_name: str = "station_name") -> DataFrame:
     """Inner join with the airport codes on the exact station name (case and spaces count).
 
     A station without a code drops its rows and a station with two code rows doubles them, as
-    the record job does.  ``broadcast`` is decided by the caller from the code table's size.
+    the record job does.
     """
     c = codes.select(F.col("location_name").alias("_code_name"),
                      F.col("iata_icao_code").alias("code"))
-    if broadcast:
-        c = F.broadcast(c)
     return df.join(c, F.col(station_name) == F.col("_code_name"), "inner").drop("_code_name")

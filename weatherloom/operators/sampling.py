@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.draws import hash_bits
 
-# Up to this many rows, the sample is a distributed top-n (each task keeps its n best rows).
-# Beyond it, the n-th draw is located from a fixed-size histogram and the sample is a filter.
-TOP_N_LIMIT = 100_000
+# The n-th draw is located from a histogram of this many leading bits.
 _HISTOGRAM_BITS = 16
 
 
@@ -25,6 +23,14 @@ def with_draw(df: DataFrame, key: str, seed: int, tag: str = "sample",
     return df.withColumn("_bits", bits).withColumn(column, F.col("_bits") / F.lit(4294967296.0))
 
 
+def check_size(n: int | None, max_rows: int | None) -> None:
+    """Refuse a negative sample size or one beyond the caller's cap."""
+    if n is not None and n < 0:
+        raise ValueError("sample size must not be negative")
+    if n is not None and max_rows is not None and n > max_rows:
+        raise ValueError(f"sample size {n} exceeds the allowed maximum {max_rows}")
+
+
 def sample_exact(df: DataFrame, n: int, key: str, seed: int = 42, max_rows: int | None = None,
                  column: str = "u_sample") -> DataFrame:
     """Exactly ``min(n, rows)`` rows, those with the smallest (draw, key).
@@ -32,20 +38,15 @@ def sample_exact(df: DataFrame, n: int, key: str, seed: int = 42, max_rows: int
     ``max_rows`` is a caller's cap: asking for more raises ``ValueError`` before any work.
     ``n = 0`` gives no rows.
     """
-    if n < 0:
-        raise ValueError("sample size must not be negative")
-    if max_rows is not None and n > max_rows:
-        raise ValueError(f"sample size {n} exceeds the allowed maximum {max_rows}")
+    check_size(n, max_rows)
     drawn = with_draw(df, key, seed, column=column)
     if n == 0:
         return drawn.limit(0).drop("_bits")
-    if n <= TOP_N_LIMIT:
-        return drawn.orderBy("_bits", key).limit(n).drop("_bits")
     return _sample_by_threshold(drawn, n, key).drop("_bits")
 
 
 def _sample_by_threshold(drawn: DataFrame, n: int, key: str) -> DataFrame:
-    """Large samples: find the histogram bucket holding the n-th draw, keep everything below it
+    """Find the histogram bucket holding the n-th draw, keep everything below it
     and the needed rows of that one bucket.  The histogram has 2^16 rows at most."""
     shift = 32 - _HISTOGRAM_BITS
     bucket = F.shiftright(F.col("_bits"), shift)

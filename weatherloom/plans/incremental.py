@@ -25,10 +25,8 @@ from weatherloom.operators.matching import RECORD_SEED, match_towns, with_coordi
 from weatherloom.operators.observations import attach_codes, observations_between, with_record_fields
 from weatherloom.operators.spatial import plan_search
 from weatherloom.plans.records import (
-    MAX_BROADCAST_CODES,
     RECORD_SCHEMA,
     _record_days,
-    fits,
     generate_weather,
 )
 
@@ -69,6 +67,11 @@ def records_in_slices(spark: SparkSession, towns: DataFrame, stations: DataFrame
     """
     progress = Progress(spark, f"{output}/_progress")
     done = progress.done()
+    settings = f"slices={slices},seed={seed}"
+    if done and settings not in done:
+        raise ValueError(f"{output} was begun with other settings than {settings}")
+    if not done:
+        progress.commit(settings)
     matched_path, obs_path = f"{output}/_stage/matched", f"{output}/_stage/observations"
     if "matched" not in done:
         valid = with_coordinates(towns).select("town_id", "latitude", "longitude")
@@ -85,7 +88,6 @@ def records_in_slices(spark: SparkSession, towns: DataFrame, stations: DataFrame
         obs.write.mode("overwrite").parquet(obs_path)
         progress.commit("observations")
     staged_obs = spark.read.parquet(obs_path)
-    broadcast_codes = fits(codes, MAX_BROADCAST_CODES)
     newly = 0
     for s in range(slices):
         step = f"slice={s}"
@@ -96,7 +98,7 @@ def records_in_slices(spark: SparkSession, towns: DataFrame, stations: DataFrame
         part = spark.read.parquet(matched_path).where(F.col("slice") == s)
         joined = part.join(staged_obs, (F.col("station_name") == F.col("_loc"))
                            & (F.col("day") == F.col("_day"))).drop("_loc", "_day")
-        records = attach_codes(joined, codes, broadcast=broadcast_codes).select(
+        records = attach_codes(joined, codes).select(
             "town_id", "code", round_half_away("latitude", 2).alias("latitude"),
             round_half_away("longitude", 2).alias("longitude"), "day", "condition", "avg_temp",
             "temp_imputed", "pressure", "humidity", "station_name", "distance")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.draws import hash_bits, random_day
 from weatherloom.operators.graph import connected_components
-from weatherloom.operators.loading import classify_towns, valid_towns
+from weatherloom.operators.loading import classify_towns, town_quarantine, valid_towns
+from weatherloom.operators.changes import changed_stations
 from weatherloom.operators.matching import (
     RECORD_SEED,
     place_key,
@@ -30,7 +31,9 @@ from weatherloom.operators.spatial import (
     stations_within,
 )
 from weatherloom.plans.records import RECORD_SAMPLE_SIZE, fits
-from weatherloom.sources.tables import read_stations, read_towns
+from weatherloom.sources.sinks import write_table, written_table
+from weatherloom.sources.tables import read_stations, read_table, read_towns
+from weatherloom.sources.workspace import run_folder
 
 FAR_MILES = 100
 NEAR_MILES = 25
@@ -208,8 +211,18 @@ def town_coordinate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_towns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Towns with usable coordinates and their place key (rejected towns: ``town_quarantine``)."""
-    return valid_towns(classify_towns(read_towns(spark, tables_dir)))
+    """Towns with usable coordinates and their place key; the others go to a table beside them."""
+    folder = run_folder(spark, "towns")
+    rows = classify_towns(read_towns(spark, tables_dir))
+    write_table(town_quarantine(rows), f"{folder}/quarantine", mode="errorifexists")
+    return written_table(valid_towns(rows), f"{folder}/towns")
+
+
+def nearest_station_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Towns whose nearest station changes with the next version of the station table, and why."""
+    towns, stations = _inputs(spark, tables_dir)
+    revised = read_table(spark, tables_dir, "revised_weather_stations")
+    return changed_stations(towns.select("town_id", "latitude", "longitude"), stations, revised)
 
 
 def town_clusters_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weatherloom.functions.conditions import mean_temperature
 from weatherloom.functions.formatting import RECORD_TIME_ZONE, local_midnight_stamp
 from weatherloom.functions.parsing import parse_day
 from weatherloom.operators import history
@@ -12,14 +13,14 @@ from weatherloom.operators.codes import code_conflicts, station_codes as codes_o
 from weatherloom.operators.codes import stations_without_code as uncoded_stations
 from weatherloom.operators.loading import classify_observations, loaded_rows, quarantined_rows
 from weatherloom.operators.observations import (
+    PARSED_PREFIX,
     condition_of_parsed,
     parse_measures,
     with_parsed,
     with_record_fields,
 )
-from weatherloom.operators.spatial import DEFAULT_MAX_BROADCAST_STATIONS
 from weatherloom.operators.updates import merge_updates
-from weatherloom.plans.records import MAX_BROADCAST_CODES, fits
+from weatherloom.sources.sinks import written_table
 from weatherloom.sources.tables import (
     OBSERVATION_COLUMNS,
     read_codes,
@@ -27,9 +28,7 @@ from weatherloom.sources.tables import (
     read_stations,
     read_updates,
 )
-
-# Above this many rows, condition shares are estimated from a Bernoulli sample of about this size.
-SHARE_SAMPLE_ROWS = 2_000_000
+from weatherloom.sources.workspace import run_folder
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +77,7 @@ def record_timestamps(spark: SparkSession, tables_dir: str,
 
 def station_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations with their airport codes by exact name."""
-    codes = read_codes(spark, tables_dir)
-    return codes_of_stations(read_stations(spark, tables_dir), codes,
-                             broadcast_codes=fits(codes, MAX_BROADCAST_CODES))
+    return codes_of_stations(read_stations(spark, tables_dir), read_codes(spark, tables_dir))
 
 
 def airport_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,24 +97,35 @@ def distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stations = read_stations(spark, tables_dir)
-    return classify_observations(_obs(spark, tables_dir), stations,
-                                 broadcast_stations=fits(stations, DEFAULT_MAX_BROADCAST_STATIONS))
+    return classify_observations(_obs(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def load_history(spark: SparkSession, tables_dir: str,
+                 folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the typed history, partitioned by year, and beside it the rows the load rejects.
+
+    Returns both tables as written under ``folder``, by default a new run folder.
+    """
+    folder = folder or run_folder(spark, "history")
+    rows = _classified(spark, tables_dir)
+    return (written_table(loaded_rows(rows), f"{folder}/observations", "year"),
+            written_table(quarantined_rows(rows), f"{folder}/quarantine"))
 
 
 def load_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed station-day rows of the observations that have a valid day and a known station."""
-    return loaded_rows(_classified(spark, tables_dir))
+    return load_history(spark, tables_dir)[0]
 
 
 def observation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations the load rejects, with the reason."""
-    return quarantined_rows(_classified(spark, tables_dir))
+    return load_history(spark, tables_dir)[1]
 
 
 def merge_observation_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history after applying the late deliveries and corrections."""
-    return merge_updates(_obs(spark, tables_dir), read_updates(spark, tables_dir))
+    """The history after the late deliveries and corrections, written as a table of its own."""
+    merged = merge_updates(_obs(spark, tables_dir), read_updates(spark, tables_dir))
+    return written_table(merged, f"{run_folder(spark, 'merged-history')}/observations")
 
 
 def condition_counts_by_station_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,9 +145,7 @@ def station_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stations = read_stations(spark, tables_dir)
-    return history.day_gaps(_obs(spark, tables_dir), stations,
-                            broadcast_stations=fits(stations, DEFAULT_MAX_BROADCAST_STATIONS))
+    return history.day_gaps(_obs(spark, tables_dir), read_stations(spark, tables_dir))
 
 
 def observation_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,19 +195,23 @@ def approx_reporting_stations_per_day(spark: SparkSession, tables_dir: str,
             .agg(F.approx_count_distinct("Location", rsd).alias("stations")))
 
 
-def approx_condition_shares(spark: SparkSession, tables_dir: str,
-                            sample_rows: int = SHARE_SAMPLE_ROWS, seed: int = 42) -> DataFrame:
-    """Share of each condition label, from a Bernoulli sample of about ``sample_rows`` rows.
+def approx_condition_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each condition label over all rows.
 
-    With two million sampled rows the standard error of a share is below 0.0004; smaller tables
-    are counted in full.
+    One partial aggregate counts every row; reading a sample would scan the same files.
     """
-    obs = _obs(spark, tables_dir)
-    total = obs.count()
-    fraction = min(1.0, sample_rows / max(total, 1))
-    sample = obs if fraction >= 1.0 else obs.sample(fraction=fraction, seed=seed)
-    labelled = parse_measures(sample).select(condition_of_parsed().alias("condition"))
+    labelled = parse_measures(_obs(spark, tables_dir)).select(
+        condition_of_parsed().alias("condition"))
     counts = labelled.groupBy("condition").agg(F.count(F.lit(1)).alias("_n"))
-    total_sampled = counts.agg(F.sum("_n").alias("_total"))
-    return counts.crossJoin(F.broadcast(total_sampled)).select(
-        "condition", (F.col("_n") / F.col("_total")).alias("share"))
+    total = F.sum("_n").over(Window.partitionBy())  # one row per label
+    return counts.select("condition", (F.col("_n") / total).alias("share"))
+
+
+def station_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar month, means of the readings over all years."""
+    rows = classify_observations(_obs(spark, tables_dir).distinct(),
+                                 read_stations(spark, tables_dir)).where("reason is null")
+    readings = [F.col(PARSED_PREFIX + name).alias(name) for _, name, _, _ in history.READING_RANGES]
+    return history.climate_normals(rows.select(
+        "station_id", F.col("Location").alias("station_name"), "day", *readings,
+        mean_temperature("MinTemp", "MaxTemp").alias("avg_temp")))

@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherloom.functions.conditions import CONDITION_LABELS
+from weatherloom.functions.draws import RECORD_DAY_SPREAD
 from weatherloom.operators.matching import (
     RECORD_SEED,
     match_towns,
@@ -17,13 +19,12 @@ from weatherloom.operators.observations import observations_between
 from weatherloom.functions.parsing import parse_number
 from weatherloom.plans.incremental import DEFAULT_SLICES, records_in_slices
 from weatherloom.sources.workspace import run_folder
+from weatherloom.operators.sampling import check_size
 from weatherloom.operators.spatial import nearest_stations, plan_search, stations_within
 from weatherloom.plans.records import (
-    MAX_BROADCAST_CODES,
     RECORD_SAMPLE_SIZE,
     _record_days,
     daily_weather,
-    fits,
     generate_weather,
     record_lines,
 )
@@ -37,6 +38,8 @@ from weatherloom.sources.tables import (
 
 EXAMPLE_DAY = _dt.date(2016, 7, 14)
 IDW_NEIGHBOURS = 3
+RECORD_YEAR_START = _dt.date(2016, 1, 1)
+RECORD_YEAR_DAYS = 365  # days that a draw can reach
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -47,6 +50,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def generate_weather_records(spark: SparkSession, tables_dir: str, n: int = RECORD_SAMPLE_SIZE,
                              seed: int = RECORD_SEED, max_rows: int | None = None) -> DataFrame:
     """Records for ``n`` reproducibly sampled towns (the delivered sample run)."""
+    check_size(n, max_rows)  # before any table is opened
     return generate_weather(*_inputs(spark, tables_dir), n=n, seed=seed, max_rows=max_rows)
 
 
@@ -110,12 +114,14 @@ def record_drop_report(spark: SparkSession, tables_dir: str, seed: int = RECORD_
                   .agg(F.count(F.lit(1)).alias("_obs")))
     code_counts = codes.groupBy(F.col("location_name").alias("station_name")).agg(
         F.count(F.lit(1)).alias("_codes"))
-    if fits(code_counts, MAX_BROADCAST_CODES):
-        code_counts = F.broadcast(code_counts)
-    staged = (towns.select("town_id", "latitude", "longitude")
-              .join(matched, "town_id", "left")
-              .join(obs_counts, ["station_name", "day"], "left")
-              .join(code_counts, "station_name", "left"))
+    placed = (towns.select("town_id", "latitude", "longitude").join(matched, "town_id", "left")
+              .checkpoint(eager=True))
+    # Towns without a station look nothing up: their null keys would all meet in one task.
+    found = (placed.where(F.col("station_name").isNotNull())
+             .join(obs_counts, ["station_name", "day"], "left")
+             .join(code_counts, "station_name", "left"))
+    staged = found.unionByName(placed.where(F.col("station_name").isNull()),
+                               allowMissingColumns=True)
     stage = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), "no_coordinates")
              .when(F.col("station_name").isNull(), "no_station")
              .when(F.col("_obs").isNull(), "no_observation")
@@ -199,3 +205,34 @@ def weather_records_restart(spark: SparkSession, tables_dir: str,
     """The all-towns job committed slice by slice into a new run folder; see ``incremental``."""
     output = run_folder(spark, "records-in-slices")
     return records_in_slices(spark, *_inputs(spark, tables_dir), output, slices=slices)
+
+
+def records_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generated records per state and month with their conditions, beside the expected towns.
+
+    Record days are drawn unevenly, so the expected number of a month adds up the chances of its
+    days.  Every state with a usable town has all twelve months.
+    """
+    towns = with_coordinates(read_towns(spark, tables_dir)).select("town_id", "state_code")
+    days = [RECORD_YEAR_START + _dt.timedelta(d) for d in range(RECORD_YEAR_DAYS)]
+    draws = [d % RECORD_YEAR_DAYS for d in range(RECORD_DAY_SPREAD)]
+    chance = [sum(days[d].month == m for d in draws) / RECORD_DAY_SPREAD for m in range(1, 13)]
+    labels = {name.lower().replace(" ", "_"): name for name in CONDITION_LABELS}
+
+    per_state = towns.groupBy("state_code").agg(F.count(F.lit(1)).alias("_towns"))
+    expected = per_state.select("state_code", F.posexplode(F.array(*map(F.lit, chance))).alias(
+        "_m", "_chance"), "_towns").select(
+        "state_code", (F.col("_m") + 1).alias("month"),
+        (F.col("_towns") * F.col("_chance")).alias("expected_towns"))
+    drawn = with_random_day(towns).groupBy("state_code", F.month("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("drawn_towns"))
+    made = generate_weather_all_towns(spark, tables_dir).select("town_id", "day", "condition")
+    records = made.join(towns, "town_id").groupBy("state_code", F.month("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(F.col("condition") == label).alias(name) for name, label in labels.items()])
+    counts = ["drawn_towns", "records", *labels]
+    rows = expected.unionByName(drawn, allowMissingColumns=True).unionByName(
+        records, allowMissingColumns=True)
+    return rows.groupBy("state_code", "month").agg(
+        F.max("expected_towns").alias("expected_towns"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])

@@ -28,8 +28,6 @@ from weatherloom.operators.spatial import plan_search
 from weatherloom.sources.sinks import write_lines
 
 RECORD_SAMPLE_SIZE = 400
-# Code tables up to this many rows are broadcast to the record join.
-MAX_BROADCAST_CODES = 1_000_000
 
 RECORD_SCHEMA = ("town_id bigint, code string, latitude double, longitude double, day date, "
                  "condition string, avg_temp double, temp_imputed boolean, pressure double, "
@@ -67,7 +65,7 @@ def records_from_matches(dated: DataFrame, observations: DataFrame, codes: DataF
     else:
         joined = (towns.join(obs, F.col("station_name") == F.col("_loc"), "inner")
                   .withColumnRenamed("_day", "day").drop("_loc"))
-    with_code = attach_codes(joined, codes, broadcast=fits(codes, MAX_BROADCAST_CODES))
+    with_code = attach_codes(joined, codes)
     return with_code.select(
         "town_id", "code",
         round_half_away("latitude", 2).alias("latitude"),

@@ -26,6 +26,8 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
               ("latitude", "double"), ("longitude", "double"), ("elevation", "int")),
     "weather_stations": (("station_id", "bigint"), ("station_name", "string"),
                          ("latitude", "double"), ("longitude", "double")),
+    "revised_weather_stations": (("station_id", "bigint"), ("station_name", "string"),
+                                 ("latitude", "double"), ("longitude", "double")),
     "airport_codes": (("location_name", "string"), ("iata_icao_code", "string")),
     "observations": tuple((c, "string") for c in OBSERVATION_COLUMNS),
     # delivered_at is a UTC wall-clock time; as TIMESTAMP_NTZ it never shifts with the
@@ -50,34 +52,9 @@ def table_path(tables_dir: str, table: str) -> str:
     return os.path.join(tables_dir, f"{table}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than there are cores.
-
-    A small table stored as one file with few row groups is read by one or two tasks, leaving
-    the rest of the cluster idle for every later CPU-bound step.  Large inputs are read as many
-    splits and are left untouched; the check only plans the scan, it runs no job.  Rows are
-    hashed on one well-spread column: unlike a round-robin split this needs no sort to stay
-    deterministic on retry, and the other columns can still be pruned.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) read the scan as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores, key)
-    return df
-
-
-# Tables whose rows drive the CPU work of the jobs, with the column their rows are spread by;
-# small lookup tables are read as they are.
-SPREAD_KEYS = {"towns": "town_id", "observations": "Date", "observation_updates": "update_id"}
-
-
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Read ``<tables_dir>/<table>.parquet`` with the table's declared columns and types."""
-    df = typed(spark.read.parquet(table_path(tables_dir, table)), table)
-    return spread(df, SPREAD_KEYS[table]) if table in SPREAD_KEYS else df
+    return typed(spark.read.parquet(table_path(tables_dir, table)), table)
 
 
 def read_towns(spark: SparkSession, tables_dir: str) -> DataFrame:

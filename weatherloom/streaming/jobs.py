@@ -29,7 +29,6 @@ from weatherloom.operators.observations import (
     with_record_fields,
 )
 from weatherloom.operators.updates import keyed_history, merge_winners, newer_winners, winning_updates
-from weatherloom.plans.records import MAX_BROADCAST_CODES, fits
 from weatherloom.sources.tables import OBSERVATION_COLUMNS, READING_COLUMNS, ddl, typed
 from weatherloom.streaming.tables import VersionedTable, fold_batches, replace_keys
 
@@ -98,7 +97,7 @@ def weather_records_stream(spark: SparkSession, matched: DataFrame, codes: DataF
         "temp_imputed", "pressure", "humidity")
     joined = fields.join(matched, (F.col("_loc") == F.col("station_name"))
                          & (F.col("_day") == F.col("day"))).drop("_loc", "_day")
-    records = attach_codes(joined, codes, broadcast=fits(codes, MAX_BROADCAST_CODES)).select(
+    records = attach_codes(joined, codes).select(
         "town_id", "code", round_half_away("latitude", 2).alias("latitude"),
         round_half_away("longitude", 2).alias("longitude"), "day", "condition", "avg_temp",
         "temp_imputed", "pressure", "humidity", "station_name", "distance")
@@ -112,12 +111,11 @@ def incremental_load_streams(spark: SparkSession, stations: DataFrame, source: s
     """Load observation files as they land: typed rows partitioned by year, rejects to the
     quarantine.  Each sink has its own query and checkpoint, and the file source records which
     files each has taken, so no file is loaded twice even when a run stops half way."""
-    broadcast = fits(stations, 1_000_000)
     queries = []
     for path, pick, part, sub in ((loaded_path, loaded_rows, "year", "loaded"),
                                   (quarantine_path, quarantined_rows, None, "quarantine")):
         obs = read_stream(spark, source, "observations", max_files_per_trigger)
-        out = pick(classify_observations(obs, stations, broadcast_stations=broadcast))
+        out = pick(classify_observations(obs, stations))
         w = out.writeStream.format("parquet").option("path", path)
         if part:
             w = w.partitionBy(part)
