@@ -139,8 +139,12 @@ def _windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the windows that hold known words only, at least two of them literal."""
     if len(ids) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    parts = np.lib.stride_tricks.sliding_window_view(ids, WINDOW)
-    at = np.flatnonzero((parts > 0).all(axis=1) & ((parts > NAME).sum(axis=1) >= 2))
+    known, n = ids > 0, len(ids) - WINDOW + 1
+    whole = known[:n].copy()
+    for k in range(1, WINDOW):
+        whole &= known[k:k + n]
+    at = np.flatnonzero(whole)  # few windows of a text get this far
+    at = at[sum((ids[at + k] > NAME).astype(np.int64) for k in range(WINDOW)) >= 2]
     h = np.zeros(len(at), np.uint64)
     for k in range(WINDOW):
         h = (h ^ ids[at + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
