@@ -8,10 +8,12 @@ smaller id.  Strings are compared as they are in the input, never across documen
    equal keys wherever they occur.  Only keys that occur in several documents matter further on.
 2. Segments.  The runs with such keys are cut out, and equal ones are merged.
 3. Common prefixes.  All segments of a key meet in one place.  Where they differ, so that documents
-   share parts of a segment only, their suffixes are sorted and turned
-   into a Burrows-Wheeler transform.  Breadth-first backward extension then splits the suffixes into
-   intervals of equal prefixes, of one byte, two bytes and so on, and stops at LENGTH: what is still
-   together then is a repeated string, and the smallest document id in an interval owns it.
+   share parts of a segment only, their suffixes are sorted, by no more bytes than LENGTH needs,
+   with the steps of a Burrows-Wheeler transform from each suffix to the one that is a byte longer.
+   Breadth-first backward extension then splits the suffixes into intervals of equal prefixes, of one
+   byte, two bytes and so on: a split of one interval is carried on to those a byte longer.  It stops
+   at LENGTH: what is still together then is a repeated string, and the smallest document id in an
+   interval owns it.
 4. The owners go back to the documents, which drop what others own.
 
 Documents are handled in parts of the input (a file or a split of it).  What a part needs to know is
@@ -58,34 +60,41 @@ def key_runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def string_owners(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     """For each string of LENGTH bytes of each segment, the smallest id of a segment that holds it."""
-    sizes = np.array([len(s) + 1 for s in segments])
-    ends = np.cumsum(sizes) - 1
-    n, count = int(sizes.sum()), len(segments)
-    symbol = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.int64) + count
-    symbol[ends] = np.arange(count)  # every end is a symbol of its own
-    rank, step = symbol, 1
-    while True:  # sort suffixes by 2, 4, 8 ... symbols
-        order = np.argsort(rank * (n + 257) + np.roll(rank, -step))
-        both = rank[order], np.roll(rank, -step)[order]
-        new = np.zeros(n, np.int64)
-        new[1:] = np.cumsum((both[0][1:] != both[0][:-1]) | (both[1][1:] != both[1][:-1]))
+    sizes = np.array([len(s) for s in segments])
+    ends = np.cumsum(sizes)
+    raw = b"".join(segments)
+    n = len(raw)
+    rank, step = np.ndarray((n,), ">u8", raw + raw[:8], strides=(1,)).astype(np.uint64), 8
+    while True:  # sort suffixes by 8, 16 ... bytes, as far as LENGTH needs
+        order = np.argsort(rank)
+        value = rank[order]
+        new = np.cumsum(np.r_[False, value[1:] != value[:-1]])
+        if step >= LENGTH or new[-1] == n - 1:
+            break
         rank = np.empty(n, np.int64)
         rank[order] = new
-        if new[-1] == n - 1:
-            break
+        rank = rank * n + np.roll(rank, -step)
         step *= 2
-    transform = symbol[order - 1]
-    back = np.argsort(transform, kind="stable")  # places of the suffixes that are one symbol longer
-    first = np.r_[True, np.diff(transform[back]) != 0]
-    interval = np.zeros(n, np.int32)
-    for _ in range(LENGTH):
-        longer = interval[back]
-        interval = np.cumsum(first | np.r_[True, longer[1:] != longer[:-1]], dtype=np.int32)
-    starts = np.flatnonzero(np.r_[True, interval[1:] != interval[:-1]])
-    holder = np.repeat(ids, sizes)[order]
+    place = np.empty(n, np.int64)
+    place[order] = np.arange(n)
+    longer, shorter = place[order - 1], place[(order + 1) % n]  # suffixes with one byte more or less
+    first = np.frombuffer(raw, np.uint8)[order]
+    border = np.r_[True, first[1:] != first[:-1]]  # where an interval of equal prefixes begins
+    follows = np.r_[False, shorter[1:] == shorter[:-1] + 1]  # splits just when the shorter ones do
+    fresh, pending = np.flatnonzero(border), np.flatnonzero(~border & ~follows)
+    for _ in range(LENGTH - 1):
+        interval = np.cumsum(border, dtype=np.int32)
+        split = interval[shorter[pending]] != interval[shorter[pending - 1]]
+        fresh = longer[fresh]
+        fresh = np.r_[fresh[follows[fresh] & ~border[fresh]], pending[split]]
+        border[fresh] = True
+        pending = pending[~split]
+    holder = np.repeat(ids, sizes)
+    for k in range(1, LENGTH):  # strings that would run into the next segment
+        holder[ends - k] = np.iinfo(ids.dtype).max
     owner = np.empty(n, ids.dtype)
-    owner[order] = np.minimum.reduceat(holder, starts)[interval - 1]
-    return [owner[e + 1 - size:e + 1 - LENGTH] for e, size in zip(ends, sizes)]
+    owner[order] = np.minimum.reduceat(holder[order], np.flatnonzero(border))[np.cumsum(border) - 1]
+    return [owner[e - size:e + 1 - LENGTH] for e, size in zip(ends, sizes)]
 
 
 def _pack(keys: np.ndarray) -> bytes:
