@@ -23,6 +23,7 @@ sorted in front of its documents, so nothing that grows with the corpus is broad
 from __future__ import annotations
 
 import pickle
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 INNER = 16  # bytes of the hashed strings that give a key
+RUN = "<qq"  # a number of neighbouring strings and their owner
 BATCH = 2_000_000  # bytes of segments sorted at once, unless one key has more
 
 
@@ -97,6 +99,19 @@ def string_owners(segments: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     return [owner[e - size:e + 1 - LENGTH] for e, size in zip(ends, sizes)]
 
 
+def _owner_runs(owners: list[np.ndarray]) -> list[tuple[bytes, int]]:
+    """Packed (number of strings, owner) runs of each segment, and its smallest owner."""
+    every = np.concatenate(owners)
+    starts = np.cumsum([0] + [len(o) for o in owners[:-1]])
+    border = np.r_[True, every[1:] != every[:-1]]
+    border[starts] = True
+    at = np.flatnonzero(border)
+    runs = np.column_stack((np.diff(np.r_[at, len(every)]), every[at])).astype("<i8").tobytes()
+    cuts = [*(16 * np.searchsorted(at, starts)).tolist(), len(runs)]
+    return list(zip(map(runs.__getitem__, map(slice, cuts, cuts[1:])),
+                    np.minimum.reduceat(every, starts).tolist()))
+
+
 def _pack(keys: np.ndarray) -> bytes:
     return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
@@ -228,7 +243,7 @@ def _owners(segments: DataFrame) -> DataFrame:
         np.minimum.at(lowest, rows["place"], rows["low"])
         one = rows.drop_duplicates("place").sort_values("key", kind="stable")
         alone = ~one["key"].duplicated(keep=False).to_numpy()  # no other segment has its strings
-        owners: dict[int, np.ndarray] = {}
+        owners: dict[int, tuple[bytes, int]] = {}
         mixed = one[~alone]
         size = mixed["segment"].str.len().cumsum().to_numpy()
         fresh = np.flatnonzero(~mixed["key"].duplicated().to_numpy())  # where keys begin
@@ -238,23 +253,17 @@ def _owners(segments: DataFrame) -> DataFrame:
             later = fresh[(size[fresh - 1] - done > BATCH) & (fresh > start)]
             end = later[0] if len(later) else len(mixed)
             places = mixed["place"].to_numpy()[start:end]
-            owners.update(zip(places.tolist(), string_owners(
-                list(names[places]), lowest[places])))
+            owners.update(zip(places.tolist(), _owner_runs(string_owners(
+                list(names[places]), lowest[places]))))
             start = end
         out = []
-        for place, part, high in zip(rows["place"], rows["part"], rows["high"]):
-            owner = owners.get(place)
-            if owner is None:
-                if lowest[place] < high:
-                    pair = len(names[place]) - LENGTH + 1, int(lowest[place])
-                    out.append((part, place, np.array(pair, "<i8").tobytes()))
-            elif owner.min() < high:
-                cut = np.r_[0, np.flatnonzero(np.diff(owner)) + 1]
-                runs = np.stack([np.diff(np.r_[cut, len(owner)]), owner[cut]]).astype("<i8")
-                out.append((part, place, runs.tobytes()))
-        found = pd.DataFrame(out, columns=["part", "segment", "owners"])
-        return found.assign(segment=[xxhash.xxh3_64_intdigest(names[p]) - (1 << 63)
-                                     for p in found["segment"]])
+        for place, part, high, low in zip(*(rows[c].tolist() for c in ("place", "part", "high")),
+                                          lowest[rows["place"]].tolist()):
+            runs, low = owners.get(place) or (
+                struct.pack(RUN, len(names[place]) - LENGTH + 1, low), low)
+            if low < high:
+                out.append((part, xxhash.xxh3_64_intdigest(names[place]) - (1 << 63), runs))
+        return pd.DataFrame(out, columns=["part", "segment", "owners"])
 
     return (segments.groupBy("bucket")
             .applyInPandas(settle, "part long, segment long, owners binary"))
@@ -297,9 +306,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     for i, j in zip(first.tolist(), last.tolist()):
                         found = known.get(xxhash.xxh3_64_intdigest(raw[i:j + LENGTH]) - (1 << 63))
                         if found is not None:
-                            n, owner = np.frombuffer(found, "<i8").reshape(2, -1)
-                            for size, lost in zip(n.tolist(), (owner < id_).tolist()):
-                                if lost:
+                            for size, owner in struct.iter_unpack(RUN, found):
+                                if owner < id_:
                                     gone[i] += 1
                                     gone[i + size + LENGTH - 1] -= 1
                                 i += size
