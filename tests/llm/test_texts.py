@@ -1,12 +1,14 @@
 """Operators on document texts against plain versions of the same rules, on small made-up rows."""
 
 import os
+import pickle
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -131,9 +133,11 @@ def test_tokens_equal_the_library(docs, texts):
         assert r["decoded"] == library.decode(want, skip_special_tokens=False)
 
 
-def test_passages_match_plain_code(docs, texts):
+@pytest.mark.parametrize("split_above", [passages.SPLIT_ABOVE, 4, 0])
+def test_passages_match_plain_code(docs, texts, split_above):
     got = Counter((r["doc_id"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in
-                  passages.without_repeats(docs, part=F.col("doc_id") % 3).collect())
+                  passages.without_repeats(docs, part=F.col("doc_id") % 3,
+                                           split_above=split_above).collect())
     first = {}
     for i, text in texts:
         raw = (text or "").encode()
@@ -151,6 +155,20 @@ def test_passages_match_plain_code(docs, texts):
     assert got == want
 
 
+def test_edges_of_a_common_passage_do_not_meet_in_one_place(spark):
+    rng = random.Random(8)
+    common = sentence(rng, 30)
+    rows = [(0, i, True, f"{rng.random()} {common} {rng.random()}") for i in range(400)]
+    packed = passages._compressed(spark.createDataFrame(
+        rows, "part long, id long, named boolean, text string"))
+    keys = passages._shared_keys(spark.createDataFrame(
+        rows, "part long, id long, named boolean, text string"), 100)
+    forms = Counter()
+    for r in passages._segments(packed, keys).collect():
+        forms.update(pickle.loads(zstandard.ZstdDecompressor().decompress(r["rows"]))[0])
+    assert max(forms.values()) <= 100
+
+
 def test_ppm_probabilities_add_up_to_one():
     seen, n = np.unique(np.concatenate([byte_ppm.byte_strings(t) for t in (
         b"abracadabra", b"abrakadabra abra")]), return_counts=True)

@@ -6,7 +6,10 @@ smaller id.  Strings are compared as they are in the input, never across documen
 1. Keys.  Each string of LENGTH bytes has a key, the smallest hash of the shorter strings in it.
    Neighbouring strings mostly share their key, so a text is a list of runs, and equal strings have
    equal keys wherever they occur.  Only keys that occur in several documents matter further on.
-2. Segments.  The runs with such keys are cut out, and equal ones are merged.
+2. Segments.  The runs with such keys are cut out, and equal ones are merged.  Where a common
+   passage begins or ends, every document adds a segment of its own to the same key.  The segments of
+   a key with very many runs are therefore taken apart: each of their strings is a segment by itself,
+   with a key made from all its bytes, so no place has to hold them all.
 3. Common prefixes.  All segments of a key meet in one place.  Where they differ, so that documents
    share parts of a segment only, their suffixes are sorted, by no more bytes than LENGTH needs,
    with the steps of a Burrows-Wheeler transform from each suffix to the one that is a byte longer.
@@ -37,6 +40,7 @@ LENGTH = 50
 INNER = 16  # bytes of the hashed strings that give a key
 RUN = "<qq"  # a number of neighbouring strings and their owner
 BATCH = 2_000_000  # bytes of segments sorted at once, unless one key has more
+SPLIT_ABOVE = 10_000  # runs of a key in the corpus from which on its strings are settled one by one
 
 
 def key_runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,66 +147,102 @@ def _by_part(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bool, pd.Da
             now = part
 
 
-def _shared_keys(docs: DataFrame) -> DataFrame:
-    """For each part its keys that occur in several documents of the corpus, packed."""
+def _shared_keys(docs: DataFrame, split_above: int) -> DataFrame:
+    """For each part its keys that occur in several documents of the corpus, packed.
+
+    ``split`` lists those of them that have more than about ``split_above`` runs in the corpus.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def listed(part: int, found: list[np.ndarray]) -> pd.DataFrame:
+    def listed(part: int, found: list[np.ndarray], again: list[np.ndarray]) -> pd.DataFrame:
         keys, n = np.unique(np.concatenate(found), return_counts=True)
+        runs = n + np.bincount(np.searchsorted(keys, np.concatenate(again)), minlength=len(keys))
+        # One byte a key: the power of two that its runs reach, and whether two documents have it.
+        seen = np.ceil(np.log2(runs)).astype(np.uint8) * 2 + (n > 1).astype(np.uint8)
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        rows = [(b, part, _pack(keys[order[i:j]]), np.packbits(n[order[i:j]] > 1).tobytes())
+        rows = [(b, part, _pack(keys[order[i:j]]), seen[order[i:j]].tobytes())
                 for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-        return pd.DataFrame(rows, columns=["bucket", "part", "keys", "twice"])
+        return pd.DataFrame(rows, columns=["bucket", "part", "keys", "seen"])
 
     def keys_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, found = None, []
+        now, found, again = None, [], []
         for part, new, rows in _by_part(batches):
             if new and found:
-                yield listed(now, found)
-                found = []
+                yield listed(now, found, again)
+                found, again = [], []
             now = part
-            found += [np.unique(key_runs((t or "").encode("utf-8", "replace"))[0])
-                      for t in rows["text"]]
+            for t in rows["text"]:
+                keys = np.sort(key_runs((t or "").encode("utf-8", "replace"))[0])
+                fresh = np.ones(len(keys), bool)
+                fresh[1:] = keys[1:] != keys[:-1]
+                found.append(keys[fresh])
+                again.append(keys[~fresh])
         if found:
-            yield listed(now, found)
+            yield listed(now, found, again)
 
     def shared(group: pd.DataFrame) -> pd.DataFrame:
         lists = [_unpack(k) for k in group["keys"]]
-        twice = np.concatenate([np.unpackbits(np.frombuffer(t, np.uint8), count=len(k))
-                                for t, k in zip(group["twice"], lists)])
+        seen = np.frombuffer(b"".join(group["seen"]), np.uint8)
         keys, place, n = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-        several = (n > 1) | (np.bincount(place, twice, len(keys)) > 0)
-        return pd.DataFrame([(p, _pack(k[several[np.searchsorted(keys, k)]]))
-                             for p, k in zip(group["part"], lists)], columns=["part", "keys"])
+        several = (n > 1) | (np.bincount(place, seen & 1, len(keys)) > 0)
+        runs = np.bincount(place, np.ldexp(1.0, (seen >> 1).astype(np.int32)), len(keys))
+        split = several & (runs > split_above)
+        at = [np.searchsorted(keys, k) for k in lists]
+        return pd.DataFrame([(p, _pack(k[several[a]]), _pack(k[split[a]]))
+                             for p, k, a in zip(group["part"], lists, at)],
+                            columns=["part", "keys", "split"])
 
     return (docs.select("part", "text")
-            .mapInPandas(keys_of, "bucket int, part long, keys binary, twice binary")
-            .groupBy("bucket").applyInPandas(shared, "part long, keys binary"))
+            .mapInPandas(keys_of, "bucket int, part long, keys binary, seen binary")
+            .groupBy("bucket").applyInPandas(shared, "part long, keys binary, split binary"))
 
 
 def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Segments whose key is shared, in packed lists of (key, segment, smallest and largest id)."""
+    """Segments whose key is shared, in packed lists of (key, segment, smallest and largest id).
+
+    A key whose segments are taken apart is itself listed with an empty segment.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def packed(part: int, found: dict[tuple[int, bytes], list[int]]) -> pd.DataFrame:
+    def apart(found: dict[tuple[int, bytes], list[int]], split: set[int]
+              ) -> dict[tuple[int, bytes], list[int]]:
+        out: dict[tuple[int, bytes], list[int]] = {}
+        strings: dict[bytes, list[int]] = {}
+        for (key, segment), ends in found.items():
+            if key not in split:
+                out[key, segment] = ends
+                continue
+            out[key, b""] = [0, 0]
+            for k in range(len(segment) - LENGTH + 1):
+                string = segment[k:k + LENGTH]
+                known = strings.get(string)
+                strings[string] = ends if known is None else [min(known[0], ends[0]),
+                                                              max(known[1], ends[1])]
+        for string, ends in strings.items():
+            out[xxhash.xxh3_64_intdigest(string) >> 16, string] = ends
+        return out
+
+    def packed(part: int, found: dict[tuple[int, bytes], list[int]],
+               split: set[int]) -> pd.DataFrame:
         lists: dict[int, list[tuple]] = {}
-        for (key, segment), (low, high) in found.items():
+        for (key, segment), (low, high) in (apart(found, split) if split else found).items():
             lists.setdefault(key % buckets, []).append((key, segment, low, high))
         small = zstandard.ZstdCompressor(level=3)
         return pd.DataFrame([(b, part, small.compress(pickle.dumps(tuple(zip(*sorted(rows))))))
                              for b, rows in lists.items()], columns=["bucket", "part", "rows"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, lists, known, found = None, [], None, {}
+        now, lists, known, found, split = None, [], None, {}, set()
         large = zstandard.ZstdDecompressor()
         for part, new, rows in _by_part(batches):
             if new:
-                yield packed(now, found)
-                now, lists, known, found = part, [], None, {}
+                yield packed(now, found, split)
+                now, lists, known, found, split = part, [], None, {}, set()
             has_keys = rows["keys"].notna()
             lists += [_unpack(k) for k in rows["keys"][has_keys]]
+            split.update(*(_unpack(k).tolist() for k in rows["split"][has_keys]))
             texts = rows[~has_keys]
             if len(texts) and known is None:
                 known = np.sort(np.concatenate([*lists, [np.uint64(1 << 63)]]))
@@ -217,9 +257,9 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
                     else:
                         ends[:] = min(ends[0], id_), max(ends[1], id_)
             if len(found) > 200_000:
-                yield packed(part, found)
+                yield packed(part, found, split)
                 found = {}
-        yield packed(now, found)
+        yield packed(now, found, split)
 
     return (keys.unionByName(docs.where("named").drop("named"), allowMissingColumns=True)
             .fillna(0, "id").repartition("part")
@@ -228,7 +268,10 @@ def _segments(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _owners(segments: DataFrame) -> DataFrame:
-    """For each part and segment the owners of its strings, where some document loses any."""
+    """For each part and segment the owners of its strings, where some document loses any.
+
+    Keys whose segments were taken apart come back as segments without owners.
+    """
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         large = zstandard.ZstdDecompressor()
@@ -238,6 +281,9 @@ def _owners(segments: DataFrame) -> DataFrame:
             tables.append(pd.DataFrame({"key": key, "segment": segment, "low": low, "high": high,
                                         "part": part}))
         rows = pd.concat(tables, ignore_index=True)
+        whole = rows["segment"].str.len() > 0
+        out = [(part, key, b"") for part, key in zip(rows["part"][~whole], rows["key"][~whole])]
+        rows = rows[whole].reset_index(drop=True)
         rows["place"], names = pd.factorize(rows["segment"])
         lowest = np.full(len(names), np.iinfo(np.int64).max)
         np.minimum.at(lowest, rows["place"], rows["low"])
@@ -256,7 +302,6 @@ def _owners(segments: DataFrame) -> DataFrame:
             owners.update(zip(places.tolist(), _owner_runs(string_owners(
                 list(names[places]), lowest[places]))))
             start = end
-        out = []
         for place, part, high, low in zip(*(rows[c].tolist() for c in ("place", "part", "high")),
                                           lowest[rows["place"]].tolist()):
             runs, low = owners.get(place) or (
@@ -270,7 +315,7 @@ def _owners(segments: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    part: Column | None = None) -> DataFrame:
+                    part: Column | None = None, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """Cut every document down to the bytes that no earlier document holds.
 
     Returns one row per row of ``docs``: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
@@ -278,6 +323,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the order: they stay whole and take nothing from others.  Rows with equal ids leave each other
     alone.  ``part`` names the part of the input a row belongs to, by default the file split it is
     read from; for rows that come from no file, give a key with some 10,000 rows per value.
+    ``split_above`` changes how the work is dealt out, not the result: text around a passage that
+    occurs more often is compared string by string.
     """
     if part is None:
         part = F.xxhash64(F.input_file_name(), F.input_file_block_start())
@@ -286,24 +333,33 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.coalesce(part.cast("long"), F.lit(0)).alias("part"), F.coalesce(id_, F.lit(0)).alias("id"),
                        id_.isNotNull().alias("named"), F.col(text_col).cast("string").alias("text"))
     packed = _compressed(rows)
-    owners = _owners(_segments(packed, _shared_keys(rows.where("named"))))
+    owners = _owners(_segments(packed, _shared_keys(rows.where("named"), split_above)))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[int, bytes] = {}
+        split: set[int] = set()
         large = zstandard.ZstdDecompressor()
         for _, new, b in _by_part(batches):
             if new:
-                known = {}
+                known, split = {}, set()
             known_rows = b["owners"].notna()
-            known.update(zip(b["segment"][known_rows], b["owners"][known_rows]))
+            for segment, found in zip(b["segment"][known_rows], b["owners"][known_rows]):
+                if found:
+                    known[segment] = found
+                else:
+                    split.add(segment)
             out = []
             texts = b[~known_rows]
             for id_, named, text in zip(texts["id"], texts["named"], texts["text"]):
                 raw = large.decompress(text)
                 gone = np.zeros(len(raw) + 1, np.int32)
                 if known and named:
-                    _, first, last = key_runs(raw)
-                    for i, j in zip(first.tolist(), last.tolist()):
+                    keys, first, last = (x.tolist() for x in key_runs(raw))
+                    pieces = list(zip(first, last))
+                    if not split.isdisjoint(keys):
+                        pieces = [p for key, (i, j) in zip(keys, pieces) for p in (
+                            [(k, k) for k in range(i, j + 1)] if key in split else [(i, j)])]
+                    for i, j in pieces:
                         found = known.get(xxhash.xxh3_64_intdigest(raw[i:j + LENGTH]) - (1 << 63))
                         if found is not None:
                             for size, owner in struct.iter_unpack(RUN, found):
