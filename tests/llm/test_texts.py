@@ -213,3 +213,16 @@ def test_leaks_with_new_numbers_and_names(spark):
     leaks = {r["doc_id"]: r["changed_values"] for r in templates.leaked_items(docs, bench).collect()}
     assert set(leaks) == {1, 4} and leaks[1] > 0 and leaks[4] == 0
     assert {r[0] for r in templates.without_leaks(docs, bench).select("doc_id").collect()} == {2, 3}
+
+
+def test_leaks_of_numbers_capitals_and_short_items(spark):
+    items = ["What comes next: 2, 4, 8, 16, 32, 64?", "The Seven Quiet Birds Of The Northern River",
+             "which bright lamp turns slowly home again", "Define osmosis briefly", "日本の首都はどこですか"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(i, f"So they asked. {t} Nobody knew.") for i, t in enumerate(items)]
+    rows += [(10 + i, f"so they asked {t.upper()} and left") for i, t in enumerate(items)]
+    rows += [(21, "the seven quiet birds of the northern river"), (24, "問題。日本の首都はどこですか。東京です。"),
+             (30, "What comes next: 3, 9, 27?"), (31, "Define it briefly"), (32, "日本の川")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in templates.leaked_items(docs, bench).collect()}
+    assert found == {(k + i, i) for k in (0, 10) for i in range(5)} | {(21, 1), (24, 4)}

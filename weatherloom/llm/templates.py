@@ -6,6 +6,10 @@ ends.  Windows of five template words are hashed and looked up among those of th
 matching stretch counts as a leak when its windows cover enough of the item and its slots agree:
 each value of the item must stand for one value of the text throughout, and the other way round.
 
+Copies are also found by their plain lower-cased words, whatever the template makes of them: items
+full of numbers or names, and items or copies in capitals.  An item shorter than a window is looked
+up as a whole.  Chinese and Japanese characters count as words, since no spaces part them.
+
 Each document is read once per block of the benchmark, and a block has a fixed number of windows,
 so what the tasks hold does not grow with either table.
 """
@@ -26,6 +30,7 @@ KEPT_WORDS = 300_000  # words whose form a worker remembers
 
 NUMBER = re.compile(r"[+-]?[0-9][0-9.,:/]*(?:st|nd|rd|th|k|m|kg|g|km|cm|mm|h|s|ml|l)?")
 EDGES = re.compile(r"^[^\w]+|[^\w]+$")
+UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 # Units of measure and money that may follow a number.
 UNITS = frozenset(
@@ -35,7 +40,7 @@ UNITS = frozenset(
     "cents percent degrees".split())
 
 NUM, UNIT, NAME = 1, 2, 3  # ids of the placeholders; 0 is a word that no item holds
-CAPITAL, STOP, IS_UNIT = 1, 2, 4
+CAPITAL, STOP, IS_UNIT, IS_NUMBER = 1, 2, 4, 8
 
 
 class Templates:
@@ -45,37 +50,50 @@ class Templates:
         self.ids: dict[str, int] = {}
         self.items = items
         self.forms = _Forms(None)
-        words = [(text or "").split() for _, text in items]
+        words = [_split(text) for _, text in items]
         for w in words:
             for x in w:
                 self.ids.setdefault(_core(x), len(self.ids) + 4)
         self.forms = _Forms(self.ids)
         self.words = [[_core(x) for x in w] for w in words]
-        codes = [self.template(w) for w in words]
-        self.sizes = [len(c) for c in codes]
-        found = [(h, i, k) for i, c in enumerate(codes) for k, h in enumerate(_windows(c)[0])]
-        found.sort(key=lambda x: x[0])
+        self.sizes = [len(w) for w in words]
+        self.short = sorted({n for n in self.sizes if 0 < n < WINDOW})
+        found = sorted({(h, i, k) for i, w in enumerate(words) for h, k in zip(
+            *(x.tolist() for x in self.windows(w, [len(w)] if 0 < len(w) < WINDOW else [])))})
         self.hashes = np.array([x[0] for x in found], np.uint64)
         self.places = [x[1:] for x in found]
 
     def __getstate__(self):
         return self.__dict__ | {"forms": None}
 
-    def template(self, words: list[str]) -> np.ndarray:
-        """Template word ids of a text; 0 where a word occurs in no item."""
+    def windows(self, words: list[str], short: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and places of the windows of a text, and of its shorter ones of the given sizes."""
+        plain, template = self.codes(words)
+        found = [_windows(plain, template)] if len(words) >= WINDOW else []
+        for size in short:
+            if len(words) >= size:
+                at = _known(plain, size)
+                found.append((_hashes(plain, at, size), at))
+        if not found:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found)))
+
+    def codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Word ids of a text as it is and as a template; 0 where a word occurs in no item."""
         if self.forms is None:
             self.forms = _Forms(self.ids)
         packed = np.fromiter(map(self.forms.__getitem__, words), np.int64, len(words))
-        ids, flags = packed >> 3, packed & 7
+        plain, flags = packed >> 4, packed & 15
+        number = flags & IS_NUMBER > 0
         before = np.r_[STOP, flags[:-1]]
         name = (flags & CAPITAL > 0) & (before & STOP == 0)
-        unit = (flags & IS_UNIT > 0) & (np.r_[0, ids[:-1]] == NUM)
-        return np.where(unit, UNIT, np.where(name, NAME, ids))
+        unit = (flags & IS_UNIT > 0) & np.r_[False, number[:-1]]
+        return plain, np.where(unit, UNIT, np.where(name, NAME, np.where(number, NUM, plain)))
 
     def leaks(self, text: str | None, min_cover: float) -> list[tuple[int, float, int, int, int]]:
         """(item, covered share, first word, last word, replaced values) of each leaked item."""
-        words = (text or "").split()
-        hashes, at = _windows(self.template(words)) if len(words) >= WINDOW else ([], [])
+        words = _split(text)
+        hashes, at = self.windows(words, self.short) if words else ([], [])
         if not len(hashes):
             return []
         low = np.searchsorted(self.hashes, hashes)
@@ -96,21 +114,24 @@ class Templates:
 
     def _cover(self, item: int, words: list[str],
                pairs: list[tuple[int, int]]) -> tuple[float, int, int, int]:
-        """Share of the item's words in windows whose slots agree with the windows before."""
+        """Share of the item's words in windows that are equal or agree with the windows before."""
+        width = min(WINDOW, self.sizes[item])
         there: dict[str, str] = {}
         back: dict[str, str] = {}
         covered: set[int] = set()
         used = []
         for at, place in pairs:
-            slots = [(self.words[item][place + k], _core(words[at + k])) for k in range(WINDOW)]
-            if all(there.get(a, b) == b and back.get(b, a) == a for a, b in slots):
+            slots = [(self.words[item][place + k], _core(words[at + k])) for k in range(width)]
+            if (all(a == b for a, b in slots)
+                    or all(there.get(a, b) == b and back.get(b, a) == a for a, b in slots)):
                 for a, b in slots:
-                    there[a], back[b] = b, a
-                covered.update(range(place, place + WINDOW))
+                    there.setdefault(a, b)
+                    back.setdefault(b, a)
+                covered.update(range(place, place + width))
                 used.append(at)
         changed = sum(a != b for a, b in there.items())
         return (len(covered) / self.sizes[item], min(used, default=0),
-                max(used, default=0) + WINDOW - 1, changed)
+                max(used, default=0) + width - 1, changed)
 
 
 class _Forms(dict):
@@ -126,8 +147,8 @@ class _Forms(dict):
         core = EDGES.sub("", word)
         number = NUMBER.fullmatch(core) is not None
         flags = (CAPITAL * core[:1].isupper() + STOP * bool(re.search(r"[.!?:]\W*$", word))
-                 + IS_UNIT * (core.lower() in UNITS))
-        self[word] = found = (NUM if number else self.ids.get(core.lower(), 0)) << 3 | flags
+                 + IS_UNIT * (core.lower() in UNITS) + IS_NUMBER * number)
+        self[word] = found = self.ids.get(core.lower(), 0) << 4 | flags
         return found
 
 
@@ -135,21 +156,40 @@ def _core(word: str) -> str:
     return EDGES.sub("", word).lower()
 
 
-def _windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the windows that hold known words only, at least two of them literal."""
-    if len(ids) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    known, n = ids > 0, len(ids) - WINDOW + 1
+def _split(text: str | None) -> list[str]:
+    text = text or ""
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
+
+
+def _known(ids: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` known words in a row begin."""
+    known, n = ids > 0, len(ids) - size + 1
     whole = known[:n].copy()
-    for k in range(1, WINDOW):
+    for k in range(1, size):
         whole &= known[k:k + n]
-    at = np.flatnonzero(whole)  # few windows of a text get this far
-    at = at[sum((ids[at + k] > NAME).astype(np.int64) for k in range(WINDOW)) >= 2]
-    h = np.zeros(len(at), np.uint64)
-    for k in range(WINDOW):
+    return np.flatnonzero(whole)
+
+
+def _hashes(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    h = np.full(len(at), WINDOW - size, np.uint64)
+    for k in range(size):
         h = (h ^ ids[at + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(29)
-    return h, at
+    return h
+
+
+def _windows(plain: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the windows that hold known words only.
+
+    A window counts as a template if at least two of its words are literal, and as plain words if
+    all of them are known.
+    """
+    at = _known(template, WINDOW)  # few windows of a text get this far; all plain ones are among them
+    literal = sum((template[at + k] > NAME).astype(np.int64) for k in range(WINDOW))
+    same = sum((plain[at + k] > 0).astype(np.int64) for k in range(WINDOW)) == WINDOW
+    alike, exact = at[literal >= 2], at[same & (literal < WINDOW)]
+    return (np.r_[_hashes(template, alike, WINDOW), _hashes(plain, exact, WINDOW)],
+            np.r_[alike, exact])
 
 
 def _stretches(pairs: list[tuple[int, int]], size: int) -> Iterator[list[tuple[int, int]]]:
@@ -170,7 +210,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Columns: the document's id, the item's id, ``covered`` (share of the item's words found, at
     least ``min_cover``), ``first_word`` and ``last_word`` of the place in the text, and
     ``changed_values``, how many numbers, names or units differ from the item.  Items of fewer than
-    five words are too short to tell and never match; null texts hold nothing.  Repeated rows of
+    five words match where all their words stand in a row; null texts hold nothing.  Repeated rows of
     ``docs`` are reported once each.  Other columns are ignored.
     """
     spark = docs.sparkSession
