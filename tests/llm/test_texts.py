@@ -173,7 +173,7 @@ def test_ppm_probabilities_add_up_to_one():
     seen, n = np.unique(np.concatenate([byte_ppm.byte_strings(t) for t in (
         b"abracadabra", b"abrakadabra abra")]), return_counts=True)
     bytes_n = np.bincount(seen & 255, n, 256)
-    for context in (b"abra", b"zabr", b"zzzz"):
+    for context in (b"dabra", b"zabra", b"zzabr", b"zzzzz"):
         codes = (int.from_bytes(context) << 8) + np.arange(256)
         same = seen[(seen >> 8) % 256 == context[-1]]
         every = np.unique(np.r_[same, codes])
@@ -182,6 +182,14 @@ def test_ppm_probabilities_add_up_to_one():
         assert abs(p[np.isin(every, codes)].sum() - 1) < 1e-9
 
 
+def test_ppm_uses_the_fifth_byte_before():
+    seen, n = np.unique(byte_ppm.byte_strings(b"xsame1 ysame2 " * 50), return_counts=True)
+    same = seen >> 8 & 255 == ord("e")
+    p = byte_ppm.log_probabilities(seen[same], n[same].astype(float), np.bincount(
+        seen & 255, n, 256))
+    assert (10 ** p > 0.9).all()
+
+
 def test_scores_of_odd_rows(docs, texts):
     got = byte_ppm.score_documents(docs, F.col("doc_id") % 5 == 1, part=F.lit(1)).collect()
     assert len(got) == len(texts)

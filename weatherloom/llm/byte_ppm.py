@@ -1,10 +1,10 @@
 """Language-model scores of documents by prediction by partial matching (PPM) over bytes.
 
-The model is a trie of byte contexts of up to four bytes, with counts from all training documents.
+The model is a trie of byte contexts of up to five bytes, with counts from all training documents.
 A byte is coded in its longest context.  If it never followed there, an escape is coded, with a
 probability from the number of different bytes seen in that context, and the next shorter context
 takes over without the bytes that the longer one has already ruled out.  The probability of a byte
-depends on it and the four bytes before only, so it is computed once per distinct string of five
+depends on it and the five bytes before only, so it is computed once per distinct string of six
 bytes, and a document's score is a sum over its strings.
 
 Beside it stands a smoothed word model as a baseline, whose word counts grow with the corpus.
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from weatherloom.sources.workspace import run_folder
 
 EDGE = 0xFF  # never part of UTF-8: stands before and after each text
-ORDER = 4
+ORDER = 5
 CHUNK = 6_000_000
 
 
 def byte_strings(raw: bytes) -> np.ndarray:
-    """Every string of five bytes of a text with its edges, as numbers; the last byte is the lowest."""
+    """Every string of six bytes of a text with its edges, as numbers; the last byte is the lowest."""
     b = np.frombuffer(b"\xff" * ORDER + raw + b"\xff", np.uint8)
     out = np.zeros(len(raw) + 1, np.int64)
     for k in range(ORDER + 1):
