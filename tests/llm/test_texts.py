@@ -212,6 +212,22 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[2] is None and clean[4] == "<ip>"
 
 
+def test_national_phone_numbers_are_learned_from_the_words_before(spark):
+    # Invented phone and order numbers.
+    rng = random.Random(4)
+
+    def phone():
+        return f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+
+    rows = [(i, f"Please call {phone()} today." if i % 2 else
+             f"We sent order {rng.randint(10**11, 10**12 - 1)} today.") for i in range(400)]
+    model = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    new = [(1, f"Ann waits near {phone()} for you."), (2, "It was 123456789012 in all.")]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(
+        spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert clean == {1: "Ann waits near <number> for you.", 2: new[1][1]}
+
+
 def test_leaks_with_new_numbers_and_names(spark):
     item = "If Anna buys 12 apples for 3 dollars, how many apples does Anna get for 9 dollars today?"
     bench = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")

@@ -5,9 +5,10 @@ find is always taken.  Wider patterns then propose many overlapping spans: any l
 long code and spelled-out addresses.  Boosted trees judge each proposal by its format and by the
 characters around it, and a threshold per kind, calibrated on held-back proposals, selects spans.
 
-There are no hand-made labels.  The trees learn numbers from the strict patterns (does a number
-like this turn out to be a card or phone?) and codes from the words in front of them (is a string
-like this introduced as a key?).  Everything runs as Spark expressions within each row, so no text
+There are no hand-made labels.  The trees learn from the words in front of a proposal: is a number
+like this introduced as a phone, card or account, or as an order or a date?  Is a code introduced as
+a key?  Only numbers that no strict pattern finds count, since only those can be added, and numbers
+without such a hint teach nothing.  Everything runs as Spark expressions within each row, so no text
 is ever shuffled.
 """
 
@@ -37,9 +38,17 @@ KINDS = [*STRICT, *WIDE]
 # What a text must hold for a pattern to match at all; most texts are done after this quick look.
 NEEDED = {"email": "@", "spelled": r"[(\[][Aa][Tt][)\]]", "code": "[0-9A-Za-z_+/=-]{20}"}
 KEY_WORDS = r"(?i)(token|secret|password|passwd|api.?key|key|auth|credential)\W{1,4}$"
+# What introduces a number that belongs to a person, and one that does not.
+_LINK = r"(?:[\s.:#(-]|\b(?:no|nr|num|number|is|us|me|at|on|code)\b)*$"
+PERSON_WORDS = (r"(?i)\b(?:tel|telephone|phone|mobile|cell|fax|call|dial|sms|whatsapp|card|visa|mastercard|"
+                r"amex|account|acct|iban|ssn|social security|passport)\b" + _LINK)
+OTHER_WORDS = (r"(?i)\b(?:isbn|issn|doi|order|invoice|receipt|version|build|serial|model|part|sku|item|"
+               r"tracking|patent|ticket|ref|reference|id|pages?|years?|date|total|sum|population|timestamp|"
+               r"equals|about)\b" + _LINK + r"|[$\u20ac\u00a3=<>*/^]\s?$")
+OTHER_FORMS = r"^(?:[0-9]{1,3}\.[0-9]{6,}|(?:19|20)[0-9]{2}([-. ])[01]?[0-9]\1[0-3]?[0-9]\b.*)$"  # decimals, dates
 CONTEXT = 24
 FEATURES = ["size", "digits", "letters", "marks", "upper", "brackets", "quoted", "at_end",
-            "assigned", "plus", "is_code"]
+            "assigned", "plus", "dots", "is_code"]
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -107,7 +116,7 @@ def features(span: Column) -> list[Column]:
     return [F.length(value).cast("double"), count("[^0-9]"), count("[^A-Za-z]"),
             count("[0-9A-Za-z]"), count("[^A-Z]"), count("[^()]"),
             flag(before.rlike("[\"'`]$")), flag(before.rlike(r"(^|\s)$")),
-            flag(before.rlike(r"[=:]\s?[\"']?$")), flag(before.rlike(r"\+$|\+[0-9 ]{1,4}$")),
+            flag(before.rlike(r"[=:]\s?[\"']?$")), flag(before.rlike(r"\+$|\+[0-9 ]{1,4}$")), count("[^.]"),
             flag(span["kind"] == KINDS.index("code"))]
 
 
@@ -127,20 +136,24 @@ def train(docs: DataFrame, text_col: str = "text", fit_rows: int = 20_000,
 
     About ``fit_rows`` documents, picked by a hash of their text, supply the proposals; fewer rows
     are used whole.  The threshold of a kind is the lowest score from which on at least a share
-    ``precision`` of the held-back proposals was right.  A kind without such a score is never added.
+    ``precision`` of the held-back proposals was right, counting those with a hint in front of them
+    that no strict match touches.  A kind without such a score is never added.
     """
     share = min(1.0, fit_rows / max(1, docs.count()))
     picked = docs.select(F.col(text_col).alias("text")).where(
         F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)))
     spans = with_candidates(picked).select("strict", F.explode("wide").alias("span"))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("span.kind") + 1)
-    right = F.when(kind == "number", _inside(F.col("span"), F.col("strict"))).otherwise(
-        F.col("span.before").rlike(KEY_WORDS))
+    before = F.col("span.before")
+    number = (F.when(_inside(F.col("span"), F.col("strict")), None)
+              .when(F.col("span.value").rlike(OTHER_FORMS) | before.rlike(OTHER_WORDS), False)
+              .when(before.rlike(PERSON_WORDS), True))
+    right = F.when(kind == "number", number).otherwise(before.rlike(KEY_WORDS))
     rows = spans.select(
         kind.alias("kind"), right.cast("int").alias("label"),
         (F.pmod(F.xxhash64("span.value"), F.lit(4)) == 0).alias("held"),
         *[c.alias(n) for n, c in zip(FEATURES, features(F.col("span")))]).where(
-        "kind <> 'spelled'").checkpoint(eager=True)
+        "kind <> 'spelled' and label is not null").checkpoint(eager=True)
     trees = BoostedTrees.fit(rows.where("not held"), FEATURES, "label")
     scored = (rows.where("held").withColumn("score", F.round(trees.column(
         [F.col(n) for n in FEATURES]), 2)).groupBy("kind", "score")
