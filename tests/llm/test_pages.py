@@ -25,6 +25,17 @@ def test_main_text_leaves_out_furniture(spark):
     assert (got[100], got[101], got[102]) == ("", "", "plain text")
 
 
+def test_main_text_in_elements_with_mixed_names(spark):
+    trees = page_text.train(pages_of(spark))
+    text = "The river turns home, and it is late.<br>Birds and stones wait, they say.<br>" * 3
+    want = " ".join(text.replace("<br>", " ").split())
+    for names in ("post-content no-sidebar", "article tag-social"):
+        page = SHELL.format(f'<div class="{names}">{text}</div>', 1)
+        assert page_text.main_text(page, trees) == want
+    side = SHELL.format(f'<div class="sidebar">{text}</div>', 1)
+    assert page_text.main_text(side, trees) == ""
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>" + "x" * 2000
     rows = [(1, "u", long), (2, "v w", long), (3, None, long), (4, "u", "short"), (5, "u", "short"),

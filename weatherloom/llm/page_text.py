@@ -8,13 +8,15 @@ main text can single parts be cut out.
 
 The trees learn from pages of the table itself.  Elements that name their role (``article``, ``nav``,
 class ``ad`` and so on) are the examples; in half of the examples the name is hidden, so that the
-trees also learn what main text looks like without it.
+trees also learn what main text looks like without it.  Each page is also learned from with line breaks
+in place of its paragraphs, since many pages part their text that way.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,6 +34,7 @@ MARKUP = re.compile(
     re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s>/\"']*)")
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+PARAGRAPH = re.compile(r"</?p(?:\s[^>]*)?>", re.I)
 
 # Elements that start a block of text of their own.
 BLOCKS = frozenset(
@@ -50,6 +53,10 @@ FURNITURE = frozenset(
     "sharing social related recommended breadcrumb breadcrumbs pagination pager widget button dialog "
     "masthead toolbar login signup search copyright legal disclaimer tags label fieldset".split())
 MAIN = frozenset("article main content post entry story articlebody text body-text".split())
+# Tags that mean furniture whatever else the element is called.
+NEVER = frozenset("head nav footer aside menu fieldset button label dialog".split())
+# Names such as no-sidebar tell what stands beside an element, not what it is.
+LAYOUT = re.compile(r"\b(?:no|has|with|without|hide)[-_]+[a-z]+")
 
 FEATURES = ["furniture", "main", "depth", "chars", "density", "links", "place", "siblings", "stops",
             "words_per_block", "heading", "paragraphs"]
@@ -115,9 +122,12 @@ def parse(page: str | None) -> list[Node]:
         if top == "p" or top in SELF_CLOSING.get(tag, ()):
             open_.pop()
         parent = open_[-1]
-        names = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(m[0])).lower())) | {tag}
-        nodes.append(Node(tag, parent, len(open_), bool(names & FURNITURE), bool(names & MAIN),
-                          nodes[parent].children))
+        named = "" if tag in ("html", "body") else " ".join(NAMES.findall(m[0])).lower()
+        names = set(re.split(r"[^a-z]+", LAYOUT.sub("", named))) | {tag}
+        furniture, main = bool(names & FURNITURE), bool(names & MAIN)
+        if furniture and main and tag not in NEVER:  # such names tell nothing, the look decides
+            furniture = main = False
+        nodes.append(Node(tag, parent, len(open_), furniture, main, nodes[parent].children))
         nodes[parent].children += 1
         nodes[parent].parts.append(len(nodes) - 1)
         if tag not in VOID:
@@ -200,7 +210,13 @@ def blocks_of(nodes: list[Node], chosen: list[bool]) -> list[str]:
 
 def examples(page: str | None) -> list[tuple[float, ...]]:
     """Features and label of the nodes whose role is named by themselves or an ancestor."""
+    page = page or ""
+    return _examples(page) + _examples(PARAGRAPH.sub("<br>", page))
+
+
+def _examples(page: str) -> list[tuple[float, ...]]:
     nodes = parse(page)
+    hidden = zlib.crc32(page.encode("utf-8", "replace"))
     role: list[int | None] = [None]
     for n in nodes[1:]:
         above = role[n.parent]
@@ -208,7 +224,7 @@ def examples(page: str | None) -> list[tuple[float, ...]]:
     rows = []
     for k, x in enumerate(node_features(nodes), 1):
         if role[k] is not None and nodes[k].chars:
-            if k % 2:
+            if (hidden >> k % 32) % 2:
                 x[:2] = 0
             rows.append((*x, role[k]))
     return rows
@@ -236,7 +252,8 @@ def main_text(page: str | None, trees: BoostedTrees) -> str:
     if len(nodes) == 1:  # no block element at all: plain text
         return "\n\n".join(blocks_of(nodes, [True]))
     x = node_features(nodes)
-    odds = np.clip(trees.log_odds(x), -4, 4) - 8 * x[:, 0]  # a named role outweighs the look
+    # Names that only mean furniture outweigh the look; where names disagree, the look decides.
+    odds = np.clip(trees.log_odds(x), -4, 4) - 8 * x[:, 0]
     return "\n\n".join(blocks_of(nodes, choose(nodes, odds)))
 
 
