@@ -1,7 +1,7 @@
 """Corpus jobs: each applies one operator to its whole table with production parameters.
 
-Every job takes a session and the folder that holds ``documents``, ``labels``, ``pages`` and
-``benchmark`` as Parquet, and returns a DataFrame with one row per document or page unless it says
+Every job takes a session and the folder that holds ``documents``, ``labels``, ``pages``,
+``embeddings`` and ``benchmark`` as Parquet, and returns a DataFrame with one row per document or page unless it says
 otherwise.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from weatherloom.llm import (
     bpe_automaton,
     byte_ppm,
+    centroids,
     line_rules,
     page_text,
     passages,
@@ -22,6 +23,7 @@ from weatherloom.llm import (
     quality_model,
     simhash,
     templates,
+    vector_codes,
     warc,
 )
 from weatherloom.sources.tables import table_path
@@ -113,3 +115,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     warc.write_archives(warc.choose_originals(pages), folder, now)
     return warc.resolve_revisits(warc.read_archives(spark, folder))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of every embedding vector and what the coding loses."""
+    return vector_codes.with_codes(_read(spark, tables_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding vector and how tight the clusters are."""
+    return centroids.cluster_vectors(_read(spark, tables_dir, "embeddings"))
