@@ -1,8 +1,8 @@
 """Corpus jobs: each applies one operator to its whole table with production parameters.
 
 Every job takes a session and the folder that holds ``documents``, ``labels``, ``pages``,
-``embeddings`` and ``benchmark`` as Parquet, and returns a DataFrame with one row per document or page unless it says
-otherwise.
+``embeddings`` and ``benchmark`` as Parquet, and returns a DataFrame with one row per document, page
+or vector unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from weatherloom.llm import (
     passages,
     personal_data,
     quality_model,
+    shingle_join,
     simhash,
     templates,
     vector_codes,
@@ -125,3 +126,8 @@ def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFram
 def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of every embedding vector and how tight the clusters are."""
     return centroids.cluster_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose word shingles largely overlap."""
+    return shingle_join.similar_documents(_read(spark, tables_dir, "documents"))

@@ -23,6 +23,8 @@ from weatherloom.llm.vectors import floor_means, unpacked, whole_vectors
 from weatherloom.operators.skew import join_key_values
 
 BLOCK = 4096
+# Up to here sums of squares are exact in 64-bit floats, whose products are much faster.
+EXACT_FLOAT = 1 << 21
 
 
 class SlicedEntries:
@@ -40,39 +42,52 @@ class SlicedEntries:
             own[np.arange(count), order[:, j] // 64] = np.uint64(1) << (
                 order[:, j] % 64).astype(np.uint64)
             self.before[j, 1:] = np.bitwise_or.accumulate(own, axis=0)
-        apart = ((entries[:, None] - entries[None]) ** 2).sum(axis=2)
+        self.peak = int(np.abs(entries).max())
+        self.squares = (entries ** 2).sum(axis=1)
+        apart = self.squares[:, None] - 2 * (entries @ entries.T) + self.squares
         np.fill_diagonal(apart, np.iinfo(np.int64).max)
         near = np.median(apart.min(axis=1)) if count > 1 else 0
-        self.radius = int(np.sqrt(near)) + 1
+        self.radius = int(1.25 * np.sqrt(near)) + 1
 
-    def inside(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(point, entry) of every entry at most ``radius`` away in each dimension."""
+    def inside(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """Which entries are at most ``radius`` away in each dimension: one row per point."""
         found = np.full((len(points), self.before.shape[2]), ~np.uint64(0))
         for j, coordinates in enumerate(self.sorted.T):
             low = np.searchsorted(coordinates, points[:, j] - radius, "left")
             high = np.searchsorted(coordinates, points[:, j] + radius, "right")
             found &= self.before[j, high] ^ self.before[j, low]
-        return np.nonzero(np.unpackbits(found.astype("<u8").view(np.uint8), axis=1,
-                                        bitorder="little"))
+        return np.unpackbits(found.astype("<u8").view(np.uint8), axis=1, bitorder="little",
+                             count=len(self.entries)).view(bool)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number and squared distance of the nearest entry of each point."""
+        """Number and squared distance of the nearest entry of each point.
+
+        The candidates of all points are compared in one matrix product, in floats where these are
+        exact.
+        """
+        exact = np.float64 if max(self.peak, np.abs(points).max()) < EXACT_FLOAT else np.int64
         entry = np.zeros(len(points), np.int64)
-        distance = np.full(len(points), np.iinfo(np.int64).max)
+        distance = np.zeros(len(points), np.int64)
         radius = np.full(len(points), self.radius)
-        open_ = np.arange(len(points))
-        while len(open_):
-            at, candidate = self.inside(points[open_], radius[open_])
-            apart = ((points[open_[at]] - self.entries[candidate]) ** 2).sum(axis=1)
-            order = np.lexsort((candidate, apart, at))
-            first = order[np.r_[True, at[order][1:] != at[order][:-1]]] if len(at) else order
-            hit = open_[at[first]]
-            entry[hit], distance[hit] = candidate[first], apart[first]
-            proven = distance[open_] <= radius[open_] ** 2
-            missed = distance[open_] == np.iinfo(np.int64).max
-            radius[open_] = np.where(missed, 2 * radius[open_],
-                                     np.sqrt(distance[open_].astype(float)).astype(np.int64) + 1)
-            open_ = open_[~proven]
+        left = np.arange(len(points))
+        while len(left):
+            x = points[left]
+            inside = self.inside(x, radius[left])
+            some = np.flatnonzero(inside.any(axis=0))
+            if not len(some):
+                radius[left] *= 2
+                continue
+            apart = (self.squares[some] - 2 * (x.astype(exact) @ self.entries[some].T.astype(exact))
+                     + (x ** 2).sum(axis=1)[:, None])
+            apart[~inside[:, some]] = np.iinfo(np.int64).max
+            best = apart.argmin(axis=1)
+            hit = inside.any(axis=1)
+            entry[left], distance[left] = some[best], apart[np.arange(len(x)), best]
+            # Whatever lies outside the box is farther than its radius.
+            proven = hit & (distance[left] <= radius[left] ** 2)
+            wider = np.sqrt(np.where(hit, distance[left], 0).astype(float)).astype(np.int64) + 1
+            radius[left] = np.where(hit, wider, 2 * radius[left])
+            left = left[~proven]
         return entry, distance
 
 
