@@ -16,15 +16,17 @@ def dealt_pieces(rows: DataFrame, key: str, member: str, weight: str, most: int)
     """Rows sorted by ``key`` and piece, so that every two members of a key share some piece.
 
     A key whose members weigh more than ``most`` is cut into chunks, and each pair of chunks is a
-    piece of its own.  All other keys are one piece.
+    piece of its own, marked ``cut``.  All other keys are one piece.
     """
     heavy = (rows.groupBy(key).agg(F.sum(weight).alias("_all")).where(F.col("_all") > most)
              .select(key, F.ceil(F.col("_all") / most).cast("int").alias("_chunks")))
     cut = rows.join(heavy, key, "left").withColumn("_chunks", F.coalesce("_chunks", F.lit(1)))
     own = F.pmod(F.xxhash64(member), F.col("_chunks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
-    pieces = cut.select(*rows.columns, own.alias("_own"), other.alias("_other")).select(
-        *rows.columns, F.least("_own", "_other").alias("_a"),
+    columns = [*rows.columns, "cut"]
+    pieces = cut.withColumn("cut", F.col("_chunks") > 1).select(
+        *columns, own.alias("_own"), other.alias("_other")).select(
+        *columns, F.least("_own", "_other").alias("_a"),
         F.greatest("_own", "_other").alias("_b"))
     return pieces.repartition(key, "_a", "_b").sortWithinPartitions(key, "_a", "_b", member)
 

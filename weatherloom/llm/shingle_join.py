@@ -173,7 +173,7 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     shared = (keyed.withColumn("low", F.lag("set_id").over(beside))
               .withColumn("high", F.lead("set_id").over(beside))
               .where((F.col("low") != F.col("set_id")) | (F.col("high") != F.col("set_id")))
-              .select("key", "set_id").distinct())
+              .select("key", "set_id").distinct().checkpoint(eager=True))
     known = sets.groupBy("set_id").agg(F.first("n_shingles").alias("size"),
                                        F.first("profile").alias("profile"))
     pieces = dealt_pieces(shared.join(known, "set_id").withColumn("one", F.lit(1)), "key", "set_id",
@@ -205,12 +205,12 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
             yield pd.DataFrame({"src": np.concatenate(src),
                                 "dst": np.concatenate(dst)}).drop_duplicates()
 
-    return pieces.mapInPandas(link, "src long, dst long").distinct()
+    return pieces.mapInPandas(link, "src long, dst long").distinct().checkpoint(eager=True)
 
 
-def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, words: int,
-                 percent: int) -> DataFrame:
-    """Links (src, dst) that connect all sets of a family which reach the similarity."""
+def _roots(docs: DataFrame, sets: DataFrame, families: DataFrame, words: int,
+           percent: int) -> DataFrame:
+    """``set_id`` and ``root`` of the sets that link with another, one root per component."""
     holders = (sets.join(families, "set_id").groupBy("set_id").agg(F.min("_id").alias("_holder"))
                .select("_holder").distinct())
 
@@ -223,21 +223,28 @@ def _exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, words: i
 
     texts = docs.join(holders, F.col("_id").eqNullSafe(F.col("_holder")), "left_semi").select("_text")
     held = (texts.mapInPandas(hashed, "set_id long, size long, hashes binary")
-            .join(families, "set_id").dropDuplicates(["set_id"]))
+            .join(families, "set_id").dropDuplicates(["set_id"]).checkpoint(eager=True))
     pieces = dealt_pieces(held, "family", "set_id", "size", PIECE_SHINGLES)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in each_run(batches, "family"):
             ids, src, dst = rows["set_id"].to_numpy(), [], []
+            cut = []
             for start, end in zip(starts, np.r_[starts[1:], len(rows)]):
                 own = [np.frombuffer(h, np.uint64) for h in rows["hashes"].iloc[start:end]]
                 found = joined_members(len(own), Family(own, percent).close)
                 linked = np.flatnonzero(found != np.arange(len(own)))
                 src.append(ids[start + found[linked]])
                 dst.append(ids[start + linked])
-            yield pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)})
+                cut.append(rows["cut"].to_numpy()[start + linked])
+            yield pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst),
+                                "cut": np.concatenate(cut)})
 
-    return pieces.mapInPandas(link, "src long, dst long")
+    links = pieces.mapInPandas(link, "src long, dst long, cut boolean").checkpoint(eager=True)
+    # A family in one piece is settled; the pieces of the others meet through shared members.
+    met = linked_components(links.where("cut"))
+    return links.where("not cut").selectExpr("dst set_id", "src root").unionByName(
+        met.selectExpr("id set_id", "component_id root"))
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str = "doc_id",
@@ -279,8 +286,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     sets = named.mapInPandas(describe, fields).checkpoint(eager=True)
     families = linked_components(_candidate_links(sets.where("keys is not null"), percent)).select(
         F.col("id").alias("set_id"), F.col("component_id").alias("family"))
-    roots = linked_components(_exact_links(named, sets, families, words, percent)).select(
-        F.col("id").alias("set_id"), F.col("component_id").alias("root"))
+    roots = _roots(named, sets, families, words, percent)
     classes = sets.groupBy("set_id").agg(F.min("_id").alias("low"), F.count(F.lit(1)).alias("rows"))
     groups = classes.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = groups.where("root is not null").groupBy("root").agg(
