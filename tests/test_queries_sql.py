@@ -40,6 +40,10 @@ PAIRS = [
     (rj.record_drop_report, rs.RECORD_DROP_REPORT_SQL),
     (rj.nearest_station_with_data, rs.NEAREST_STATION_WITH_DATA_SQL),
     (rj.idw_town_temperature, rs.IDW_TOWN_TEMPERATURE_SQL),
+    (rj.reissued_weather_records, rs.REISSUED_WEATHER_RECORDS_SQL),
+    (rj.implausible_weather_records, rs.IMPLAUSIBLE_WEATHER_RECORDS_SQL),
+    (oj.gap_filled_station_history, osq.GAP_FILLED_STATION_HISTORY_SQL),
+    (oj.nearest_station_error, osq.NEAREST_STATION_ERROR_SQL),
     (oj.parsed_measures, osq.PARSED_MEASURES_SQL),
     (oj.observation_conditions, osq.OBSERVATION_CONDITIONS_SQL),
     (oj.observation_mean_temperature, osq.OBSERVATION_MEAN_TEMPERATURE_SQL),

@@ -37,7 +37,8 @@ def rounded_coordinates(df: DataFrame, digits: int = 2) -> DataFrame:
             .withColumn("label", coordinate_label("latitude", "longitude", digits)))
 
 
-def match_towns(towns: DataFrame, stations: DataFrame, plan=None) -> DataFrame:
+def match_towns(towns: DataFrame, stations: DataFrame, plan=None,
+                key: str = "town_id") -> DataFrame:
     """Towns with coordinates and their nearest station: town columns + station_id,
     station_name, distance."""
-    return nearest_stations(with_coordinates(towns), stations, k=1, plan=plan)
+    return nearest_stations(with_coordinates(towns), stations, k=1, plan=plan, key=key)

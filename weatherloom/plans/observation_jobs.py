@@ -12,6 +12,7 @@ from weatherloom.operators import history
 from weatherloom.operators.codes import code_conflicts, station_codes as codes_of_stations
 from weatherloom.operators.codes import stations_without_code as uncoded_stations
 from weatherloom.operators.loading import classify_observations, loaded_rows, quarantined_rows
+from weatherloom.operators.neighbours import daily_values, neighbour_error, without_gaps
 from weatherloom.operators.observations import (
     PARSED_PREFIX,
     condition_of_parsed,
@@ -207,11 +208,30 @@ def approx_condition_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("condition", (F.col("_n") / total).alias("share"))
 
 
-def station_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per station and calendar month, means of the readings over all years."""
+def loaded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct observations that load: station, day, parsed readings, condition and mean
+    temperature."""
     rows = classify_observations(_obs(spark, tables_dir).distinct(),
                                  read_stations(spark, tables_dir)).where("reason is null")
     readings = [F.col(PARSED_PREFIX + name).alias(name) for _, name, _, _ in history.READING_RANGES]
-    return history.climate_normals(rows.select(
+    return rows.select(
         "station_id", F.col("Location").alias("station_name"), "day", *readings,
-        mean_temperature("MinTemp", "MaxTemp").alias("avg_temp")))
+        condition_of_parsed(PARSED_PREFIX).alias("condition"),
+        mean_temperature("MinTemp", "MaxTemp").alias("avg_temp"))
+
+
+def station_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and calendar month, means of the readings over all years."""
+    return history.climate_normals(loaded_readings(spark, tables_dir))
+
+
+def gap_filled_station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station and day from its first to its last, with missing readings lent by the
+    nearest station that has them."""
+    return without_gaps(daily_values(loaded_readings(spark, tables_dir)),
+                        read_stations(spark, tables_dir))
+
+
+def nearest_station_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each station's weather is from that of its nearest other station."""
+    return neighbour_error(loaded_readings(spark, tables_dir), read_stations(spark, tables_dir))

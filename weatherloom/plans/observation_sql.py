@@ -249,3 +249,64 @@ OBSERVATION_RANGE_OUTLIERS_SQL = "\nUNION ALL\n".join(
      for raw, name, lo, hi in _RANGES]
     + [f"SELECT location, date_text, 'MinTemp>MaxTemp' AS column_name, min_temp AS value "
        f"FROM ({_PARSED}) WHERE min_temp > max_temp"])
+
+
+def _sane(column: str, low: float, high: float) -> str:
+    v = q.number(column)
+    return f"CASE WHEN {v} BETWEEN {low} AND {high} THEN {v} END"
+
+
+# Distinct observations that load, with plausible readings only.
+LOADED_READINGS_SQL = f"""
+SELECT s.station_id, s.station_name, {q.day('Date')} AS day, {q.raw_condition()} AS condition,
+       {q.mean_temperature()} AS avg_temp, {_sane('MinTemp', -30, 55)} AS min_temp,
+       {_sane('MaxTemp', -30, 55)} AS max_temp, {_sane('Rainfall', 0, 800)} AS rainfall,
+       {_sane('Humidity9am', 0, 100)} AS humidity_9am,
+       {_sane('Pressure9am', 850, 1100)} AS pressure_9am
+FROM (SELECT DISTINCT * FROM observations) o
+JOIN weather_stations s ON s.station_name = o.Location
+WHERE {q.day('Date')} IS NOT NULL
+"""
+
+# Every two different stations with coordinates, the nearest ranked first.
+_NEIGHBOURS = f"""
+SELECT a.station_id AS a, b.station_id AS b,
+       {q.miles('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance,
+       row_number() OVER (PARTITION BY a.station_id ORDER BY
+         {q.miles('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')},
+         b.station_name) AS rank
+FROM ({q.valid_stations()}) a JOIN ({q.valid_stations()}) b ON a.station_id <> b.station_id
+"""
+
+_LENT = ("min_temp", "max_temp", "rainfall", "humidity_9am", "pressure_9am")
+
+GAP_FILLED_STATION_HISTORY_SQL = f"""
+WITH own AS (
+  SELECT station_id, day, {', '.join(f'avg({r}) AS {r}' for r in _LENT)}
+  FROM ({LOADED_READINGS_SQL})
+  WHERE station_id IN (SELECT station_id FROM ({q.valid_stations()})) GROUP BY ALL),
+cells AS (SELECT station_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))
+                                  AS DATE) AS day FROM own GROUP BY 1),
+lent AS (
+  SELECT c.station_id, c.day,
+         {', '.join(f'arg_min(o.{r}, p.rank) FILTER (o.{r} IS NOT NULL) AS {r}, '
+                    f'arg_min(p.distance, p.rank) FILTER (o.{r} IS NOT NULL) AS far_{r}'
+                    for r in _LENT)}
+  FROM cells c JOIN ({_NEIGHBOURS}) p ON p.a = c.station_id
+  JOIN own o ON o.station_id = p.b AND o.day = c.day GROUP BY ALL)
+SELECT c.station_id, c.day, {', '.join(f'coalesce(o.{r}, l.{r})' for r in _LENT)},
+       {' + '.join(f'CAST(o.{r} IS NULL AND l.{r} IS NOT NULL AS INTEGER)' for r in _LENT)},
+       greatest({', '.join(f'CASE WHEN o.{r} IS NULL THEN l.far_{r} END' for r in _LENT)})
+FROM cells c LEFT JOIN own o USING (station_id, day) LEFT JOIN lent l USING (station_id, day)
+"""
+
+NEAREST_STATION_ERROR_SQL = f"""
+WITH l AS (SELECT *, min_temp IS NOT NULL AND max_temp IS NOT NULL AS usable
+           FROM ({LOADED_READINGS_SQL}))
+SELECT p.a, p.b, any_value(p.distance), count(y.day), avg(CAST(x.condition = y.condition AS INTEGER)),
+       count(*) FILTER (x.usable AND y.usable),
+       avg(abs(x.avg_temp - y.avg_temp)) FILTER (x.usable AND y.usable)
+FROM ({_NEIGHBOURS}) p LEFT JOIN l x ON x.station_id = p.a
+LEFT JOIN l y ON y.station_id = p.b AND y.day = x.day
+WHERE p.rank = 1 GROUP BY 1, 2
+"""

@@ -16,7 +16,10 @@ from weatherloom.operators.matching import (
     with_random_day,
 )
 from weatherloom.operators.observations import observations_between
+from weatherloom.operators.plausibility import implausible_readings, monthly_envelope
+from weatherloom.operators.reissue import apply_changes, record_changes, touched_observations
 from weatherloom.functions.parsing import parse_number
+from weatherloom.plans.observation_jobs import loaded_readings
 from weatherloom.plans.incremental import DEFAULT_SLICES, records_in_slices
 from weatherloom.sources.workspace import run_folder
 from weatherloom.operators.sampling import check_size
@@ -26,14 +29,17 @@ from weatherloom.plans.records import (
     _record_days,
     daily_weather,
     generate_weather,
-    record_lines,
+    records_from_matches,
+    write_records,
 )
+from weatherloom.sources.sinks import read_lines, write_table, written_table
 from weatherloom.sources.tables import (
     OBSERVATION_COLUMNS,
     read_codes,
     read_observations,
     read_stations,
     read_towns,
+    read_updates,
 )
 
 EXAMPLE_DAY = _dt.date(2016, 7, 14)
@@ -47,24 +53,47 @@ def _inputs(spark: SparkSession, tables_dir: str):
             read_observations(spark, tables_dir), read_codes(spark, tables_dir))
 
 
+def _delivered(records: DataFrame, output: str, single_file: bool) -> DataFrame:
+    """The records, computed once, after their lines replaced what ``output`` held."""
+    made = records.checkpoint(eager=True)
+    write_records(made, output, single_file=single_file)
+    return made
+
+
 def generate_weather_records(spark: SparkSession, tables_dir: str, n: int = RECORD_SAMPLE_SIZE,
-                             seed: int = RECORD_SEED, max_rows: int | None = None) -> DataFrame:
-    """Records for ``n`` reproducibly sampled towns (the delivered sample run)."""
+                             seed: int = RECORD_SEED, max_rows: int | None = None,
+                             output: str | None = None) -> DataFrame:
+    """Records for ``n`` reproducibly sampled towns, also delivered as one text file.
+
+    The lines replace the folder ``output``, by default a new run folder.
+    """
     check_size(n, max_rows)  # before any table is opened
-    return generate_weather(*_inputs(spark, tables_dir), n=n, seed=seed, max_rows=max_rows)
+    records = generate_weather(*_inputs(spark, tables_dir), n=n, seed=seed, max_rows=max_rows)
+    return _delivered(records, output or run_folder(spark, "sample-records"), single_file=True)
 
 
-def weather_record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivered text lines of ``generate_weather_records``."""
-    return record_lines(generate_weather_records(spark, tables_dir))
+def weather_record_lines(spark: SparkSession, tables_dir: str,
+                         output: str | None = None) -> DataFrame:
+    """The text lines that ``generate_weather_records`` delivers, read from their file."""
+    output = output or run_folder(spark, "sample-records")
+    generate_weather_records(spark, tables_dir, output=output)
+    return read_lines(spark, output)
 
 
-def generate_weather_all_towns(spark: SparkSession, tables_dir: str,
-                               seed: int = RECORD_SEED) -> DataFrame:
-    """Records for every town with coordinates: the at-scale form of the job."""
+def _all_town_records(spark: SparkSession, tables_dir: str, seed: int = RECORD_SEED) -> DataFrame:
     return generate_weather(*_inputs(spark, tables_dir), n=None, seed=seed)
 
 
+def generate_weather_all_towns(spark: SparkSession, tables_dir: str, seed: int = RECORD_SEED,
+                               output: str | None = None) -> DataFrame:
+    """Records for every town with coordinates, also delivered as text in many files.
+
+    The lines replace the folder ``output``, by default a new run folder.
+    """
+    return _delivered(_all_town_records(spark, tables_dir, seed),
+                      output or run_folder(spark, "all-records"), single_file=False)
+
+
 def town_weather_on_day(spark: SparkSession, tables_dir: str,
                         day: _dt.date = EXAMPLE_DAY) -> DataFrame:
     """Records for every town on one chosen day."""
@@ -79,7 +108,7 @@ def town_daily_weather_2016(spark: SparkSession, tables_dir: str) -> DataFrame:
 def condition_mix_of_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per condition label of an all-towns run: records, default temperatures, pressures of
     1001 and the mean temperature."""
-    records = generate_weather_all_towns(spark, tables_dir)
+    records = _all_town_records(spark, tables_dir)
     return records.groupBy("condition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("temp_imputed")).alias("default_temps"),
@@ -226,7 +255,7 @@ def records_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("_towns") * F.col("_chance")).alias("expected_towns"))
     drawn = with_random_day(towns).groupBy("state_code", F.month("day").alias("month")).agg(
         F.count(F.lit(1)).alias("drawn_towns"))
-    made = generate_weather_all_towns(spark, tables_dir).select("town_id", "day", "condition")
+    made = _all_town_records(spark, tables_dir).select("town_id", "day", "condition")
     records = made.join(towns, "town_id").groupBy("state_code", F.month("day").alias("month")).agg(
         F.count(F.lit(1)).alias("records"),
         *[F.count_if(F.col("condition") == label).alias(name) for name, label in labels.items()])
@@ -236,3 +265,38 @@ def records_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("state_code", "month").agg(
         F.max("expected_towns").alias("expected_towns"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+
+def reissued_weather_records(spark: SparkSession, tables_dir: str, seed: int = RECORD_SEED,
+                             delivered: str | None = None,
+                             output: str | None = None) -> DataFrame:
+    """Record copies to withdraw and to issue after late corrections to the history.
+
+    Only the station-days that the corrections can change are computed again.  ``delivered`` names
+    the table of an earlier all-towns run; without it, that run is made first.  The table with the
+    changes applied is written to ``output``, by default in a new run folder.
+    """
+    folder = run_folder(spark, "reissue")
+    towns, stations, obs, codes = _inputs(spark, tables_dir)
+    if delivered is None:
+        delivered = f"{folder}/delivered"
+        write_table(generate_weather(towns, stations, obs, codes, n=None, seed=seed), delivered)
+    valid = with_coordinates(towns).select("town_id", "latitude", "longitude")
+    dated = with_random_day(match_towns(valid, stations), seed).checkpoint(eager=True)
+    days = _record_days()
+    before, after = (records_from_matches(dated, rows, codes, *days) for rows in
+                     touched_observations(obs, read_updates(spark, tables_dir), *days))
+    changes = record_changes(before, after).checkpoint(eager=True)
+    write_table(apply_changes(spark.read.parquet(delivered), changes), output or f"{folder}/updated",
+                mode="errorifexists")
+    return changes
+
+
+def implausible_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-towns records with a reading that their station never had in that calendar month.
+
+    The monthly extremes are written as a table of their own, for use with other runs.
+    """
+    envelope = written_table(monthly_envelope(loaded_readings(spark, tables_dir)),
+                             f"{run_folder(spark, 'envelope')}/months")
+    return implausible_readings(_all_town_records(spark, tables_dir), envelope)

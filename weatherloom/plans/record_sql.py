@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from weatherloom.plans import sql_parts as q
+from weatherloom.plans.observation_sql import LOADED_READINGS_SQL, MERGE_OBSERVATION_UPDATES_SQL
 
 _VALID = q.valid_towns()
 
@@ -48,16 +49,23 @@ TOWN_WEATHER_ON_DAY_SQL = _records(_VALID, "DATE '2016-07-14'")
 TOWN_DAILY_WEATHER_2016_SQL = _records(
     _VALID, None, "o.oday BETWEEN DATE '2016-01-01' AND DATE '2016-12-31'")
 
-WEATHER_RECORD_LINES_SQL = f"""
-SELECT code || '|' || {q.label2('latitude')} || ',' || {q.label2('longitude')} || '|'
+
+
+def record_lines(records_sql: str) -> str:
+    """The delivered line of each of the given records."""
+    return f"""
+SELECT coalesce(code, '') || '|' || {q.label2('latitude')} || ',' || {q.label2('longitude')} || '|'
        || {q.sydney_stamp('day')} || '|' || condition || '|'
        || CASE WHEN temp_imputed THEN '20'
                ELSE CAST(CAST(round(CAST(avg_temp AS DECIMAL(38,12)), 1) AS DECIMAL(38,1))
                          AS VARCHAR) END
        || '|' || {q.plain('pressure')} || '|' || {q.plain('humidity')} AS line
-FROM ({GENERATE_WEATHER_RECORDS_SQL})
+FROM ({records_sql})
 """
 
+
+WEATHER_RECORD_LINES_SQL = record_lines(GENERATE_WEATHER_RECORDS_SQL)
+
 CONDITION_MIX_OF_RECORDS_SQL = f"""
 SELECT condition, count(*) AS records, count(*) FILTER (WHERE temp_imputed) AS default_temps,
        count(*) FILTER (WHERE pressure = 1001) AS pressure_1001, avg(avg_temp) AS mean_avg_temp
@@ -113,3 +121,38 @@ SELECT town_id, CAST(count(*) AS INTEGER) AS stations_used,
        sum(value / greatest(distance, 1)) / sum(1.0 / greatest(distance, 1)) AS max_temp
 FROM r WHERE k <= 3 GROUP BY town_id
 """
+
+_AFTER = f"""
+WITH merged AS ({MERGE_OBSERVATION_UPDATES_SQL}),
+after AS (WITH observations AS (SELECT *, strftime(day, '%Y-%m-%d') AS Date FROM merged)
+          SELECT * FROM ({GENERATE_WEATHER_ALL_TOWNS_SQL}))
+SELECT * FROM after
+"""
+
+REISSUED_WEATHER_RECORDS_SQL = f"""
+SELECT 'withdraw' AS change, * FROM (
+  SELECT * FROM ({GENERATE_WEATHER_ALL_TOWNS_SQL}) EXCEPT ALL SELECT * FROM ({_AFTER}))
+UNION ALL
+SELECT 'issue', * FROM (
+  SELECT * FROM ({_AFTER}) EXCEPT ALL SELECT * FROM ({GENERATE_WEATHER_ALL_TOWNS_SQL}))
+"""
+
+IMPLAUSIBLE_WEATHER_RECORDS_SQL = f"""
+WITH genuine AS (
+  SELECT station_name, month(day) AS month, unnest([
+    {{'reading': 'avg_temp', 'value': CASE WHEN min_temp IS NOT NULL AND max_temp IS NOT NULL
+                                           THEN avg_temp END}},
+    {{'reading': 'pressure', 'value': pressure_9am}},
+    {{'reading': 'humidity', 'value': humidity_9am}}]) AS g
+  FROM ({LOADED_READINGS_SQL})),
+envelope AS (SELECT station_name, month, g.reading AS reading, min(g.value) AS lowest,
+                    max(g.value) AS highest FROM genuine GROUP BY ALL),
+recorded AS (
+  SELECT town_id, station_name, day, unnest([{{'reading': 'avg_temp', 'value': avg_temp}},
+    {{'reading': 'pressure', 'value': pressure}}, {{'reading': 'humidity', 'value': humidity}}]) AS r
+  FROM ({GENERATE_WEATHER_ALL_TOWNS_SQL}))
+SELECT town_id, r.station_name, day, r.r.reading, r.r.value, lowest, highest
+FROM recorded r JOIN envelope e ON e.station_name = r.station_name AND e.month = month(r.day)
+                               AND e.reading = r.r.reading
+WHERE r.r.value < lowest OR r.r.value > highest
+"""

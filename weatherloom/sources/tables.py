@@ -35,6 +35,11 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     "observation_updates": (("update_id", "bigint"), ("batch_id", "bigint"),
                             ("delivered_at", "timestamp_ntz"), ("change", "string"))
     + tuple((c, "string") for c in OBSERVATION_COLUMNS),
+    # Text files of the record job under their own headings.
+    "place_file": (("name", "string"), ("state_code", "string"), ("latitude", "double"),
+                   ("longitude", "double")),
+    "station_file": (("City", "string"), ("latitude", "double"), ("longitude", "double")),
+    "code_file": (("Location_Name", "string"), ("IATA_ICAO_CODE", "string")),
 }
 
 
@@ -77,14 +82,15 @@ def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observation_updates")
 
 
-def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",",
-                   header: bool = True) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",") -> DataFrame:
     """Read delimited text with a header, binding columns by header name, never by position.
 
-    All fields are read as text and then cast to the table's declared types; numbers that do not
-    parse become null rather than failing the job.
+    Fields keep their text exactly, quoted ones included; a quote inside them is written twice.  An
+    empty field is null, and so is a number that does not parse.  All files of a folder must have
+    their columns in one order; one that differs ends the job instead of shifting its values.
     """
-    raw = (spark.read.option("header", header).option("sep", sep)
-           .option("inferSchema", False).csv(path))
-    return raw.select(*[F.col(f"`{name}`").try_cast(kind).alias(name)
+    reader = spark.read.options(header=True, sep=sep, quote='"', escape='"', inferSchema=False)
+    named = reader.csv(path).schema
+    raw = reader.schema(named).option("enforceSchema", False).csv(path)
+    return raw.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).try_cast(kind).alias(name)
                         for name, kind in SCHEMAS[table]])
