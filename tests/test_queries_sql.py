@@ -41,6 +41,7 @@ PAIRS = [
     (rj.nearest_station_with_data, rs.NEAREST_STATION_WITH_DATA_SQL),
     (rj.idw_town_temperature, rs.IDW_TOWN_TEMPERATURE_SQL),
     (rj.reissued_weather_records, rs.REISSUED_WEATHER_RECORDS_SQL),
+    (rj.town_weather_history, rs.TOWN_WEATHER_HISTORY_SQL),
     (rj.implausible_weather_records, rs.IMPLAUSIBLE_WEATHER_RECORDS_SQL),
     (oj.gap_filled_station_history, osq.GAP_FILLED_STATION_HISTORY_SQL),
     (oj.nearest_station_error, osq.NEAREST_STATION_ERROR_SQL),

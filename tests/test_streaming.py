@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import difference, duck_connection
 from weatherloom.plans import observation_sql as osq
 from weatherloom.plans import record_sql as rs
+from weatherloom.plans.merged_history import begin_history, merged_history
 from weatherloom.sources.tables import read_codes, read_observations, read_stations, read_updates
 from weatherloom.streaming import jobs
 from weatherloom.streaming import reference_sql as ssql
@@ -104,10 +105,11 @@ def test_delivery_lag_stream(spark, scratch, odd):
 
 def test_merge_stream_survives_restarts(spark, scratch, odd, odd_obs):
     updates = read_updates(spark, odd)
-    winners, ckpt = f"{scratch}/winners", f"{scratch}/ckpt"
+    history, ckpt = f"{scratch}/history", f"{scratch}/ckpt"
+    begin_history(odd_obs, history)
     _run_in_deliveries(spark, scratch, updates.unionByName(updates.limit(50)),
-                       lambda src: jobs.merge_updates_stream(spark, src, winners, ckpt, 1))
-    out = jobs.merged_history(spark, odd_obs, winners)
+                       lambda src: jobs.merge_updates_stream(spark, src, history, ckpt, 1))
+    out = merged_history(spark, history)
     assert difference(out, duck_connection(odd), osq.MERGE_OBSERVATION_UPDATES_SQL) is None
 
 

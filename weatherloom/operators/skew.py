@@ -39,3 +39,28 @@ def join_key_values(rows: DataFrame, values: DataFrame, keys: list[str], count:
     joined = dealt.join(cold, same(dealt, cold) & (dealt["_own"] == cold["_lane"]), "left")
     found = F.coalesce("_hot", "_found")
     return joined.select(*[F.col(c) for c in rows.columns], *[found[n].alias(n) for n in names])
+
+
+def join_in_parts(few: DataFrame, many: DataFrame, few_key: str, many_key: str, part_by: str,
+                  share: float = 0.01) -> DataFrame:
+    """Inner join in which a key that gives much of the result is cut into parts.
+
+    Such a key gives more than ``share`` of all joined rows.  Its rows of ``many`` are parted by the
+    hash of ``part_by``, and its rows of ``few`` are repeated for each part.  There are fewer than
+    ``1 / share`` such keys, so their list is broadcast.
+    """
+    size = (few.groupBy(F.col(few_key).alias("_key")).agg(F.count(F.lit(1)).alias("_few"))
+            .join(many.groupBy(F.col(many_key).alias("_key")).agg(F.count(F.lit(1)).alias("_many")),
+                  "_key").select("_key", (F.col("_few") * F.col("_many")).cast("double")
+                                 .alias("_rows"))).checkpoint(eager=True)
+    most = max(share * (size.agg(F.sum("_rows")).first()[0] or 0), 1.0)
+    hot = F.broadcast(size.where(F.col("_rows") > most).select(
+        "_key", F.ceil(F.col("_rows") / most).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    part = F.pmod(F.xxhash64(part_by), parts).cast("int")
+    parted = many.join(hot, F.col(many_key) == F.col("_key"), "left").select(
+        *many.columns, part.alias("_part"))
+    repeated = few.join(hot, F.col(few_key) == F.col("_key"), "left").select(
+        *few.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_of_part"))
+    met = (F.col(few_key) == F.col(many_key)) & (F.col("_of_part") == F.col("_part"))
+    return repeated.join(parted, met).drop("_part", "_of_part")

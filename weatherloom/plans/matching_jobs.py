@@ -21,6 +21,7 @@ from weatherloom.operators.matching import (
 )
 from weatherloom.operators.models import town_clusters
 from weatherloom.operators.sampling import sample_exact
+from weatherloom.operators.skew import join_key_values
 from weatherloom.functions.geo import great_circle_miles
 from weatherloom.operators.spatial import (
     DEFAULT_MAX_BROADCAST_STATIONS,
@@ -192,16 +193,12 @@ def town_random_days(spark: SparkSession, tables_dir: str, seed: int = RECORD_SE
 
 
 def town_place_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place key (name + state, no separator) of every town and how many towns share it.
-
-    Shared-key counts come from an aggregation joined back, not a window, so a key held by a
-    third of the towns is counted map-side and never lands whole in one task.
-    """
+    """The place key (name + state, no separator) of every town and how many towns share it."""
     towns = read_towns(spark, tables_dir).withColumn("place_key", place_key())
-    counts = (towns.where(F.col("place_key").isNotNull()).groupBy("place_key")
-              .agg(F.count(F.lit(1)).alias("key_count")))
-    return towns.join(counts, "place_key", "left").select(
-        "town_id", "place_key", "latitude", "longitude", "key_count")
+    counts = towns.groupBy("place_key").agg(F.count(F.lit(1)).alias("key_count"))
+    return join_key_values(towns, counts, ["place_key"], "key_count", ["town_id"]).select(
+        "town_id", "place_key", "latitude", "longitude",
+        F.when(F.col("place_key").isNotNull(), F.col("key_count")).alias("key_count"))
 
 
 def town_coordinate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from weatherloom.operators.observations import (
     with_parsed,
     with_record_fields,
 )
-from weatherloom.operators.updates import merge_updates
+from weatherloom.plans.merged_history import begin_history, merge_into_history, merged_history
 from weatherloom.sources.sinks import written_table
 from weatherloom.sources.tables import (
     OBSERVATION_COLUMNS,
@@ -124,9 +124,11 @@ def observation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_observation_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history after the late deliveries and corrections, written as a table of its own."""
-    merged = merge_updates(_obs(spark, tables_dir), read_updates(spark, tables_dir))
-    return written_table(merged, f"{run_folder(spark, 'merged-history')}/observations")
+    """The history table after the late deliveries and corrections were merged into it."""
+    path = f"{run_folder(spark, 'merged-history')}/observations"
+    begin_history(_obs(spark, tables_dir), path)
+    merge_into_history(path, read_updates(spark, tables_dir), "all updates")
+    return merged_history(spark, path)
 
 
 def condition_counts_by_station_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from weatherloom.operators.plausibility import implausible_readings, monthly_env
 from weatherloom.operators.reissue import apply_changes, record_changes, touched_observations
 from weatherloom.functions.parsing import parse_number
 from weatherloom.plans.observation_jobs import loaded_readings
+from weatherloom.plans.station_store import observations_of_stations, write_by_station
 from weatherloom.plans.incremental import DEFAULT_SLICES, records_in_slices
 from weatherloom.sources.workspace import run_folder
 from weatherloom.operators.sampling import check_size
@@ -30,6 +31,7 @@ from weatherloom.plans.records import (
     daily_weather,
     generate_weather,
     records_from_matches,
+    records_of_all_days,
     write_records,
 )
 from weatherloom.sources.sinks import read_lines, write_table, written_table
@@ -300,3 +302,24 @@ def implausible_weather_records(spark: SparkSession, tables_dir: str) -> DataFra
     envelope = written_table(monthly_envelope(loaded_readings(spark, tables_dir)),
                              f"{run_folder(spark, 'envelope')}/months")
     return implausible_readings(_all_town_records(spark, tables_dir), envelope)
+
+
+def town_weather_history(spark: SparkSession, tables_dir: str, town_id: int | None = None,
+                         history: str | None = None) -> DataFrame:
+    """Records of one town for every day its nearest station ever reported.
+
+    ``history`` names a table of ``write_by_station``, of which a report reads one partition; without
+    it, the table is written first.  By default the town is the one with the smallest id that has
+    coordinates.  An unknown town, or one without coordinates, has no rows.
+    """
+    towns, stations, obs, codes = _inputs(spark, tables_dir)
+    if history is None:
+        history = f"{run_folder(spark, 'history-by-station')}/observations"
+        write_by_station(obs, history)
+    towns = with_coordinates(towns)
+    chosen = (towns.orderBy("town_id").limit(1) if town_id is None
+              else towns.where(F.col("town_id") == town_id))
+    matched = match_towns(chosen.select("town_id", "latitude", "longitude"), stations)
+    found = matched.checkpoint(eager=True)
+    names = [row["station_name"] for row in found.select("station_name").distinct().collect()]
+    return records_of_all_days(found, observations_of_stations(spark, history, names), codes)

@@ -156,3 +156,6 @@ FROM recorded r JOIN envelope e ON e.station_name = r.station_name AND e.month =
                                AND e.reading = r.r.reading
 WHERE r.r.value < lowest OR r.r.value > highest
 """
+
+TOWN_WEATHER_HISTORY_SQL = _records(f"SELECT * FROM ({_VALID}) v ORDER BY town_id LIMIT 1", None,
+                                    "o.oday IS NOT NULL")

@@ -22,8 +22,14 @@ from weatherloom.functions.draws import RECORD_DAY_COUNT, RECORD_YEAR_START
 from weatherloom.functions.formatting import RECORD_TIME_ZONE, record_line
 from weatherloom.functions.geo import round_half_away
 from weatherloom.operators.matching import RECORD_SEED, match_towns, with_coordinates, with_random_day
-from weatherloom.operators.observations import attach_codes, observations_between, with_record_fields
+from weatherloom.operators.observations import (
+    attach_codes,
+    observations_between,
+    with_parsed,
+    with_record_fields,
+)
 from weatherloom.operators.sampling import sample_exact
+from weatherloom.operators.skew import join_in_parts
 from weatherloom.operators.spatial import plan_search
 from weatherloom.sources.sinks import write_lines
 
@@ -47,6 +53,25 @@ def _record_days(first: _dt.date | None = None, days: int | None = None):
     return first, last
 
 
+def _as_records(joined: DataFrame, codes: DataFrame) -> DataFrame:
+    """Attach the codes to towns joined with their observations and select the record columns."""
+    return attach_codes(joined, codes).select(
+        "town_id", "code",
+        round_half_away("latitude", 2).alias("latitude"),
+        round_half_away("longitude", 2).alias("longitude"),
+        "day", "condition", "avg_temp", "temp_imputed", "pressure", "humidity",
+        "station_name", "distance",
+    )
+
+
+def records_of_all_days(matched: DataFrame, observations: DataFrame, codes: DataFrame) -> DataFrame:
+    """Records of a few matched towns for every valid day of the given observations."""
+    obs = with_record_fields(with_parsed(observations)).where("day is not null").select(
+        F.col("Location").alias("_loc"), "day", "condition", "avg_temp", "temp_imputed", "pressure",
+        "humidity")
+    return _as_records(matched.join(obs, F.col("station_name") == F.col("_loc")).drop("_loc"), codes)
+
+
 def records_from_matches(dated: DataFrame, observations: DataFrame, codes: DataFrame,
                          first: _dt.date, last: _dt.date, by_day: bool = True) -> DataFrame:
     """Join matched towns to their station's observations and codes and derive the fields.
@@ -63,16 +88,10 @@ def records_from_matches(dated: DataFrame, observations: DataFrame, codes: DataF
         cond = (F.col("station_name") == F.col("_loc")) & (F.col("day") == F.col("_day"))
         joined = towns.join(obs, cond, "inner").drop("_loc", "_day")
     else:
-        joined = (towns.join(obs, F.col("station_name") == F.col("_loc"), "inner")
+        # A station that serves many towns meets all of them on each of its days.
+        joined = (join_in_parts(towns.checkpoint(eager=True), obs, "station_name", "_loc", "_day")
                   .withColumnRenamed("_day", "day").drop("_loc"))
-    with_code = attach_codes(joined, codes)
-    return with_code.select(
-        "town_id", "code",
-        round_half_away("latitude", 2).alias("latitude"),
-        round_half_away("longitude", 2).alias("longitude"),
-        "day", "condition", "avg_temp", "temp_imputed", "pressure", "humidity",
-        "station_name", "distance",
-    )
+    return _as_records(joined, codes)
 
 
 def generate_weather(towns: DataFrame, stations: DataFrame, observations: DataFrame,

@@ -28,8 +28,8 @@ from weatherloom.operators.observations import (
     with_parsed,
     with_record_fields,
 )
-from weatherloom.operators.updates import keyed_history, merge_winners, newer_winners, winning_updates
-from weatherloom.sources.tables import OBSERVATION_COLUMNS, READING_COLUMNS, ddl, typed
+from weatherloom.plans.merged_history import merge_into_history
+from weatherloom.sources.tables import OBSERVATION_COLUMNS, ddl, typed
 from weatherloom.streaming.tables import VersionedTable, fold_batches, replace_keys
 
 RAIN_ALERT_MM = 50
@@ -245,30 +245,17 @@ def monthly_station_climate_stream(spark: SparkSession, source: str, table: str,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-WINNERS_SCHEMA = ("location string, day date, change string, "
-                  + ", ".join(f"`{c}` string" for c in READING_COLUMNS)
-                  + ", delivered_at timestamp_ntz, update_id bigint")
-
-
-def merge_updates_stream(spark: SparkSession, source: str, winners_table: str, checkpoint: str,
+def merge_updates_stream(spark: SparkSession, source: str, history: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Fold arriving updates into the table of winning updates per station-day.
+    """Merge arriving updates into the history table that ``begin_history`` wrote.
 
-    Folding keeps, per key, the update with the latest (delivered_at, update_id), so re-sent and
-    very late rows are harmless and a re-run batch gives the same table.  ``merged_history``
-    applies the winners to the observation history.
+    Per station-day the update with the latest (delivered_at, update_id) holds, so re-sent and very
+    late rows are harmless, and a batch that runs again after a stop is applied once.
     """
     upd = read_stream(spark, source, "observation_updates", max_files_per_trigger)
-    sink = VersionedTable(spark, winners_table, WINNERS_SCHEMA)
-
-    def combine(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return newer_winners(previous, winning_updates(batch))
-
-    return (upd.writeStream.foreachBatch(fold_batches(sink, combine))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_history(history, batch, f"batch {batch_id}")
 
-def merged_history(spark: SparkSession, observations: DataFrame, winners_table: str) -> DataFrame:
-    """The observation history with the winning updates applied."""
-    winners = VersionedTable(spark, winners_table, WINNERS_SCHEMA).read()
-    return merge_winners(keyed_history(observations), winners)
+    return (upd.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -22,6 +22,7 @@ from weatherloom.sources.tables import (
     table_path,
 )
 from weatherloom.sources.workspace import run_folder
+from weatherloom.plans.merged_history import begin_history, merged_history
 from weatherloom.plans.records import RECORD_SCHEMA
 from weatherloom.streaming import jobs
 from weatherloom.streaming.tables import VersionedTable
@@ -116,10 +117,11 @@ def stream_monthly_station_climate(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_merge_observation_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "merge-observation-updates")
+    begin_history(read_observations(spark, tables_dir), f"{run}/history")
     jobs.run_until_caught_up(jobs.merge_updates_stream(
-        spark, table_source(tables_dir, "observation_updates"), f"{run}/winners",
+        spark, table_source(tables_dir, "observation_updates"), f"{run}/history",
         f"{run}/checkpoint"))
-    return jobs.merged_history(spark, read_observations(spark, tables_dir), f"{run}/winners")
+    return merged_history(spark, f"{run}/history")
 
 
 def incremental_observation_load(spark: SparkSession, tables_dir: str) -> DataFrame:
