@@ -1,12 +1,12 @@
 """Spatial operators: the grid search must equal the plain rank-everything definition."""
 
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from weatherloom.functions.geo import Grid
 from weatherloom.operators.spatial import (
     Tolerance,
     distance_matrix,
@@ -70,22 +70,20 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
+@pytest.mark.parametrize("width", [None, 0.001, 8.0])
 @pytest.mark.parametrize("k", [1, 3])
-def test_nearest_equals_brute_force(spark, geo, broadcast, k):
+def test_nearest_equals_brute_force(spark, geo, width, k):
     towns, stations = geo
-    plan = replace(plan_search(stations, k=k), broadcast=broadcast)
+    plan = Grid.for_width(width) if width else plan_search(stations, k=k)
     got = nearest_stations(towns, stations, k=k, plan=plan, keep_rank=True)
     want = _brute_ranked(towns, stations).where(F.col("rank") <= k)
     cols = ["town_id", "rank", "station_id", "distance"]
     assert _rows(got, cols) == _rows(want, cols)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_within_radius_equals_brute_force(spark, geo, broadcast):
+def test_within_radius_equals_brute_force(spark, geo):
     towns, stations = geo
-    plan = replace(plan_search(stations, radius=300), broadcast=broadcast)
-    got = stations_within(towns, stations, 300, plan=plan)
+    got = stations_within(towns, stations, 300)
     want = _brute_ranked(towns, stations).where(F.col("distance") <= 300)
     cols = ["town_id", "station_id", "distance"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -120,17 +118,14 @@ def test_no_station_gives_no_rows(spark):
 def test_tolerance_bound_holds(spark, geo):
     towns, stations = geo
     best = {r["town_id"]: r["distance"] for r in nearest_stations(towns, stations).collect()}
-    for broadcast in (True, False):
-        plan = replace(plan_search(stations), broadcast=broadcast)
-        approx = nearest_stations(towns, stations, tolerance=Tolerance(1.02, 1.0), plan=plan)
-        truth = distance_matrix(towns, stations).select("town_id", "station_id", "distance")
-        got = approx.select("town_id", "station_id", F.col("distance").alias("d")).join(
-            truth, ["town_id", "station_id"])
-        rows = got.collect()
-        assert len(rows) == len(best)
-        for r in rows:
-            assert r["d"] == r["distance"]
-            assert r["d"] <= 1.02 * best[r["town_id"]] + 1
+    approx = nearest_stations(towns, stations, tolerance=Tolerance(1.02, 1.0))
+    truth = distance_matrix(towns, stations).select("town_id", "station_id", "distance")
+    rows = approx.select("town_id", "station_id", F.col("distance").alias("d")).join(
+        truth, ["town_id", "station_id"]).collect()
+    assert len(rows) == len(best)
+    for r in rows:
+        assert r["d"] == r["distance"]
+        assert r["d"] <= 1.02 * best[r["town_id"]] + 1
 
 
 def test_result_survives_repartitioning(spark, geo):
@@ -147,26 +142,31 @@ def test_match_on_restricts_candidates(spark):
     stations = spark.createDataFrame(
         [(1, "Near", 0.0, 0.1, 1), (2, "Far", 0.0, 2.0, 1), (2, "Far", 0.0, 2.0, 2)],
         STATION_SCHEMA + ", day int")
-    for broadcast in (True, False):
-        plan = replace(plan_search(stations, match_on=("day",)), broadcast=broadcast)
-        got = nearest_stations(towns, stations, match_on=("day",), plan=plan)
-        assert _rows(got, ["town_id", "station_name"]) == [(1, "Near"), (2, "Far")]
+    got = nearest_stations(towns, stations, match_on=("day",))
+    assert _rows(got, ["town_id", "station_name"]) == [(1, "Near"), (2, "Far")]
 
 
-def test_broadcast_plan_has_no_product_or_python(spark, geo):
-    towns, stations = geo
-    plan_text = nearest_stations(towns, stations)._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan_text
-    assert "BatchEvalPython" not in plan_text
-    # The only shuffle groups the (small) station table into cell arrays; towns are never moved.
-    assert "hashpartitioning(town_id" not in plan_text
-
-
-def test_dense_grid_sizing_keeps_results(spark, geo):
-    towns, stations = geo
-    plan = plan_search(stations, max_broadcast=10)  # forces the shuffled plan and dense sizing
-    assert not plan.broadcast
-    got = nearest_stations(towns, stations, plan=plan)
-    want = _brute_ranked(towns, stations).where(F.col("rank") == 1)
-    assert _rows(got, ["town_id", "station_id", "distance"]) == \
-        _rows(want, ["town_id", "station_id", "distance"])
+def test_towns_far_from_all_stations_are_spread_over_tasks(spark):
+    """Made-up towns on one far-off point, which only the coarsest grid can answer."""
+    rnd = random.Random(4)
+    stations = spark.createDataFrame(
+        [(k, f"S{k}", rnd.uniform(-35, -25), rnd.uniform(130, 140)) for k in range(400)],
+        STATION_SCHEMA)
+    towns = spark.createDataFrame([(k, 60.0, -40.0) for k in range(3000)], TOWN_SCHEMA)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join small partitions
+        found = nearest_stations(towns, stations).selectExpr(
+            "*", "spark_partition_id() part").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(found) == 3000 and len({r["station_id"] for r in found}) == 1
+    assert len({r["part"] for r in found}) > 1
+
+
+def test_the_grid_is_refined_where_stations_crowd(spark):
+    crowd = spark.range(3000).selectExpr("id station_id", "concat('S', id) station_name",
+                                         "-30 + id * 1e-5 latitude", "140 + id % 7 * 1e-5 longitude")
+    spread = spark.range(100).selectExpr("id + 9000 station_id", "concat('T', id) station_name",
+                                         "-40 + id * 0.2D latitude", "120 + id * 0.2D longitude")
+    assert plan_search(crowd.union(spread)).width < 0.01

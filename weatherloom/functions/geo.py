@@ -111,7 +111,7 @@ class Grid:
 
     @classmethod
     def for_width(cls, degrees: float) -> "Grid":
-        degrees = min(max(degrees, 0.01), 360.0)
+        degrees = min(max(degrees, 0.001), 360.0)
         return cls(max(1, round(360.0 / degrees)))
 
     @property

@@ -42,12 +42,13 @@ def join_key_values(rows: DataFrame, values: DataFrame, keys: list[str], count:
 
 
 def join_in_parts(few: DataFrame, many: DataFrame, few_key: str, many_key: str, part_by: str,
-                  share: float = 0.01) -> DataFrame:
-    """Inner join in which a key that gives much of the result is cut into parts.
+                  share: float = 0.01, how: str = "inner") -> DataFrame:
+    """Inner or left join in which a key that gives much of the result is cut into parts.
 
     Such a key gives more than ``share`` of all joined rows.  Its rows of ``many`` are parted by the
     hash of ``part_by``, and its rows of ``few`` are repeated for each part.  There are fewer than
-    ``1 / share`` such keys, so their list is broadcast.
+    ``1 / share`` such keys, so their list is broadcast.  In a left join a row may come back without
+    a match from one part and with matches from others.
     """
     size = (few.groupBy(F.col(few_key).alias("_key")).agg(F.count(F.lit(1)).alias("_few"))
             .join(many.groupBy(F.col(many_key).alias("_key")).agg(F.count(F.lit(1)).alias("_many")),
@@ -63,4 +64,4 @@ def join_in_parts(few: DataFrame, many: DataFrame, few_key: str, many_key: str,
     repeated = few.join(hot, F.col(few_key) == F.col("_key"), "left").select(
         *few.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_of_part"))
     met = (F.col(few_key) == F.col(many_key)) & (F.col("_of_part") == F.col("_part"))
-    return repeated.join(parted, met).drop("_part", "_of_part")
+    return repeated.join(parted, met, how).drop("_part", "_of_part")

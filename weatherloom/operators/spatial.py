@@ -6,17 +6,18 @@ The nearest-station search is exact without comparing every place with every sta
    from every place, so the others can never be chosen.
 2. Stations are bucketed into a lat/lon grid.  Its cells are sized from the station density and,
    where stations crowd together, made finer until no cell holds more than ``CELL_LIMIT``
-   positions; grids four times coarser follow for sparse areas.
+   positions.
 3. Each place is compared only with the stations of the 3 x 3 block of cells around it.  The grid
    gives a proven lower bound ``rho`` on the distance from the place to anything outside its
    block (``Grid.covered_miles``).  Distances are whole miles and ties go to the smaller station
    name, so the block's answer is final when its k-th distance ``d`` satisfies ``d + 1 <= rho``:
    every outside station is then at least one whole mile farther.
-4. A place whose block proves nothing tries the next, coarser grid.  When the station table's
-   row count is within ``max_broadcast``, every grid is a broadcast table of candidate arrays,
-   the places are never shuffled, and a place left over after the last grid compares with all
-   stations.  Otherwise the grids are joined by shuffle, level by level, until the block covers
-   the whole sphere.
+4. A place whose block proves nothing tries the next grid, four times coarser, until the block
+   covers the sphere.  These few places may meet very many stations, so the stations of a crowded
+   cell are dealt out by hash and each part gives its own best.
+
+The method is the same for any number of stations; Spark broadcasts the smaller side of a join by its
+own size limit.
 
 Candidates are ordered by (distance, station_name, station_id), which always picks one of the
 answers a whole-mile ranking allows and makes the result deterministic.
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,10 +40,8 @@ from weatherloom.functions.geo import (
     miles_from_trig,
     sphere_position,
 )
+from weatherloom.operators.skew import join_in_parts
 
-# Largest station table compared through broadcast arrays; beyond it the grid is joined by
-# shuffle.  Each station appears in at most nine cells, so the broadcast stays under ~40 MB.
-DEFAULT_MAX_BROADCAST_STATIONS = 50_000
 # Stations per cell the grid aims for.
 STATIONS_PER_CELL = 4
 # A cell holding more distinct station positions than this is refined: each place then
@@ -49,8 +49,6 @@ STATIONS_PER_CELL = 4
 CELL_LIMIT = 64
 # Finest cell width, in degrees (about 0.07 miles).
 MIN_CELL_DEGREES = 0.001
-# Most grids in one broadcast search, finest first, each four times coarser than the last.
-MAX_LEVELS = 6
 
 
 @dataclass(frozen=True)
@@ -75,23 +73,6 @@ class Tolerance:
     absolute: float = 1.0
 
 
-@dataclass(frozen=True)
-class SearchPlan:
-    """How a search runs: broadcast arrays or shuffled grid joins, and its grids.
-
-    ``grids`` runs from fine to coarse.  The finest is sized so that even the densest cells
-    hold a few stations; a place is answered by the first grid whose block proves the answer.
-    """
-
-    broadcast: bool
-    grids: tuple[Grid, ...]
-    station_count: int
-
-    @property
-    def grid(self) -> Grid:
-        return self.grids[0]
-
-
 def _prepared_stations(stations: DataFrame, sc: StationColumns,
                        match_on: tuple[str, ...] = ()) -> DataFrame:
     """Stations with usable coordinates, their sphere position and precomputed trigonometry."""
@@ -124,10 +105,8 @@ def _thin_colocated(st: DataFrame, k: int, match_on: tuple[str, ...]) -> DataFra
 
 
 def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: int = 1,
-                radius: float | None = None,
-                max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS,
-                match_on: tuple[str, ...] = ()) -> SearchPlan:
-    """Count the usable stations and size the grids from their density (small aggregates).
+                radius: float | None = None, match_on: tuple[str, ...] = ()) -> Grid:
+    """The finest grid of a search, sized from the density of the usable stations.
 
     With ``match_on`` the station rows are split into groups (e.g. one per day) and the density
     is that of one group.
@@ -142,28 +121,17 @@ def plan_search(stations: DataFrame, sc: StationColumns = StationColumns(), k: i
         F.percentile_approx("_s_nlon", [0.02, 0.98], 1000).alias("lon"),
     ).first()
     n = int(row["n"])
-    per_cell = max(STATIONS_PER_CELL, 2 * k)
     if n == 0:
-        width = 90.0
-    else:
-        lat_span = max(row["lat"][1] - row["lat"][0], 1.0)
-        lon_span = max(row["lon"][1] - row["lon"][0], 1.0)
-        per_group = max(n / max(int(row["g"]), 1), 1.0)
-        width = math.sqrt(lat_span * lon_span * per_cell / per_group)
-    broadcast = n <= max_broadcast
+        return Grid.for_width(360.0)
+    per_cell = max(STATIONS_PER_CELL, 2 * k)
+    lat_span = max(row["lat"][1] - row["lat"][0], 1.0)
+    lon_span = max(row["lon"][1] - row["lon"][0], 1.0)
+    per_group = max(n / max(int(row["g"]), 1), 1.0)
+    width = math.sqrt(lat_span * lon_span * per_cell / per_group)
     if radius is not None:
         # Wide enough that the block covers the radius up to 60 degrees of latitude.
-        width = max(width, 2.0 * (radius + 1.0) / MILES_PER_DEGREE)
-        return SearchPlan(broadcast, (Grid.for_width(min(width, 90.0)),), n)
-    width = min(max(width, 0.05), 90.0)
-    # Stations cluster: the finest grid is sized for the densest cells, so no block holds a
-    # large share of the stations; places in sparse areas resolve on the coarser grids.
-    finest = _dense_width(prepared, width, per_cell, match_on) if n else width
-    grids = [Grid.for_width(finest)]
-    while (grids[-1].width < 4 * width and finest < width and len(grids) < MAX_LEVELS
-           and not grids[-1].covers_sphere):
-        grids.append(grids[-1].coarser(4))
-    return SearchPlan(broadcast, tuple(grids), n)
+        return Grid.for_width(min(max(width, 2.0 * (radius + 1.0) / MILES_PER_DEGREE), 90.0))
+    return Grid.for_width(_dense_width(prepared, min(max(width, 0.05), 90.0), per_cell, match_on))
 
 
 def _dense_width(prepared: DataFrame, width: float, per_cell: int,
@@ -171,16 +139,15 @@ def _dense_width(prepared: DataFrame, width: float, per_cell: int,
     """Shrink ``width`` until the fullest cell holds at most ``CELL_LIMIT`` distinct station
     positions (one aggregate over the station table per step; usually one step)."""
     spot = F.struct("_s_sin", "_s_cos", "_s_lon")
-    for _ in range(4):
+    while True:
         grid = Grid.for_width(width)
         keys = [grid.cell(F.col("_s_nlat"), F.col("_s_nlon")).alias("_cell"),
                 *[F.col(f"_m_{c}") for c in match_on]]
         fullest = (prepared.groupBy(*keys).agg(F.count_distinct(spot).alias("_n"))
                    .agg(F.max("_n")).first()[0] or 0)
         if fullest <= max(CELL_LIMIT, 2 * per_cell) or width <= MIN_CELL_DEGREES:
-            break
+            return width
         width = max(width * math.sqrt(CELL_LIMIT / 2 / fullest), MIN_CELL_DEGREES)
-    return width
 
 
 def _prepared_points(points: DataFrame, key: str, lat: str, lon: str,
@@ -197,65 +164,21 @@ def _prepared_points(points: DataFrame, key: str, lat: str, lon: str,
             .withColumn("_p_lon", F.radians(lo)))
 
 
-_HELPER_COLUMNS = ("_p_nlat", "_p_nlon", "_p_sin", "_p_cos", "_p_lon", "_p_cell", "_p_rho",
-                   "_p_row", "_p_col")
-
-
-def _with_cell(pts: DataFrame, grid: Grid, suffix: str = "") -> DataFrame:
+def _with_cell(pts: DataFrame, grid: Grid) -> DataFrame:
     """Add the point's cell key and the covered distance of its block (row and column are
     computed once and reused by both)."""
     return (pts.withColumn("_p_row", grid.row(F.col("_p_nlat")))
             .withColumn("_p_col", grid.column(F.col("_p_nlon")))
-            .withColumn("_p_cell" + suffix, Grid.key(F.col("_p_row"), F.col("_p_col")))
-            .withColumn("_p_rho" + suffix,
-                        grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"),
-                                           F.col("_p_row"), F.col("_p_col")))
+            .withColumn("_p_cell", Grid.key(F.col("_p_row"), F.col("_p_col")))
+            .withColumn("_p_rho", grid.covered_miles(F.col("_p_nlat"), F.col("_p_nlon"),
+                                                     F.col("_p_row"), F.col("_p_col")))
             .drop("_p_row", "_p_col"))
 
 
-def _station_block(grid: Grid) -> Column:
-    return grid.block_of(grid.row(F.col("_s_nlat")), grid.column(F.col("_s_nlon")))
-
-
-def _pair_miles(s) -> Column:
-    """Whole miles between the current point and station struct/row ``s``."""
-    return miles_from_trig(F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
-                           s["_s_sin"], s["_s_cos"], s["_s_lon"])
-
-
-def _scored(arr: Column) -> Column:
-    return F.transform(arr, lambda s: F.struct(_pair_miles(s).alias("distance"),
-                                               s["_s_name"].alias("station_name"),
-                                               s["_s_key"].alias("station_key")))
-
-
-def _station_struct() -> Column:
-    return F.struct("_s_sin", "_s_cos", "_s_lon", "_s_name", "_s_key").alias("s")
-
-
-def _broadcast_arrays(st: DataFrame, grid: Grid,
-                      match_on: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Per-cell candidate arrays (each station in the nine cells around it) and the full array,
-    both per ``match_on`` group."""
-    groups = [f"_m_{c}" for c in match_on]
-    cells = (st.select(*groups,
-                       F.explode(_station_block(grid)).alias("_cell"),
-                       _station_struct())
-             .groupBy("_cell", *groups).agg(F.collect_list("s").alias("_cands")))
-    everything = st.groupBy(*groups).agg(F.collect_list(_station_struct()).alias("_all"))
-    return cells, everything
-
-
-def _output(df: DataFrame, base: list[str], best: Column, keep_rank: bool,
-            sc: StationColumns) -> DataFrame:
-    """Explode the chosen candidate array into rows of ``base`` columns plus the station."""
-    exploded = df.select(*base, F.posexplode(best).alias("_pos", "_m"))
-    cols = [F.col(c) for c in base]
-    if keep_rank:
-        cols.append((F.col("_pos") + 1).cast("int").alias("rank"))
-    cols += [F.col("_m.station_key").alias(sc.key), F.col("_m.station_name").alias(sc.name),
-             F.col("_m.distance").alias("distance")]
-    return exploded.select(*cols)
+def _with_miles(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("_d", miles_from_trig(
+        F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
+        F.col("_s_sin"), F.col("_s_cos"), F.col("_s_lon")))
 
 
 def _resolved(kth_distance: Column, count: Column, k: int, rho: Column,
@@ -270,8 +193,7 @@ def _resolved(kth_distance: Column, count: Column, k: int, rho: Column,
 def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 1, *,
                      key: str = "town_id", latitude: str = "latitude", longitude: str = "longitude",
                      station_columns: StationColumns = StationColumns(),
-                     tolerance: Tolerance | None = None, plan: SearchPlan | None = None,
-                     max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS,
+                     tolerance: Tolerance | None = None, plan: Grid | None = None,
                      keep_rank: bool | None = None,
                      match_on: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` nearest stations of every point with coordinates.
@@ -287,73 +209,61 @@ def nearest_stations(points: DataFrame, stations: DataFrame, k: int = 1, *,
     sc = station_columns
     keep_rank = (k > 1) if keep_rank is None else keep_rank
     match_on = tuple(match_on)
-    plan = plan or plan_search(stations, sc, k=k, max_broadcast=max_broadcast, match_on=match_on)
+    grid = plan or plan_search(stations, sc, k=k, match_on=match_on)
     st = _thin_colocated(_prepared_stations(stations, sc, match_on), k, match_on)
     pts = _prepared_points(points, key, latitude, longitude, match_on)
-    if plan.broadcast:
-        return _nearest_broadcast(pts, st, plan.grids, k, tolerance, keep_rank, sc,
-                                  list(points.columns), match_on)
-    return _nearest_shuffled(pts, st, plan.grid, k, key, tolerance, keep_rank, sc, match_on)
+    left, found = pts, []
+    while True:
+        p, s = _level_inputs(left, st, grid, not found, match_on)
+        if found:
+            p = p.withColumn("_p_group", F.struct("_p_cell", *match_on))
+            s = s.select(F.struct("_cell", *[f"_m_{c}" for c in match_on]).alias("_s_group"),
+                         "_s_key", "_s_name", "_s_sin", "_s_cos", "_s_lon")
+            pairs = join_in_parts(p, s, "_p_group", "_s_group", "_s_key", how="left").drop(
+                "_p_group", "_s_group")
+        else:
+            pairs = p.join(s, _pair_condition(match_on), "left")
+        top = _best_of_block(_with_miles(pairs), p.columns, key, k)
+        ok = F.lit(True) if grid.covers_sphere else F.coalesce(_resolved(
+            F.col("_kd"), F.col("_n"), k, F.col("_p_rho"), tolerance), F.lit(False))
+        top = top.withColumn("_ok", ok).checkpoint(eager=True)
+        found.append(top.where(F.col("_ok") & F.col("_s_key").isNotNull()))
+        left = top.where(~F.col("_ok") & (F.col("_r") == 1)).select(*pts.columns)
+        if left.isEmpty():
+            break
+        grid = grid.coarser(4)
+    cols = [F.col(c) for c in points.columns]
+    if keep_rank:
+        cols.append(F.col("_r").cast("int").alias("rank"))
+    cols += [F.col("_s_key").alias(sc.key), F.col("_s_name").alias(sc.name),
+             F.col("_d").alias("distance")]
+    return reduce(DataFrame.unionByName, [part.select(*cols) for part in found])
 
 
-def _best_k(arr: Column, k: int) -> Column:
-    """The k best (distance, name, key) of scored candidates, as an array."""
+def _best_of_block(pairs: DataFrame, columns: list[str], key: str, k: int) -> DataFrame:
+    """The ``k`` best candidates of each point with their rank ``_r``, their number ``_n`` and the
+    largest distance ``_kd`` among them; a point without candidates keeps one row without any."""
+    point = [c for c in columns if not c.startswith("_p_group")]
     if k == 1:
-        m = F.array_min(arr)
-        return F.when(m.isNull(), F.array()).otherwise(F.array(m))
-    return F.slice(F.array_sort(arr), 1, k)
-
-
-def _nearest_broadcast(pts, st, grids, k, tolerance, keep_rank, sc, base, match_on) -> DataFrame:
-    """Each grid of the ladder is a broadcast table of per-cell candidate arrays; a point takes
-    the answer of the first grid that proves it, else compares all stations.  The points are
-    never shuffled.  A point already answered joins the later grids with a null key, so it is
-    never handed their (larger) candidate arrays."""
-    p = pts
-    answered = None
-    for i, grid in enumerate(grids):
-        cells, _ = _broadcast_arrays(st, grid, match_on)
-        cells = (cells.withColumnRenamed("_cell", f"_cell{i}")
-                 .withColumnRenamed("_cands", f"_cands{i}"))
-        for c in match_on:
-            cells = cells.withColumnRenamed(f"_m_{c}", f"_m{i}_{c}")
-        p = _with_cell(p, grid, suffix=str(i))
-        key = F.col(f"_p_cell{i}") if answered is None else F.when(~answered, F.col(f"_p_cell{i}"))
-        p = p.withColumn(f"_k{i}", key)
-        cond = p[f"_k{i}"] == cells[f"_cell{i}"]
-        for c in match_on:
-            cond = cond & (p[c] == cells[f"_m{i}_{c}"])
-        p = p.join(F.broadcast(cells), cond, "left").drop(
-            f"_cell{i}", f"_k{i}", *[f"_m{i}_{c}" for c in match_on])
-        p = p.withColumn(f"_local{i}",
-                         _best_k(_scored(F.coalesce(F.col(f"_cands{i}"), F.array())), k)
-                         ).drop(f"_cands{i}")
-        local = F.col(f"_local{i}")
-        kth = F.element_at(local, F.least(F.size(local), F.lit(k)))["distance"]
-        ok = F.coalesce(_resolved(kth, F.size(local), k, F.col(f"_p_rho{i}"), tolerance),
-                        F.lit(False))
-        p = p.withColumn(f"_ok{i}", ok)
-        answered = F.col(f"_ok{i}") if answered is None else answered | F.col(f"_ok{i}")
-    _, everything = _broadcast_arrays(st, grids[0], match_on)
-    everything = everything.withColumn("_g", F.lit(1))
-    p = p.withColumn("_kg", F.when(~answered, F.lit(1)))
-    cond = p["_kg"] == everything["_g"]
-    for c in match_on:
-        cond = cond & (p[c] == everything[f"_m_{c}"])
-    p = p.join(F.broadcast(everything), cond, "left").drop(
-        "_g", "_kg", *[f"_m_{c}" for c in match_on])
-    fallback = F.filter(_best_k(_scored(F.coalesce(F.col("_all"), F.array())), k),
-                        lambda x: x.isNotNull())
-    choice = None
-    for i in range(len(grids)):
-        ok, local = F.col(f"_ok{i}"), F.col(f"_local{i}")
-        choice = F.when(ok, local) if choice is None else choice.when(ok, local)
-    return _output(p, base, choice.otherwise(fallback), keep_rank, sc)
+        # One best candidate per point: an aggregate that combines map-side right after the join.
+        # The point's own columns ride along with first(): the key is unique per point.
+        best = F.min(F.when(F.col("_s_key").isNotNull(), F.struct("_d", "_s_name", "_s_key")))
+        top = pairs.groupBy(key).agg(best.alias("_b"), *[F.first(c).alias(c) for c in point
+                                                         if c != key])
+        return top.select(*point, "_b.*", F.lit(1).alias("_r"),
+                          F.when(F.col("_b").isNotNull(), 1).otherwise(0).alias("_n"),
+                          F.col("_b._d").alias("_kd"))
+    order = Window.partitionBy(key).orderBy(F.col("_d").asc_nulls_last(), "_s_name", "_s_key")
+    top = pairs.select(*point, "_d", "_s_name", "_s_key", F.row_number().over(order).alias("_r"))
+    whole = Window.partitionBy(key)
+    return top.where(F.col("_r") <= k).withColumns({"_n": F.count("_s_key").over(whole),
+                                                    "_kd": F.max("_d").over(whole)})
 
 
 def _exploded_stations(st: DataFrame, grid: Grid, match_on: tuple[str, ...] = ()) -> DataFrame:
     return st.select(*[f"_m_{c}" for c in match_on],
-                     F.explode(_station_block(grid)).alias("_cell"),
+                     F.explode(grid.block_of(grid.row(F.col("_s_nlat")),
+                                             grid.column(F.col("_s_nlon")))).alias("_cell"),
                      "_s_key", "_s_name", "_s_sin", "_s_cos", "_s_lon")
 
 
@@ -379,161 +289,67 @@ def _pair_condition(match_on: tuple[str, ...]) -> Column:
     return cond
 
 
-def _nearest_shuffled(pts, st, grid, k, key, tolerance, keep_rank, sc, match_on=()) -> DataFrame:
-    """Grid joins level by level; each level's output is checkpointed to cut the lineage."""
-    results = []
-    pending = pts
-    first = True
-    while True:
-        p, s = _level_inputs(pending, st, grid, first, match_on)
-        pairs = p.join(s, _pair_condition(match_on)).withColumn(
-            "_d", miles_from_trig(F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
-                                  F.col("_s_sin"), F.col("_s_cos"), F.col("_s_lon")))
-        if k == 1:
-            # One best candidate per point: an aggregate that combines map-side right after the
-            # join, so the candidate pairs are never sorted or shuffled.
-            # The point's own columns ride along with first(): the key is unique per point.
-            carried = [c for c in p.columns if c not in (key, "_p_cell")]
-            best = (pairs.groupBy(key).agg(
-                F.min(F.struct("_d", "_s_name", "_s_key")).alias("_b"),
-                *[F.first(c).alias(c) for c in carried]))
-            top = best.select(*best.columns, F.col("_b._d").alias("_d"),
-                              F.col("_b._s_name").alias("_s_name"),
-                              F.col("_b._s_key").alias("_s_key"), F.lit(1).alias("_r"),
-                              F.lit(1).alias("_n"), F.col("_b._d").alias("_kd")).drop("_b")
-        else:
-            w = Window.partitionBy(key).orderBy("_d", "_s_name", "_s_key")
-            top = (pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
-            wk = Window.partitionBy(key)
-            top = (top.withColumn("_n", F.max("_r").over(wk))
-                   .withColumn("_kd", F.max("_d").over(wk)))
-        ok = F.lit(True) if grid.covers_sphere else _resolved(
-            F.col("_kd"), F.col("_n"), k, F.col("_p_rho"), tolerance)
-        top = top.withColumn("_ok", ok).checkpoint(eager=True)
-        done = top.where("_ok")
-        results.append(done)
-        if grid.covers_sphere:
-            break
-        pending = (p.drop("_p_cell", "_p_rho")
-                   .join(done.select(key).distinct(), key, "left_anti")).checkpoint(eager=True)
-        if pending.limit(1).count() == 0:
-            break
-        grid = grid.coarser(4)
-        first = False
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    base = [c for c in pts.columns if c not in _HELPER_COLUMNS]
-    cols = [F.col(c) for c in base]
-    if keep_rank:
-        cols.append(F.col("_r").cast("int").alias("rank"))
-    cols += [F.col("_s_key").alias(sc.key), F.col("_s_name").alias(sc.name),
-             F.col("_d").alias("distance")]
-    return out.select(*cols)
-
-
 def stations_within(points: DataFrame, stations: DataFrame, radius: float | None = None, *,
                     radius_column: str | None = None,
                     key: str = "town_id", latitude: str = "latitude", longitude: str = "longitude",
                     station_columns: StationColumns = StationColumns(),
-                    plan: SearchPlan | None = None,
-                    max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS) -> DataFrame:
+                    plan: Grid | None = None) -> DataFrame:
     """Distance-range join: every (point, station) pair at most ``radius`` whole miles apart.
 
     The radius is a constant or, with ``radius_column``, a column of the points.  A point whose
-    block covers ``radius + 1`` miles (``rho``) finds all its partners in the block; other
-    points are compared with all stations (broadcast plan) or retried on coarser grids (shuffle
-    plan).  Returns the point's columns plus station key, name and distance.
+    block covers ``radius + 1`` miles (``rho``) finds all its partners in the block; other points
+    try coarser grids.  Returns the point's columns plus station key, name and distance.
     """
     sc = station_columns
-    plan = plan or plan_search(stations, sc, radius=radius, max_broadcast=max_broadcast)
+    grid = plan or plan_search(stations, sc, radius=radius)
     st = _prepared_stations(stations, sc)
-    pts = _prepared_points(points, key, latitude, longitude)
+    left = _prepared_points(points, key, latitude, longitude)
     if radius_column is not None:
-        pts = pts.where(F.col(radius_column).isNotNull())
+        left = left.where(F.col(radius_column).isNotNull())
         r = F.col(radius_column)
     else:
         r = F.lit(float(radius))
     need = r + F.lit(1.0 + GRID_SLACK_MILES)
-    grid = plan.grid
-    if plan.broadcast:
-        cells, everything = _broadcast_arrays(st, grid)
-        p = _with_cell(pts, grid)
-        p = (p.join(F.broadcast(cells), p["_p_cell"] == cells["_cell"], "left")
-             .crossJoin(F.broadcast(everything)))
-        within = lambda arr: F.filter(_scored(arr), lambda x: x["distance"] <= r)
-        best = F.when(F.col("_p_rho") >= need, within(F.coalesce(F.col("_cands"), F.array()))
-                      ).otherwise(within(F.col("_all")))
-        return _output(p, list(points.columns), best, False, sc)
-    results = []
-    pending = pts
-    first = True
+    found = []
     while True:
-        p, s = _level_inputs(pending, st, grid, first)
+        p, s = _level_inputs(left, st, grid, not found)
         ok = F.lit(True) if grid.covers_sphere else F.col("_p_rho") >= need
         p = p.withColumn("_ok", ok).checkpoint(eager=True)
-        pairs = (p.where("_ok").join(s, F.col("_p_cell") == F.col("_cell"))
-                 .withColumn("_d", miles_from_trig(F.col("_p_sin"), F.col("_p_cos"), F.col("_p_lon"),
-                                                   F.col("_s_sin"), F.col("_s_cos"), F.col("_s_lon")))
-                 .where(F.col("_d") <= r))
-        results.append(pairs)
-        if grid.covers_sphere:
-            break
-        pending = p.where(~F.col("_ok")).drop("_ok", "_p_cell", "_p_rho")
-        if pending.limit(1).count() == 0:
+        pairs = p.where("_ok").join(s, F.col("_p_cell") == F.col("_cell"))
+        found.append(_with_miles(pairs).where(F.col("_d") <= r))
+        left = p.where(~F.col("_ok")).drop("_ok", "_p_cell", "_p_rho")
+        if left.isEmpty():
             break
         grid = grid.coarser(4)
-        first = False
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    base = [c for c in pts.columns if c not in _HELPER_COLUMNS]
-    return out.select(*base, F.col("_s_key").alias(sc.key), F.col("_s_name").alias(sc.name),
-                      F.col("_d").alias("distance"))
+    return reduce(DataFrame.unionByName, found).select(
+        *points.columns, F.col("_s_key").alias(sc.key), F.col("_s_name").alias(sc.name),
+        F.col("_d").alias("distance"))
 
 
 def distance_matrix(points: DataFrame, stations: DataFrame, *,
                     latitude: str = "latitude", longitude: str = "longitude",
-                    station_columns: StationColumns = StationColumns(),
-                    max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS,
-                    station_count: int | None = None) -> DataFrame:
+                    station_columns: StationColumns = StationColumns()) -> DataFrame:
     """Every point paired with every station and their whole-mile distance (null coordinates
-    give a null distance).  The output is the full product by definition; the station side is
-    broadcast when its checked row count allows, so the points are never shuffled."""
+    give a null distance).  The output is the full product by definition."""
     sc = station_columns
-    n = station_count if station_count is not None else stations.count()
     s = stations.select(F.col(sc.key).alias("_s_key"), F.col(sc.name).alias("_s_name"),
                         F.col(sc.latitude).alias("_s_lat"), F.col(sc.longitude).alias("_s_lon"))
-    if n <= max_broadcast:
-        s = F.broadcast(s)
-    pairs = points.crossJoin(s)
-    return pairs.withColumn("distance", great_circle_miles(latitude, longitude, "_s_lat", "_s_lon")) \
-        .drop("_s_lat", "_s_lon").withColumnRenamed("_s_key", sc.key) \
-        .withColumnRenamed("_s_name", sc.name)
+    miles = great_circle_miles(latitude, longitude, "_s_lat", "_s_lon")
+    return points.crossJoin(s).select(*points.columns, F.col("_s_key").alias(sc.key),
+                                      F.col("_s_name").alias(sc.name), miles.alias("distance"))
 
 
 def rank_all_stations(points: DataFrame, stations: DataFrame, *, key: str = "town_id",
                       latitude: str = "latitude", longitude: str = "longitude",
-                      station_columns: StationColumns = StationColumns(),
-                      max_broadcast: int = DEFAULT_MAX_BROADCAST_STATIONS) -> DataFrame:
+                      station_columns: StationColumns = StationColumns()) -> DataFrame:
     """Number every station with coordinates for each point, nearest first (rank 1, 2, ...).
 
-    The output has one row per (point, station) by definition.  With a broadcastable station
-    table each point sorts one array of all stations in place: no shuffle and no window.  Larger
-    tables fall back to the product with a ranking window partitioned by point.
+    The output has one row per (point, station) by definition.
     """
     sc = station_columns
-    st = _prepared_stations(stations, sc)
     pts = _prepared_points(points, key, latitude, longitude)
-    n = st.count()
-    if n <= max_broadcast:
-        everything = st.agg(F.collect_list(_station_struct()).alias("_all"))
-        p = pts.crossJoin(F.broadcast(everything))
-        return _output(p, list(points.columns), F.array_sort(_scored(F.col("_all"))), True, sc)
-    pairs = pts.crossJoin(st).withColumn("_d", _pair_miles(F.struct(
-        "_s_sin", "_s_cos", "_s_lon")))
-    w = Window.partitionBy(key).orderBy("_d", "_s_name", "_s_key")
-    base = [c for c in pts.columns if c not in _HELPER_COLUMNS]
-    return pairs.select(*base, F.row_number().over(w).cast("int").alias("rank"),
+    pairs = _with_miles(pts.crossJoin(_prepared_stations(stations, sc)))
+    order = Window.partitionBy(key).orderBy("_d", "_s_name", "_s_key")
+    return pairs.select(*points.columns, F.row_number().over(order).cast("int").alias("rank"),
                         F.col("_s_key").alias(sc.key), F.col("_s_name").alias(sc.name),
                         F.col("_d").alias("distance"))

@@ -24,14 +24,13 @@ from weatherloom.operators.sampling import sample_exact
 from weatherloom.operators.skew import join_key_values
 from weatherloom.functions.geo import great_circle_miles
 from weatherloom.operators.spatial import (
-    DEFAULT_MAX_BROADCAST_STATIONS,
     Tolerance,
     distance_matrix,
     nearest_stations,
     rank_all_stations,
     stations_within,
 )
-from weatherloom.plans.records import RECORD_SAMPLE_SIZE, fits
+from weatherloom.plans.records import RECORD_SAMPLE_SIZE
 from weatherloom.sources.sinks import write_table, written_table
 from weatherloom.sources.tables import read_stations, read_table, read_towns
 from weatherloom.sources.workspace import run_folder
@@ -90,8 +89,6 @@ def station_pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("longitude").alias("lon_a"))
     b = stations.select(F.col("station_id").alias("station_b"), F.col("latitude").alias("lat_b"),
                         F.col("longitude").alias("lon_b"))
-    if fits(b, DEFAULT_MAX_BROADCAST_STATIONS):
-        b = F.broadcast(b)
     return (a.join(b, F.col("station_a") < F.col("station_b"))
             .select("station_a", "station_b",
                     great_circle_miles("lat_a", "lon_a", "lat_b", "lon_b").alias("distance")))

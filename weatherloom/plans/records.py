@@ -4,11 +4,9 @@
 pipe-separated text and ``write_records`` writes the file.  Variants cover every valid town, one
 fixed day for all towns and every day of 2016.
 
-Plan shape (all towns, broadcastable station and code tables): the towns are scanned once and
-matched in place against broadcast station arrays; the observation history is pruned to the
-needed columns and to the record year at the Parquet scan, parsed, and equi-joined with the
-matched towns on (station name, day); the code table is a checked broadcast.  The only shuffle is
-the observation join, which AQE may turn into a broadcast at run time.
+Plan shape: the towns are matched by the grid search; the observation history is pruned to the needed
+columns and to the record year at the Parquet scan, parsed, and equi-joined with the matched towns on
+(station name, day), then with the codes.  Spark broadcasts whichever side is small enough.
 """
 
 from __future__ import annotations
@@ -42,11 +40,6 @@ RECORD_COLUMNS = ("town_id", "code", "latitude", "longitude", "day", "condition"
                   "temp_imputed", "pressure", "humidity", "station_name", "distance")
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _record_days(first: _dt.date | None = None, days: int | None = None):
     first = first or RECORD_YEAR_START
     last = first + _dt.timedelta(days=(days or RECORD_DAY_COUNT) - 1)
