@@ -1,6 +1,7 @@
 """Main text and web archives of small invented pages."""
 
 import hashlib
+import time
 
 from weatherloom.llm import page_text, warc
 
@@ -36,6 +37,37 @@ def test_main_text_in_elements_with_mixed_names(spark):
     assert page_text.main_text(side, trees) == ""
 
 
+def test_furniture_stays_out_however_much_text_it_holds(spark):
+    trees = page_text.train(pages_of(spark))
+    story = "<p>The river turns home, and it is late.</p><p>Birds and stones wait, they say.</p>" * 3
+    talk = "<p>I liked this one very much, thank you, and so did my aunt.</p>"
+    want = page_text.main_text(SHELL.format(f"<article>{story}</article>", 1), trees)
+    assert want.count("river") == 3
+    for opening in ('section id="comments"', "aside", "footer", 'div class="sidebar"',
+                    'div class="article-comments"', 'div class="related-content"',
+                    'div class="sidebar-content"', 'div class="ad-content"',
+                    'article class="comment"'):
+        for count in (1, 3, 25):
+            side = f"<{opening}>{talk * count}</{opening.split()[0]}>"
+            for body in (f"<article>{story}</article>{side}", f"{side}<article>{story}</article>",
+                         f"<article>{story}{side}</article>"):
+                assert page_text.main_text(SHELL.format(body, 1), trees) == want, (opening, count)
+
+
+def test_a_form_around_the_whole_page_hides_nothing(spark):
+    trees = page_text.train(pages_of(spark))
+    story = "<article><h1>Title</h1>" + "<p>The river turns home, and it is late." * 3 + "</article>"
+    page = SHELL.format(f"<form id=f><div class=widget>{story}</div></form>", 1)
+    assert page_text.main_text(page, trees).count("river") == 3
+
+
+def test_unclosed_tags_are_read_in_time():
+    for piece in ("<a ", '<a "', "<a b='", "<![CDATA[", "<!--", "<p", "<script>"):
+        start = time.perf_counter()
+        page_text.parse(piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - start < 20, piece
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>" + "x" * 2000
     rows = [(1, "u", long), (2, "v w", long), (3, None, long), (4, "u", "short"), (5, "u", "short"),

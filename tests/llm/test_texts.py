@@ -207,7 +207,10 @@ def test_personal_data_spans_and_redaction(spark):
         rows.drop("spans"), model).select("doc_id", personal_data.listed(F.col("strict")).alias(
             "found")).collect()}
     assert found == {1: "email:5:24,phone:28:45,card:52:71", 2: "", 3: "", 4: "ip:0:9"}
-    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(rows.drop("spans"), model).collect()}
+    clash = rows.selectExpr("*", "1 wide", "'s' strict", "2 _text")
+    redacted = personal_data.redact(clash, model)
+    assert redacted.drop("text").exceptAll(clash.drop("text")).isEmpty()
+    clean = {r["doc_id"]: r["text"] for r in redacted.collect()}
     assert clean[1] == "Ask é<email> or <phone>, card <card> at 10.0.0.300."
     assert clean[2] is None and clean[4] == "<ip>"
 

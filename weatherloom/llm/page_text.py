@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from weatherloom.llm.trees import BoostedTrees
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?/]?[a-zA-Z][^\s>/\"']*(?:[^>\"']|\"[^\"]*\"|'[^']*')*>",
+    r"|<[!?/]?[a-zA-Z][^\s<>/\"']*(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>",
     re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s>/\"']*)")
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -55,8 +55,10 @@ FURNITURE = frozenset(
 MAIN = frozenset("article main content post entry story articlebody text body-text".split())
 # Tags that mean furniture whatever else the element is called.
 NEVER = frozenset("head nav footer aside menu fieldset button label dialog".split())
-# Names such as no-sidebar tell what stands beside an element, not what it is.
-LAYOUT = re.compile(r"\b(?:no|has|with|without|hide)[-_]+[a-z]+")
+# Names of what readers wrote, never main text either.
+READERS = frozenset("comment comments reply replies respond discussion".split())
+# Names such as no-sidebar or comments-open tell what stands beside an element, not what it is.
+LAYOUT = re.compile(r"\b(?:no|has|with|without|hide)[-_]+[a-z]+|\b[a-z]+[-_]+(?:open|closed|enabled|off)\b")
 
 FEATURES = ["furniture", "main", "depth", "chars", "density", "links", "place", "siblings", "stops",
             "words_per_block", "heading", "paragraphs"]
@@ -69,6 +71,7 @@ class Node:
     depth: int
     furniture: bool = False
     main: bool = False
+    barred: bool = False  # nothing below can be main text
     place: int = 0
     children: int = 0
     parts: list[str | int] = field(default_factory=list)  # text, or the number of a child
@@ -78,6 +81,22 @@ class Node:
     blocks: int = 0
     nodes: int = 1
     paragraphs: int = 0
+    mains: int = 0  # elements below that are named for main text
+
+
+def _role(tag: str, named: str) -> tuple[bool, bool, bool]:
+    """Whether an element's names mean furniture, main text, and something that is never main text.
+
+    A name with any furniture word means furniture, such as related-content.  Where one name means
+    furniture and another main text, the look decides.
+    """
+    names = [set(re.split(r"[^a-z]+", name)) for name in [tag, *LAYOUT.sub("", named).split()]]
+    furniture = any(words & FURNITURE for words in names)
+    main = any(words & MAIN and not words & FURNITURE for words in names)
+    never = tag in NEVER or any(words & READERS for words in names)
+    if furniture and main and not never:
+        return False, False, False
+    return furniture, main and not never, never
 
 
 def parse(page: str | None) -> list[Node]:
@@ -123,11 +142,8 @@ def parse(page: str | None) -> list[Node]:
             open_.pop()
         parent = open_[-1]
         named = "" if tag in ("html", "body") else " ".join(NAMES.findall(m[0])).lower()
-        names = set(re.split(r"[^a-z]+", LAYOUT.sub("", named))) | {tag}
-        furniture, main = bool(names & FURNITURE), bool(names & MAIN)
-        if furniture and main and tag not in NEVER:  # such names tell nothing, the look decides
-            furniture = main = False
-        nodes.append(Node(tag, parent, len(open_), furniture, main, nodes[parent].children))
+        furniture, main, barred = _role(tag, named)
+        nodes.append(Node(tag, parent, len(open_), furniture, main, barred, nodes[parent].children))
         nodes[parent].children += 1
         nodes[parent].parts.append(len(nodes) - 1)
         if tag not in VOID:
@@ -137,7 +153,10 @@ def parse(page: str | None) -> list[Node]:
         n, up = nodes[k], nodes[nodes[k].parent]
         n.blocks += n.chars > 0 and not n.blocks
         n.paragraphs += n.tag == "p"
-        for name in ("chars", "link_chars", "stops", "blocks", "nodes", "paragraphs"):
+        # A form or widget around the whole page is no furniture.
+        n.barred |= n.furniture and not n.mains
+        n.mains += n.main
+        for name in ("chars", "link_chars", "stops", "blocks", "nodes", "paragraphs", "mains"):
             setattr(up, name, getattr(up, name) + getattr(n, name))
     return nodes
 
@@ -155,7 +174,8 @@ def node_features(nodes: list[Node]) -> np.ndarray:
 def choose(nodes: list[Node], odds: np.ndarray) -> list[bool]:
     """Nodes whose own text is main text, by the choice with the largest sum of log odds.
 
-    A node is main text, dropped, or a frame whose children decide for themselves.  Children of
+    A node is main text, dropped, or a frame whose children decide for themselves; a barred one is always
+    dropped.  Children of
     dropped nodes are dropped; children of main text are main text or dropped.  Only nodes with text
     of their own gain anything by their choice.
     """
@@ -166,6 +186,8 @@ def choose(nodes: list[Node], odds: np.ndarray) -> list[bool]:
         keep[k] += own
         drop[k] -= own
         frame[k] -= any(isinstance(p, str) and not p.isspace() for p in nodes[k].parts) * 1e3
+        if nodes[k].barred:
+            keep[k] = frame[k] = -np.inf
         if k:
             up = nodes[k].parent
             keep[up] += max(keep[k], drop[k])

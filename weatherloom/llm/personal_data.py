@@ -206,7 +206,7 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
     stay null; other columns are untouched.
     """
     names = F.array(*map(F.lit, KINDS))
-    text = F.col(text_col)
+    text = F.col("_given")
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
@@ -216,8 +216,11 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
             state["out"], gap, mark)).otherwise(state["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    marked = with_personal_data(docs.select("*"), model, text_col)
+    # The other columns travel in a struct, so none can clash with those added on the way.
+    marked = with_personal_data(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias(
+        "_given")), model, "_given")
     clean = F.aggregate("spans", start, step, lambda s: F.concat(
         s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return (marked.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(text))
-            .select(docs.columns))
+    redacted = F.when(F.size("spans") > 0, clean).otherwise(text)
+    return marked.select(*[redacted.alias(c) if c == text_col else F.col("_row")[c].alias(c)
+                           for c in docs.columns])

@@ -5,8 +5,8 @@ in a row.  Each indicator is scaled by the log ratio of its smoothed frequency i
 documents, and a linear hinge-loss model is fitted to these vectors by dual coordinate descent.  A
 logistic curve fitted on the margins turns them into scores between 0 and 1.
 
-The class counts come from every labelled training document and are summed by Spark.  Only the
-coordinate descent runs on a bounded sample, see ``fit_rows``.
+The class counts come from a bounded sample of the labelled documents and the coordinate descent from a
+smaller one, see ``train``.  The chosen labels go to the documents, so no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 18
@@ -113,20 +113,25 @@ def _logistic(margins: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", fit_rows: int = 8000) -> QualityModel:
+          label_col: str = "quality", count_rows: int = 100_000,
+          fit_rows: int = 8000) -> QualityModel:
     """Fit the model on the documents that have a label (1 good, 0 bad).
 
-    Log ratios use every labelled document.  ``fit_rows`` bounds the rows of the coordinate descent:
-    the labelled documents with the smallest hashed ids, about so many in expectation.  Rows with a
+    ``count_rows`` bounds the labelled documents behind the log ratios and ``fit_rows`` those of the
+    coordinate descent: the ones with the smallest hashed ids, about so many in expectation.  Rows with a
     null id or label are not used; an id with several labels takes the smallest.  Without rows of
     both classes the model scores every text alike.
     """
     y = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_y"))
          .dropna().groupBy("_id").agg(F.min("_y").alias("_y")))
-    share = min(1.0, fit_rows / max(1, y.count()))
-    in_fit = (F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labelled = max(1, y.count())
+
+    def among(rows: int) -> Column:
+        return F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(min(1.0, rows / labelled) * (1 << 20))
+
+    in_fit = among(fit_rows)
     rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(y, "_id").select("_text", "_y", in_fit.alias("_fit")))
+            .join(F.broadcast(y.where(among(count_rows))), "_id").select("_text", "_y", in_fit.alias("_fit")))
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Class counts of the whole partition, and the vectors of the rows in the sample."""

@@ -233,13 +233,15 @@ def keep_first_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id.
 
-    An id that occurs in several rows stays once.  Rows with a null id have no rank in a group and
-    always stay, but for exact copies of each other.
+    Different texts that share an id are judged each on its own, and of equal ids in one group the text
+    with the smaller hash stays.  Rows with a null id come last in their group.  Exact repeats of the
+    row that stays are dropped.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = (found.where(F.col(id_col) == F.col("component_id"))
-             .select(F.col(id_col).alias("_first")).distinct())
-    nameless = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("_nameless")
-    return (docs.select("*", nameless).join(first, F.col(id_col) == F.col("_first"), "left")
-            .where(F.col("_first").isNotNull() | F.col(id_col).isNull())
-            .dropDuplicates([id_col, "_nameless"]).drop("_first", "_nameless"))
+    own = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("hash"))
+    found = near_duplicates(docs.select(own.alias("_own"), text_col), "_own", text_col,
+                            shingle_words, max_bits)
+    first = found.where(F.col("_own").eqNullSafe(F.col("component_id"))).select(
+        F.to_json("_own").alias("_first")).distinct()
+    return (docs.withColumn("_first", F.to_json(own)).join(first, "_first", "left_semi")
+            .dropDuplicates(["_first"]).select(docs.columns))
