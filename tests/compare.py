@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("towns", "weather_stations", "airport_codes", "observations", "observation_updates",
-          "customer", "supplier", "lineitem")
+          "customer", "supplier", "orders", "lineitem")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,10 @@ import glob
 import os
 import re
 
-from weatherloom.plans import record_jobs
+from pyspark.sql import functions as F
+
+from weatherloom.operators.updates import history_as_of, merge_updates
+from weatherloom.plans import observation_jobs, record_jobs
 from weatherloom.plans.merged_history import begin_history, merge_into_history, merged_history
 from weatherloom.plans.station_store import observations_of_stations, write_by_station
 from weatherloom.sources.tables import read_observations, read_updates
@@ -79,3 +82,13 @@ def test_a_report_on_one_town_reads_one_partition(spark, scratch, odd):
     day = own.first()["day"]
     assert _plain(report.where(f"day = date'{day}'")) == _plain(own)
     assert record_jobs.town_weather_history(spark, odd, -1, history).count() == 0
+
+
+def test_versions_without_an_end_are_the_merged_history(spark, odd):
+    updates = read_updates(spark, odd)
+    versions = observation_jobs.observation_history_versions(spark, odd)
+    held = merge_updates(read_observations(spark, odd), updates)
+    assert _plain(versions.where("valid_to is null").select(held.columns)) == _plain(held)
+    at = updates.orderBy("delivered_at").offset(updates.count() // 2).first()["delivered_at"]
+    known = merge_updates(read_observations(spark, odd), updates.where(F.col("delivered_at") <= at))
+    assert _plain(history_as_of(versions, at)) == _plain(known)

@@ -44,6 +44,7 @@ PAIRS = [
     (rj.town_weather_history, rs.TOWN_WEATHER_HISTORY_SQL),
     (rj.implausible_weather_records, rs.IMPLAUSIBLE_WEATHER_RECORDS_SQL),
     (oj.gap_filled_station_history, osq.GAP_FILLED_STATION_HISTORY_SQL),
+    (oj.observation_history_versions, osq.OBSERVATION_HISTORY_VERSIONS_SQL),
     (oj.nearest_station_error, osq.NEAREST_STATION_ERROR_SQL),
     (oj.parsed_measures, osq.PARSED_MEASURES_SQL),
     (oj.observation_conditions, osq.OBSERVATION_CONDITIONS_SQL),

@@ -11,7 +11,7 @@ raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.parsing import parse_day
@@ -72,3 +72,31 @@ def newer_winners(current: DataFrame, incoming: DataFrame) -> DataFrame:
                       *[F.col(f"_w.{c}").alias(c) for c in READING_COLUMNS],
                       F.col("_w.delivered_at").alias("delivered_at"),
                       F.col("_w.update_id").alias("update_id"))
+
+
+def history_versions(obs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every row the history ever held with the time it was valid (null: always, or still).
+
+    Each update ends what its station-day holds; of updates delivered at the same moment only the one
+    with the largest id counts.
+    """
+    latest = F.max(F.struct("update_id", "change", *READING_COLUMNS)).alias("_u")
+    steps = (updates.withColumn("day", parse_day("Date")).where(F.col("day").isNotNull())
+             .groupBy(F.col("Location").alias("location"), "day", "delivered_at").agg(latest))
+    later = Window.partitionBy("location", "day").orderBy("delivered_at")
+    steps = steps.withColumn("valid_to", F.lead("delivered_at").over(later)).checkpoint(eager=True)
+    given = (steps.where(F.col("_u.change") != "delete")
+             .select("location", "day", *[F.col(f"_u.{c}").alias(c) for c in READING_COLUMNS],
+                     F.lit("update").alias("source"), F.col("delivered_at").alias("valid_from"),
+                     "valid_to"))
+    ended = steps.groupBy("location", "day").agg(F.min("delivered_at").alias("valid_to"))
+    return (keyed_history(obs).withColumn("source", F.lit("observation"))
+            .withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+            .join(ended, ["location", "day"], "left").select(given.columns).unionByName(given))
+
+
+def history_as_of(versions: DataFrame, moment) -> DataFrame:
+    """The history as it was known at a moment."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment)))
+                          ).select(*MERGED_COLUMNS)

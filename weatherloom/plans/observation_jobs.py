@@ -12,7 +12,12 @@ from weatherloom.operators import history
 from weatherloom.operators.codes import code_conflicts, station_codes as codes_of_stations
 from weatherloom.operators.codes import stations_without_code as uncoded_stations
 from weatherloom.operators.loading import classify_observations, loaded_rows, quarantined_rows
-from weatherloom.operators.neighbours import daily_values, neighbour_error, without_gaps
+from weatherloom.operators.neighbours import (
+    LENT_READINGS,
+    daily_values,
+    neighbour_error,
+    without_gaps,
+)
 from weatherloom.operators.observations import (
     PARSED_PREFIX,
     condition_of_parsed,
@@ -20,6 +25,8 @@ from weatherloom.operators.observations import (
     with_parsed,
     with_record_fields,
 )
+from weatherloom.operators.spatial import nearest_stations
+from weatherloom.operators.updates import history_versions
 from weatherloom.plans.merged_history import begin_history, merge_into_history, merged_history
 from weatherloom.sources.sinks import written_table
 from weatherloom.sources.tables import (
@@ -237,3 +244,31 @@ def gap_filled_station_history(spark: SparkSession, tables_dir: str) -> DataFram
 def nearest_station_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each station's weather is from that of its nearest other station."""
     return neighbour_error(loaded_readings(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def observation_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row the observation history ever held, with the time it was valid."""
+    return history_versions(_obs(spark, tables_dir), read_updates(spark, tables_dir))
+
+
+def weather_of_rows(rows: DataFrame, stations: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """Each row's weather on its own day, from the nearest station that reported then.
+
+    ``rows`` has a unique ``key``, latitude, longitude and day, and ``loaded`` the rows of
+    ``loaded_readings``.  No row is lost: without a place, a day or a reporting station its weather is
+    null.  The condition is the most frequent one of the station's day, ties to the first by name.
+    """
+    labels = (loaded.groupBy("station_id", "day", "condition").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("station_id", "day").agg(F.min(F.struct((-F.col("n")).alias("n"), "condition"))
+                                                .alias("_c")))
+    daily = (daily_values(loaded).join(labels, ["station_id", "day"])
+             .select("station_id", "day", *LENT_READINGS, F.col("_c.condition").alias("condition"))
+             .checkpoint(eager=True))
+    reported = stations.join(daily.select("station_id", "day"), "station_id")
+    # Many rows share a place and day, which is searched once.
+    spots = rows.select("latitude", "longitude", "day").dropna().distinct().withColumn(
+        "_spot", F.struct("latitude", "longitude", "day"))
+    near = nearest_stations(spots, reported, key="_spot", match_on=("day",))
+    found = near.join(daily, ["station_id", "day"]).drop("_spot", "station_name")
+    return rows.join(found, ["latitude", "longitude", "day"], "left").select(
+        key, "day", "station_id", "distance", *LENT_READINGS, "condition")

@@ -310,3 +310,20 @@ FROM ({_NEIGHBOURS}) p LEFT JOIN l x ON x.station_id = p.a
 LEFT JOIN l y ON y.station_id = p.b AND y.day = x.day
 WHERE p.rank = 1 GROUP BY 1, 2
 """
+
+OBSERVATION_HISTORY_VERSIONS_SQL = f"""
+WITH u AS (SELECT Location AS location, {q.day('Date')} AS day, * EXCLUDE (Location, Date)
+           FROM observation_updates WHERE {q.day('Date')} IS NOT NULL),
+steps AS (SELECT *, lead(delivered_at) OVER (PARTITION BY location, day ORDER BY delivered_at)
+                      AS valid_to
+          FROM (SELECT DISTINCT * EXCLUDE (batch_id) FROM u
+                QUALIFY row_number() OVER (PARTITION BY location, day, delivered_at
+                                           ORDER BY update_id DESC) = 1))
+SELECT location, day, {_READINGS}, 'update' AS source, delivered_at AS valid_from, valid_to
+FROM steps WHERE change <> 'delete'
+UNION ALL
+SELECT o.Location, {q.day('o.Date')}, {_READINGS}, 'observation', NULL,
+       (SELECT min(delivered_at) FROM steps s
+        WHERE s.location = o.Location AND s.day = {q.day('o.Date')})
+FROM (SELECT DISTINCT * FROM observations) o WHERE {q.day('o.Date')} IS NOT NULL
+"""
