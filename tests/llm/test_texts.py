@@ -1,10 +1,11 @@
 """Operators on document texts against plain versions of the same rules, on small made-up rows."""
 
+import math
 import os
 import pickle
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -169,27 +170,73 @@ def test_edges_of_a_common_passage_do_not_meet_in_one_place(spark):
     assert max(forms.values()) <= 100
 
 
+def _pair_counts(seen, n):
+    return np.bincount(seen & 0xFFFF, n, 1 << 16).astype(int).reshape(256, 256)
+
+
 def test_ppm_probabilities_add_up_to_one():
     seen, n = np.unique(np.concatenate([byte_ppm.byte_strings(t) for t in (
         b"abracadabra", b"abrakadabra abra")]), return_counts=True)
-    bytes_n = np.bincount(seen & 255, n, 256)
-    for context in (b"dabra", b"zabra", b"zzabr", b"zzzzz"):
+    for context in (b"dabra", b"zabra", b"zzabr", b"zzzza", b"zzzzz"):
         codes = (int.from_bytes(context) << 8) + np.arange(256)
-        same = seen[(seen >> 8) % 256 == context[-1]]
+        same = seen[seen >> 8 & 0xFFFF == int.from_bytes(context[-2:])]
         every = np.unique(np.r_[same, codes])
         counts = np.array([n[seen == c].sum() for c in every], float)
-        p = 10 ** byte_ppm.log_probabilities(every, counts, bytes_n)
+        p = 10 ** byte_ppm.log_probabilities(every, counts, _pair_counts(seen, n))
         assert abs(p[np.isin(every, codes)].sum() - 1) < 1e-9
 
 
 def test_ppm_uses_the_fifth_byte_before():
     seen, n = np.unique(byte_ppm.byte_strings(b"xsame1 ysame2 " * 50), return_counts=True)
-    same = seen >> 8 & 255 == ord("e")
-    p = byte_ppm.log_probabilities(seen[same], n[same].astype(float), np.bincount(
-        seen & 255, n, 256))
+    same = seen >> 8 & 0xFFFF == int.from_bytes(b"me")
+    p = byte_ppm.log_probabilities(seen[same], n[same].astype(float), _pair_counts(seen, n))
     assert (10 ** p > 0.9).all()
 
 
+def _plain_ppm(text, counts):
+    """Log probability of a text, byte by byte, from counts[context][byte] for contexts of 0 to 5 bytes."""
+    padded, score = b"\xff" * 5 + text + b"\xff", 0.0
+    for i in range(5, len(padded)):
+        ruled_out = set()
+        for k in range(5, -1, -1):
+            open_ = {b: n for b, n in counts[padded[i - k:i]].items() if b not in ruled_out}
+            if padded[i] in open_:
+                score += math.log10(open_[padded[i]] / (sum(open_.values()) + len(open_)))
+                break
+            if open_:
+                score += math.log10(len(open_) / (sum(open_.values()) + len(open_)))
+            ruled_out |= open_.keys()
+        else:
+            score -= math.log10(256 - len(ruled_out))
+    return score
+
+
+def test_scores_equal_plain_models(spark, monkeypatch):
+    monkeypatch.setattr(byte_ppm, "PARTS_PER_TASK", 2)  # several tasks a bucket
+    texts = ["The cat sat on the mat.", "the CAT ate\tthe rat", "", None, "caf\u00e9 \U0001f600 cat", "zebra cat quiz",
+             "the cat sat on the hat"] * 3
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in byte_ppm.score_documents(
+        rows, F.col("doc_id") % 7 == 5, part=F.col("doc_id") % 5).collect()}
+    raw = [(t or "").lower().encode() for t in texts]
+    counts, words = defaultdict(Counter), Counter()
+    for i, text in enumerate(raw):
+        if i % 7 != 5:
+            words.update([*text.split(), None])
+            padded = b"\xff" * 5 + text + b"\xff"
+            for at in range(5, len(padded)):
+                for k in range(6):
+                    counts[padded[at - k:at]][padded[at]] += 1
+    total = sum(words.values())
+    for i, text in enumerate(raw):
+        tokens = [*text.split(), None]
+        base = sum(math.log10((words[t] + 0.5) / (total + 0.5 * (len(words) + 1))) for t in tokens)
+        assert got[i]["score"] == pytest.approx(_plain_ppm(text, counts), rel=1e-5)
+        assert got[i]["base_score"] == pytest.approx(base)
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (
+            len(tokens), sum(t in words for t in tokens), total)
+
+
 def test_scores_of_odd_rows(docs, texts):
     got = byte_ppm.score_documents(docs, F.col("doc_id") % 5 == 1, part=F.lit(1)).collect()
     assert len(got) == len(texts)
