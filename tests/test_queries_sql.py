@@ -46,6 +46,7 @@ PAIRS = [
     (oj.gap_filled_station_history, osq.GAP_FILLED_STATION_HISTORY_SQL),
     (oj.observation_history_versions, osq.OBSERVATION_HISTORY_VERSIONS_SQL),
     (oj.nearest_station_error, osq.NEAREST_STATION_ERROR_SQL),
+    (oj.simulated_station_year, osq.SIMULATED_STATION_YEAR_SQL),
     (oj.parsed_measures, osq.PARSED_MEASURES_SQL),
     (oj.observation_conditions, osq.OBSERVATION_CONDITIONS_SQL),
     (oj.observation_mean_temperature, osq.OBSERVATION_MEAN_TEMPERATURE_SQL),

@@ -20,17 +20,20 @@ from weatherloom.operators.neighbours import (
 )
 from weatherloom.operators.observations import (
     PARSED_PREFIX,
+    PARSED_READINGS,
     condition_of_parsed,
     parse_measures,
     with_parsed,
     with_record_fields,
 )
+from weatherloom.operators.simulation import one_row_per_day, simulated_days
 from weatherloom.operators.spatial import nearest_stations
 from weatherloom.operators.updates import history_versions
 from weatherloom.plans.merged_history import begin_history, merge_into_history, merged_history
 from weatherloom.sources.sinks import written_table
 from weatherloom.sources.tables import (
     OBSERVATION_COLUMNS,
+    READING_COLUMNS,
     read_codes,
     read_observations,
     read_stations,
@@ -272,3 +275,17 @@ def weather_of_rows(rows: DataFrame, stations: DataFrame, loaded: DataFrame, key
     found = near.join(daily, ["station_id", "day"]).drop("_spot", "station_name")
     return rows.join(found, ["latitude", "longitude", "day"], "left").select(
         key, "day", "station_id", "distance", *LENT_READINGS, "condition")
+
+
+def simulated_station_year(spark: SparkSession, tables_dir: str, year: int = 2018) -> DataFrame:
+    """A made-up year per station whose days copy history days that follow plausibly on each other."""
+    readings = [*(name for name, _ in PARSED_READINGS), "rain_today"]
+    loaded = _classified(spark, tables_dir).where("reason is null").withColumn(
+        "condition", condition_of_parsed(PARSED_PREFIX))
+    picked = one_row_per_day(loaded, READING_COLUMNS, ["condition", *(PARSED_PREFIX + r for r in readings)])
+    # Used twice, to choose the days and to copy them.
+    history = written_table(picked, f"{run_folder(spark, 'simulated-year')}/history")
+    source = history.select("station_id", F.col("day").alias("source_day"), "condition",
+                            *[F.col(PARSED_PREFIX + r).alias(r) for r in readings])
+    return (simulated_days(history, year).join(source, ["station_id", "source_day"])
+            .select("station_id", "day", "source_day", "condition", *readings))

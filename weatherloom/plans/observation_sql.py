@@ -327,3 +327,34 @@ SELECT o.Location, {q.day('o.Date')}, {_READINGS}, 'observation', NULL,
         WHERE s.location = o.Location AND s.day = {q.day('o.Date')})
 FROM (SELECT DISTINCT * FROM observations) o WHERE {q.day('o.Date')} IS NOT NULL
 """
+
+_DIGEST = "md5(concat_ws('|', " + ", ".join(f"coalesce({c}, '')" for c in READING_COLUMNS) + "))"
+_SIMULATED_DRAW = q.draw_bits("simulate", "s.station_id || '|' || CAST(s.day + 1 AS DATE)")
+
+SIMULATED_STATION_YEAR_SQL = f"""
+WITH RECURSIVE h AS (
+  SELECT s.station_id, {q.day('Date')} AS day, {q.raw_condition()} AS condition,
+         {q.number('MinTemp')} AS min_temp, {q.number('MaxTemp')} AS max_temp,
+         {q.number('Rainfall')} AS rainfall, {q.number('Sunshine')} AS sunshine,
+         {q.number('WindGustSpeed')} AS wind_gust_speed, {q.number('Humidity9am')} AS humidity_9am,
+         {q.number('Pressure9am')} AS pressure_9am, {q.yes_no('RainToday')} AS rain_today
+  FROM observations o JOIN weather_stations s ON s.station_name = o.Location
+  WHERE {q.day('Date')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s.station_id, {q.day('Date')} ORDER BY {_DIGEST}) = 1),
+anywhere AS (SELECT station_id, month(day) AS m, list({{'day': day, 'condition': condition}} ORDER BY day) AS days
+             FROM h GROUP BY ALL),
+after AS (SELECT h.station_id, month(h.day) AS m, p.condition AS before,
+                 list({{'day': h.day, 'condition': h.condition}} ORDER BY h.day) AS days
+          FROM h JOIN h p ON p.station_id = h.station_id AND p.day = h.day - 1 GROUP BY ALL),
+simulated(station_id, day, taken) AS (
+  SELECT DISTINCT station_id, DATE '2017-12-31', CAST(NULL AS STRUCT(day DATE, condition VARCHAR)) FROM h
+  UNION ALL
+  SELECT s.station_id, CAST(s.day + 1 AS DATE),
+         coalesce(f.days, a.days)[{_SIMULATED_DRAW} % len(coalesce(f.days, a.days)) + 1]
+  FROM simulated s
+  LEFT JOIN after f ON f.station_id = s.station_id AND f.m = month(s.day + 1) AND f.before = s.taken.condition
+  LEFT JOIN anywhere a ON a.station_id = s.station_id AND a.m = month(s.day + 1)
+  WHERE s.day < DATE '2018-12-31')
+SELECT h.station_id, s.day, h.day AS source_day, h.* EXCLUDE (station_id, day)
+FROM simulated s JOIN h ON h.station_id = s.station_id AND h.day = s.taken.day
+"""
