@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.operators.graph import linked_components
+from weatherloom.operators.skew import join_key_values
 
 FANOUT = 8
 
@@ -218,13 +219,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     marked = (docs.select(F.col(id_col).alias("_id"), code(F.col(text_col).cast("string"))
                           .alias("fp")).checkpoint(eager=True))
-    codes = marked.groupBy("fp").agg(F.min("_id").alias("low")).checkpoint(eager=True)
+    codes = marked.groupBy("fp").agg(F.min("_id").alias("low"), F.count("*").alias("copies")).checkpoint(eager=True)
     groups = linked_components(fingerprint_links(codes.select("fp"), max_bits))
     groups = codes.join(groups, codes["fp"] == groups["id"], "left").select(
-        "fp", "low", F.coalesce("component_id", "fp").alias("root"))
-    lowest = groups.groupBy("root").agg(F.min("low").alias("component_id"))
-    found = groups.join(lowest, "root").select("fp", "component_id")
-    return (marked.join(found, "fp", "left")
+        "fp", "low", "copies", F.coalesce("component_id", "fp").alias("root")).checkpoint(eager=True)
+    lowest = groups.groupBy("root").agg(F.min("low").alias("component_id"), F.count("*").alias("codes"))
+    # One group may hold much of all fingerprints, and one fingerprint much of all documents.
+    found = join_key_values(groups.select("fp", "copies", "root"), lowest, ["root"], "codes", ["fp"]).select(
+        "fp", "copies", "component_id").checkpoint(eager=True)
+    return (join_key_values(marked, found, ["fp"], "copies", ["_id"])
             .select(F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0"))
                     .alias("fingerprint"), "component_id"))
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherloom.operators.skew import join_key_values
+
 GAP = "\r\n\r\n"
 RECORD_COLUMNS = ("record_id string, record_type string, page_id long, url string, "
                   "payload_digest string, refers_to_id string, payload binary")
@@ -33,9 +35,10 @@ def choose_originals(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
         "payload_digest": F.sha1("html"), "payload_bytes": F.octet_length("html").cast("long")})
     copies = (marked.where((F.col("payload_bytes") >= min_bytes) & F.col("page_id").isNotNull())
               .groupBy("payload_digest").agg(F.max("page_id").alias("_last"),
-                                             F.min("page_id").alias("_first"))
-              .where("_last <> _first").drop("_first"))
-    return (marked.join(copies, "payload_digest", "left")
+                                             F.min("page_id").alias("_first"), F.count("*").alias("_copies"))
+              .where("_last <> _first").drop("_first").checkpoint(eager=True))
+    # The pages of a much-copied payload are dealt to many tasks.
+    return (join_key_values(marked, copies, ["payload_digest"], "_copies", ["page_id"])
             .withColumn("original_id", F.when(F.col("page_id") < F.col("_last"), F.col("_last")))
             .drop("_last"))
 
