@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from weatherloom.llm import (
     bpe_automaton,
     byte_ppm,
+    jobs,
     line_rules,
     passages,
     personal_data,
@@ -262,6 +263,16 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[2] is None and clean[4] == "<ip>"
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Invented contact data, no real persons or cards.
+    rows = [(1, "a@mail.example, b@mail.example, c@mail.example"), (2, "10.0.0.1 and +1 (555) 010-9999"),
+            (3, "4111 1111 1111 1111, then d@mail.example"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.personal_data_spans(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 0, 0, 0), (2, 0, 1, 0, 1), (3, 1, 0, 1, 0),
+                                                   (4, 0, 0, 0, 0)]
+
+
 def test_national_phone_numbers_are_learned_from_the_words_before(spark):
     # Invented phone and order numbers.
     rng = random.Random(4)
