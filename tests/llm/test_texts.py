@@ -289,6 +289,15 @@ def test_national_phone_numbers_are_learned_from_the_words_before(spark):
     assert clean == {1: "Ann waits near <number> for you.", 2: new[1][1]}
 
 
+def test_rare_hints_in_many_documents_are_learned(spark):
+    # Invented phone and order numbers among many texts without any.
+    rows = [(f"Please call ({200 + 7 * i}) 555-{1000 + 37 * i} today." if i % 2 else
+             f"We sent order {10**11 + 7919 * i} today.",) for i in range(80)]
+    plain = spark.range(400_000).selectExpr("concat('Nothing to see in row ', id) as text")
+    model = personal_data.train(plain.union(spark.createDataFrame(rows, "text string")))
+    assert "number" in model.thresholds
+
+
 def test_leaks_with_new_numbers_and_names(spark):
     item = "If Anna buys 12 apples for 3 dollars, how many apples does Anna get for 9 dollars today?"
     bench = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
