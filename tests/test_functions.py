@@ -15,6 +15,9 @@ from weatherloom.functions.formatting import (
 )
 from weatherloom.functions.geo import coordinate_label, great_circle_miles, round_half_away
 from weatherloom.functions.parsing import parse_day, parse_number, parse_yes_no
+from weatherloom.operators import history
+from weatherloom.operators.observations import distinct_rows
+from weatherloom.sources.tables import OBSERVATION_COLUMNS
 
 
 def _one(spark, expr, schema=None, rows=((1,),)):
@@ -197,3 +200,17 @@ def test_record_line_shape(spark):
                                                  "p", "h")).collect()]
     assert lines == ["ABC|-30.5,145.25|2016-07-14T00:00:00.000+10:00|Partial Cloudy|12.5|1018|61",
                      "XYZ|-30.5,145.25|2016-07-14T00:00:00.000+10:00|Sunny|20|1001|55"]
+
+
+def test_rows_are_told_apart_in_columns_that_are_not_returned(spark):
+    rows = [("s", None, "5"), ("s", "5", None), ("s", "5", None), ("s", "", "5"), (None, "s", "5")]
+    obs = spark.createDataFrame(rows, "Location string, MinTemp string, MaxTemp string")
+    assert sorted(r[0] or "" for r in distinct_rows(obs, "Location").collect()) == ["", "s", "s", "s"]
+
+
+def test_history_jobs_do_not_shuffle_whole_rows(spark):
+    obs = spark.range(3).selectExpr(*[f"cast(id as string) as {c}" for c in OBSERVATION_COLUMNS])
+    for job in (history.rain_tomorrow_agreement,):
+        plan = job(obs)._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("Cloud3pm" in line for line in shuffles), job.__name__

@@ -24,7 +24,13 @@ from weatherloom.functions.parsing import (
     parse_number,
     parse_yes_no,
 )
-from weatherloom.operators.observations import condition_of_parsed, parse_measures, with_parsed
+from weatherloom.operators.observations import (
+    condition_of_parsed,
+    distinct_rows,
+    parse_measures,
+    row_digest,
+    with_parsed,
+)
 from weatherloom.sources.tables import OBSERVATION_COLUMNS, READING_COLUMNS
 
 NUMERIC_READINGS = tuple(c for c in READING_COLUMNS
@@ -228,7 +234,7 @@ def rain_tomorrow_agreement(obs: DataFrame) -> DataFrame:
     Instead of joining every row of a day with every row of the next, each (location, day) is
     reduced to counts of Yes / No / unknown, and the pair counts are products of those counts.
     """
-    parsed = (obs.distinct()
+    parsed = (distinct_rows(obs, "Location", "Date", "RainToday", "RainTomorrow")
               .select(F.col("Location").alias("location"), parse_day("Date").alias("day"),
                       parse_yes_no("RainToday").alias("today"),
                       parse_yes_no("RainTomorrow").alias("tomorrow"))
@@ -240,10 +246,12 @@ def rain_tomorrow_agreement(obs: DataFrame) -> DataFrame:
         F.count_if(F.col("today") == "Yes").alias("d_yes"),
         F.count_if(F.col("today") == "No").alias("d_no"),
     )
-    a = per_day.select("location", "day", F.col("n").alias("n_a"), "t_yes", "t_no")
-    b = per_day.select("location", F.date_sub("day", 1).alias("day"), F.col("n").alias("n_b"),
-                       "d_yes", "d_no")
-    pairs = a.join(b, ["location", "day"])
+    by_day = Window.partitionBy("location").orderBy("day")
+    pairs = (per_day.where(F.col("location").isNotNull())
+             .select("location", "day", F.col("n").alias("n_a"), "t_yes", "t_no",
+                     *[F.lead(c).over(by_day).alias(name) for c, name in (
+                         ("day", "next_day"), ("n", "n_b"), ("d_yes", "d_yes"), ("d_no", "d_no"))])
+             .where(F.col("next_day") == F.date_add("day", 1)))
     agree = F.col("t_yes") * F.col("d_yes") + F.col("t_no") * F.col("d_no")
     disagree = F.col("t_yes") * F.col("d_no") + F.col("t_no") * F.col("d_yes")
     out = (pairs.groupBy("location")

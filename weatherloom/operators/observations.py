@@ -103,16 +103,24 @@ def observations_between(obs: DataFrame, first: _dt.date, last: _dt.date) -> Dat
     return parsed.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
 
 
-def distinct_rows(obs: DataFrame, count_column: str | None = None) -> DataFrame:
-    """Exact repeats removed (all columns compared, null equal to null).
+def row_digest(columns: list[str]) -> list[F.Column]:
+    """Two numbers of 64 bits, ``_row_a`` and ``_row_b``, that stand for a whole row.
 
-    With ``count_column`` the number of input copies is kept.  The aggregation is partial on the
-    map side, so a station that re-delivers the same rows many times is collapsed before the
-    shuffle.
+    Null equals only null.  That two different rows share both numbers is as unlikely as for any
+    good digest of 128 bits.
     """
-    if count_column is None:
-        return obs.distinct()
-    return obs.groupBy(*obs.columns).agg(F.count(F.lit(1)).alias(count_column))
+    values = [v for c in columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(name)
+            for seed, name in ((1, "_row_a"), (2, "_row_b"))]
+
+
+def distinct_rows(obs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each distinct row of ``obs``; rows are compared in all columns.
+
+    Only these columns and a digest of the row are shuffled.  Copies are dropped on the map side
+    first, so a station that re-delivers the same rows many times is no burden.
+    """
+    return obs.select(*columns, *row_digest(obs.columns)).distinct().select(*columns)
 
 
 def attach_codes(df: DataFrame, codes: DataFrame, station_name: str = "station_name") -> DataFrame:
