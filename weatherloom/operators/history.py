@@ -31,7 +31,7 @@ from weatherloom.operators.observations import (
     row_digest,
     with_parsed,
 )
-from weatherloom.sources.tables import OBSERVATION_COLUMNS, READING_COLUMNS
+from weatherloom.sources.tables import READING_COLUMNS
 
 NUMERIC_READINGS = tuple(c for c in READING_COLUMNS
                          if c not in ("WindGustDir", "WindDir9am", "WindDir3pm",
@@ -151,8 +151,9 @@ def key_conflicts(obs: DataFrame) -> DataFrame:
     Rows are first collapsed to distinct rows with their copy count (partial aggregation), so
     re-deliveries never reach a single task as raw rows.
     """
-    counted = (obs.withColumn("day", parse_day("Date")).where(F.col("day").isNotNull())
-               .groupBy(*OBSERVATION_COLUMNS, "day").agg(F.count(F.lit(1)).alias("_copies")))
+    counted = (obs.select("Location", parse_day("Date").alias("day"), *row_digest(obs.columns))
+               .where(F.col("day").isNotNull())
+               .groupBy("Location", "day", "_row_a", "_row_b").agg(F.count(F.lit(1)).alias("_copies")))
     return (counted.groupBy(F.col("Location").alias("location"), "day")
             .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("distinct_rows") > 1))
