@@ -70,7 +70,9 @@ def monthly_climate(obs: DataFrame) -> DataFrame:
     rows, mean minimum and maximum temperature, rainfall total (0 when none is known), rain days
     and strongest gust.
     """
-    parsed = with_parsed(obs.distinct()).where(F.col("day").isNotNull())
+    rows = distinct_rows(obs, "Location", "Date", "MinTemp", "MaxTemp", "Rainfall", "RainToday",
+                         "WindGustSpeed")
+    parsed = rows.withColumn("day", parse_day("Date")).where(F.col("day").isNotNull())
     return (parsed.groupBy(F.col("Location").alias("location"),
                            F.trunc("day", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -78,8 +80,8 @@ def monthly_climate(obs: DataFrame) -> DataFrame:
                  F.avg(parse_decimal("MaxTemp")).cast("double").alias("mean_max_temp"),
                  F.coalesce(_dec_sum_as_double(parse_decimal("Rainfall")),
                             F.lit(0.0)).alias("total_rainfall"),
-                 F.count_if(F.col("v_rain_today") == "Yes").alias("rain_days"),
-                 F.max("v_wind_gust_speed").alias("max_gust")))
+                 F.count_if(parse_yes_no("RainToday") == "Yes").alias("rain_days"),
+                 F.max(parse_number("WindGustSpeed")).alias("max_gust")))
 
 
 def annual_rainfall(obs: DataFrame) -> DataFrame:
