@@ -210,7 +210,8 @@ def test_rows_are_told_apart_in_columns_that_are_not_returned(spark):
 
 def test_history_jobs_do_not_shuffle_whole_rows(spark):
     obs = spark.range(3).selectExpr(*[f"cast(id as string) as {c}" for c in OBSERVATION_COLUMNS])
-    for job in (history.monthly_climate, history.key_conflicts, history.rain_tomorrow_agreement):
+    for job in (history.monthly_climate, history.annual_rainfall, history.rolling_rainfall,
+                history.key_conflicts, history.rain_tomorrow_agreement):
         plan = job(obs)._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any("Cloud3pm" in line for line in shuffles), job.__name__

@@ -29,7 +29,6 @@ from weatherloom.operators.observations import (
     distinct_rows,
     parse_measures,
     row_digest,
-    with_parsed,
 )
 from weatherloom.sources.tables import READING_COLUMNS
 
@@ -86,8 +85,9 @@ def monthly_climate(obs: DataFrame) -> DataFrame:
 
 def annual_rainfall(obs: DataFrame) -> DataFrame:
     """Yearly rainfall per station over distinct rows, with the wettest day (earliest on ties)."""
-    parsed = with_parsed(obs.distinct()).where(F.col("day").isNotNull())
-    rain = F.col("v_rainfall")
+    parsed = (distinct_rows(obs, "Location", "Date", "Rainfall").withColumn("day", parse_day("Date"))
+              .where(F.col("day").isNotNull()))
+    rain = parse_number("Rainfall")
     wettest = F.min(F.when(rain.isNotNull(), F.struct((-rain).alias("neg"), F.col("day"))))
     out = (parsed.groupBy(F.col("Location").alias("location"), F.year("day").alias("year"))
            .agg(F.coalesce(_dec_sum_as_double(parse_decimal("Rainfall")),
@@ -190,7 +190,8 @@ def rolling_rainfall(obs: DataFrame, days: int = 7) -> DataFrame:
     Daily rainfall is the largest non-null value among the key's rows; the window is a RANGE
     over calendar day numbers, so days without rows add nothing.
     """
-    parsed = with_parsed(obs.distinct()).where(F.col("day").isNotNull())
+    parsed = (distinct_rows(obs, "Location", "Date", "Rainfall").withColumn("day", parse_day("Date"))
+              .where(F.col("day").isNotNull()))
     daily = (parsed.groupBy(F.col("Location").alias("location"), "day")
              .agg(F.max(parse_decimal("Rainfall")).alias("_rain")))
     daynum = F.date_diff("day", F.lit("1970-01-01").cast("date"))
