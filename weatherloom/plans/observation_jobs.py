@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.conditions import mean_temperature
 from weatherloom.functions.formatting import RECORD_TIME_ZONE, local_midnight_stamp
-from weatherloom.functions.parsing import parse_day
+from weatherloom.functions.parsing import parse_day, parse_number
 from weatherloom.operators import history
 from weatherloom.operators.codes import code_conflicts, station_codes as codes_of_stations
 from weatherloom.operators.codes import stations_without_code as uncoded_stations
@@ -22,6 +22,7 @@ from weatherloom.operators.observations import (
     PARSED_PREFIX,
     PARSED_READINGS,
     condition_of_parsed,
+    distinct_rows,
     parse_measures,
     with_parsed,
     with_record_fields,
@@ -192,9 +193,10 @@ def observation_range_outliers(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of daily maxima per station (distinct rows)."""
-    p = with_parsed(_obs(spark, tables_dir).distinct())
-    p = p.where(F.col("day").isNotNull() & F.col("v_max_temp").isNotNull())
-    q = F.percentile_approx("v_max_temp", [0.5, 0.9], accuracy)
+    p = distinct_rows(_obs(spark, tables_dir), "Location", "Date", "MaxTemp").select(
+        "Location", parse_day("Date").alias("day"), parse_number("MaxTemp").alias("max_temp"))
+    p = p.where(F.col("day").isNotNull() & F.col("max_temp").isNotNull())
+    q = F.percentile_approx("max_temp", [0.5, 0.9], accuracy)
     return (p.groupBy(F.col("Location").alias("location"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("location", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
@@ -223,8 +225,9 @@ def approx_condition_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct observations that load: station, day, parsed readings, condition and mean
     temperature."""
-    rows = classify_observations(_obs(spark, tables_dir).distinct(),
-                                 read_stations(spark, tables_dir)).where("reason is null")
+    used = distinct_rows(_obs(spark, tables_dir), "Date", "Location", "RainToday",
+                         *[raw for _, raw in PARSED_READINGS])
+    rows = classify_observations(used, read_stations(spark, tables_dir)).where("reason is null")
     readings = [F.col(PARSED_PREFIX + name).alias(name) for _, name, _, _ in history.READING_RANGES]
     return rows.select(
         "station_id", F.col("Location").alias("station_name"), "day", *readings,
