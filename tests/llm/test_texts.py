@@ -157,6 +157,13 @@ def test_passages_match_plain_code(docs, texts, split_above):
     assert got == want
 
 
+def test_passages_write_the_texts_to_disk_once(docs):
+    found = passages.without_repeats(docs, part=F.col("doc_id") % 3)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
 def test_edges_of_a_common_passage_do_not_meet_in_one_place(spark):
     rng = random.Random(8)
     common = sentence(rng, 30)
