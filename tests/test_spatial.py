@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.geo import Grid
+from weatherloom.operators import spatial
 from weatherloom.operators.spatial import (
     Tolerance,
     distance_matrix,
@@ -170,3 +171,22 @@ def test_the_grid_is_refined_where_stations_crowd(spark):
     spread = spark.range(100).selectExpr("id + 9000 station_id", "concat('T', id) station_name",
                                          "-40 + id * 0.2D latitude", "120 + id * 0.2D longitude")
     assert plan_search(crowd.union(spread)).width < 0.01
+
+
+def test_nearest_of_a_cell_list_equals_that_of_its_pairs(spark):
+    points = spark.range(20_000).selectExpr(
+        "id town_id", "-20.0 - (id % 100) / 50 latitude", "140.0 + (id % 137) / 70 longitude")
+    stations = spark.range(2_000).selectExpr(
+        "id station_id", "concat('S', id) station_name", "-20.0 - (id % 41) / 20 latitude",
+        "140.0 + (id % 47) / 23 longitude")
+    grid = plan_search(stations)
+    p, s = spatial._level_inputs(
+        spatial._prepared_points(points, "town_id", "latitude", "longitude"),
+        spatial._thin_colocated(spatial._prepared_stations(stations, spatial.StationColumns()), 1, ()),
+        grid, True)
+    pairs = p.join(s, F.col("_p_cell") == F.col("_cell"), "left")
+    columns = ["town_id", "_s_key", "_s_name", "_d", "_n", "_kd"]
+    found = spatial._best_of_cell(p, s, "town_id").select(*columns)
+    plain = spatial._best_of_block(spatial._with_miles(pairs), p.columns, "town_id", 1).select(*columns)
+    assert found.count() == 20_000
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
