@@ -173,6 +173,17 @@ def test_the_grid_is_refined_where_stations_crowd(spark):
     assert plan_search(crowd.union(spread)).width < 0.01
 
 
+def test_ranking_all_stations_moves_only_the_points(spark):
+    points = spark.range(50).selectExpr("id town_id", "-20.0 - id / 7 latitude", "140.0 + id / 9 longitude")
+    stations = spark.range(30).selectExpr("id station_id", "concat('S', id) station_name",
+                                          "-20.0 - id / 5 latitude", "141.0 + id / 4 longitude")
+    ranked = rank_all_stations(points, stations)
+    assert ranked.count() == 50 * 30
+    prepared = ranked._jdf.queryExecution().executedPlan().toString()
+    before_join = prepared[:prepared.index("NestedLoopJoin")]
+    assert "Exchange" not in before_join and "CartesianProduct" not in prepared
+
+
 def test_nearest_of_a_cell_list_equals_that_of_its_pairs(spark):
     points = spark.range(20_000).selectExpr(
         "id town_id", "-20.0 - (id % 100) / 50 latitude", "140.0 + (id % 137) / 70 longitude")
