@@ -11,6 +11,7 @@ from weatherloom.operators import spatial
 from weatherloom.operators.spatial import (
     Tolerance,
     distance_matrix,
+    nearest_reporting,
     nearest_stations,
     plan_search,
     rank_all_stations,
@@ -201,3 +202,37 @@ def test_nearest_of_a_cell_list_equals_that_of_its_pairs(spark):
     plain = spatial._best_of_block(spatial._with_miles(pairs), p.columns, "town_id", 1).select(*columns)
     assert found.count() == 20_000
     assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+
+
+def test_nearest_reporting_station_equals_brute_force(spark, geo, monkeypatch):
+    # On day 0 most stations reported, on day 1 few, on day 2 one and on day 3 none.
+    monkeypatch.setattr(spatial, "ASKED_STATIONS", (2, 5))
+    towns, stations = geo
+    spots = towns.where("latitude is not null").select(
+        "latitude", "longitude", (F.col("town_id") % 4).cast("int").alias("day")).distinct()
+    every = stations.select("station_id", F.explode(F.array(*map(F.lit, range(3)))).alias("day"))
+    reported = every.where("day = 0 and station_id % 3 > 0 or day = 1 and station_id % 20 = 1 "
+                           "or day = 2 and station_id = 1001")
+    pairs = distance_matrix(spots, stations).where("distance is not null").join(
+        reported, ["station_id", "day"])
+    best = pairs.groupBy("latitude", "longitude", "day").agg(
+        F.min(F.struct("distance", "station_name", "station_id")).alias("b"))
+    want = {(r[0], r[1], r[2]): (r.b.station_id, r.b.distance) for r in best.collect()}
+    got = nearest_reporting(spots, stations, reported).collect()
+    assert {(r.latitude, r.longitude, r.day): (r.station_id, r.distance) for r in got} == want
+    assert len(got) == len(want) and {r.day for r in got} == {0, 1, 2}
+
+
+def test_station_days_are_not_copied_for_places_with_a_reporting_neighbour(spark, geo, monkeypatch):
+    searched = []
+    search = spatial.nearest_stations
+
+    def noted(*args, **options):
+        searched.append(options.get("match_on", ()))
+        return search(*args, **options)
+
+    monkeypatch.setattr(spatial, "nearest_stations", noted)
+    towns, stations = geo
+    spots = towns.where("latitude is not null").select("latitude", "longitude", F.lit(1).alias("day"))
+    nearest_reporting(spots.distinct(), stations, stations.select("station_id", F.lit(1).alias("day")))
+    assert searched and not any(searched)

@@ -28,7 +28,7 @@ from weatherloom.operators.observations import (
     with_record_fields,
 )
 from weatherloom.operators.simulation import one_row_per_day, simulated_days
-from weatherloom.operators.spatial import nearest_stations
+from weatherloom.operators.spatial import nearest_reporting
 from weatherloom.operators.updates import history_versions
 from weatherloom.plans.merged_history import begin_history, merge_into_history, merged_history
 from weatherloom.sources.sinks import written_table
@@ -270,12 +270,9 @@ def weather_of_rows(rows: DataFrame, stations: DataFrame, loaded: DataFrame, key
     daily = (daily_values(loaded).join(labels, ["station_id", "day"])
              .select("station_id", "day", *LENT_READINGS, F.col("_c.condition").alias("condition"))
              .checkpoint(eager=True))
-    reported = stations.join(daily.select("station_id", "day"), "station_id")
     # Many rows share a place and day, which is searched once.
-    spots = rows.select("latitude", "longitude", "day").dropna().distinct().withColumn(
-        "_spot", F.struct("latitude", "longitude", "day"))
-    near = nearest_stations(spots, reported, key="_spot", match_on=("day",))
-    found = near.join(daily, ["station_id", "day"]).drop("_spot", "station_name")
+    spots = rows.select("latitude", "longitude", "day").dropna().distinct()
+    found = nearest_reporting(spots, stations, daily).join(daily, ["station_id", "day"])
     return rows.join(found, ["latitude", "longitude", "day"], "left").select(
         key, "day", "station_id", "distance", *LENT_READINGS, "condition")
 
