@@ -22,6 +22,7 @@ from weatherloom.operators.observations import (
     PARSED_PREFIX,
     PARSED_READINGS,
     condition_of_parsed,
+    counted_rows,
     distinct_rows,
     parse_measures,
     with_parsed,
@@ -33,7 +34,6 @@ from weatherloom.operators.updates import history_versions
 from weatherloom.plans.merged_history import begin_history, merge_into_history, merged_history
 from weatherloom.sources.sinks import written_table
 from weatherloom.sources.tables import (
-    OBSERVATION_COLUMNS,
     READING_COLUMNS,
     read_codes,
     read_observations,
@@ -104,8 +104,7 @@ def stations_without_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct observation rows with the number of input copies of each."""
-    obs = _obs(spark, tables_dir)
-    return obs.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return counted_rows(_obs(spark, tables_dir))
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
