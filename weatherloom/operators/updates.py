@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.parsing import parse_day
+from weatherloom.operators.observations import counted_rows
 from weatherloom.sources.tables import READING_COLUMNS
 
 MERGED_COLUMNS = ("location", "day") + READING_COLUMNS + ("source",)
@@ -35,7 +36,8 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def keyed_history(obs: DataFrame) -> DataFrame:
     """Distinct observation rows with a valid day, keyed as (location, day)."""
-    return (obs.distinct().withColumn("day", parse_day("Date")).where(F.col("day").isNotNull())
+    dated = obs.where(parse_day("Date").isNotNull())
+    return (counted_rows(dated).withColumn("day", parse_day("Date"))
             .select(F.col("Location").alias("location"), "day", *READING_COLUMNS))
 
 
