@@ -37,6 +37,16 @@ def test_untouched_years_keep_their_files(spark, scratch, odd):
     assert _plain(merged_history(spark, path)) == held
 
 
+def test_years_beyond_the_open_files_lose_nothing(spark, scratch, odd, monkeypatch):
+    from weatherloom.plans import merged_history as module
+    before = spark.conf.get(module.OPEN_FILES)
+    begin_history(read_observations(spark, odd), f"{scratch}/all")
+    monkeypatch.setattr(module, "YEARS_AT_ONCE", 2)
+    begin_history(read_observations(spark, odd), f"{scratch}/few")
+    assert _plain(merged_history(spark, f"{scratch}/few")) == _plain(merged_history(spark, f"{scratch}/all"))
+    assert spark.conf.get(module.OPEN_FILES) == before
+
+
 def test_updates_in_any_order_give_the_same_history(spark, scratch, odd):
     updates = read_updates(spark, odd)
     held = []
