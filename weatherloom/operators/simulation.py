@@ -13,8 +13,10 @@ def one_row_per_day(rows: DataFrame, texts: tuple[str, ...], columns: list[str])
 
     The choice combines before the shuffle, so a day delivered many times is no burden.
     """
-    digest = F.md5(F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in texts]))
-    return (rows.groupBy("station_id", "day").agg(F.min_by(F.struct(*columns), digest).alias("row"))
+    digest = F.unhex(F.md5(F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in texts])))
+    # The grouping sorts its input, which no longer has the texts then.
+    narrow = rows.select("station_id", "day", digest.alias("_digest"), F.struct(*columns).alias("_row"))
+    return (narrow.groupBy("station_id", "day").agg(F.min_by("_row", "_digest").alias("row"))
             .select("station_id", "day", "row.*"))
 
 
